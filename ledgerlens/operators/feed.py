@@ -199,3 +199,59 @@ def alert_feed_for_vendor(inv: DataFrame, li: DataFrame, vendor: str, tiers=None
         )
     )
     return number_alerts(rendered.unionByName(accrual.select(*RENDERED_COLUMNS))).select(*FEED_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statement of the rendered alerts and the numbered feed, built on the
+# statements of the five rules.
+
+from ledgerlens.operators.cadence import _CADENCE_CTES  # noqa: E402
+from ledgerlens.operators.coverage import _COVERED_SQL  # noqa: E402
+from ledgerlens.operators.gaps import _ORDERED_SQL  # noqa: E402
+from ledgerlens.operators.spend import _TRAILING_SQL  # noqa: E402
+from ledgerlens.operators.validation import with_valid_inputs  # noqa: E402
+
+RENDERED_ALERTS_CTE = f"""rendered AS (
+  SELECT strftime(invoice_date, '%Y-%m-%d') AS alert_date,
+         'First new bill in ' || CAST(gap_months AS VARCHAR) || ' months from vendor ' || canonical_vendor_id AS alert_text,
+         'vendor_not_seen_in_a_while' AS alert_type, 'invoice' AS alert_location,
+         invoice_id, canonical_vendor_id, 1 AS rule_rank, invoice_date AS sort_date
+  FROM gaps WHERE gap_days > {DEFAULT_GAP_DAYS}
+  UNION ALL
+  SELECT strftime(invoice_date, '%Y-%m-%d'),
+         'Line items from vendor ' || canonical_vendor_id || ' in this invoice cover future periods (through '
+           || strftime(covered_through, '%Y-%m-%d') || ')',
+         'accrual_alert', 'invoice', invoice_id, canonical_vendor_id, 2, invoice_date
+  FROM coverage WHERE days_ahead > {DEFAULT_HORIZON_DAYS}
+  UNION ALL
+  SELECT strftime(month, '%Y-%-m'),
+         'Monthly spend with ' || canonical_vendor_id || ' is $' || CAST(CAST(excess_raw AS DECIMAL(38,2)) AS VARCHAR)
+           || ' (' || CAST(CAST(pct_raw AS DECIMAL(38,2)) AS VARCHAR) || '%) higher than average',
+         'large_month_increase_mtd', 'vendor', NULL, canonical_vendor_id, 3, month
+  FROM tiered WHERE tier IS NOT NULL
+  UNION ALL
+  SELECT strftime(overdue_date, '%Y-%-m-%-d'),
+         canonical_vendor_id || ' generally charges between on ' || CAST(usual_day AS VARCHAR) || ' day of each '
+           || grain || ' invoices are sent. On ' || strftime(overdue_date, '%Y-%-m-%-d')
+           || ', an invoice from ' || canonical_vendor_id || ' has not been received',
+         'no_invoice_received', 'vendor', NULL, canonical_vendor_id,
+         CASE grain WHEN 'month' THEN 4 ELSE 5 END, overdue_date
+  FROM overdue
+)"""
+
+ALERT_CTES = (_ORDERED_SQL, _COVERED_SQL, _TRAILING_SQL, _CADENCE_CTES, RENDERED_ALERTS_CTE)
+
+
+def numbered_feed_sql(where: str = "TRUE") -> str:
+    """DuckDB statement of the numbered feed over the rendered rows matching ``where``."""
+    return with_valid_inputs(
+        *ALERT_CTES,
+        body=f"""SELECT CAST(row_number() OVER (ORDER BY rule_rank, sort_date, canonical_vendor_id,
+                                           invoice_id NULLS FIRST, alert_text) - 1 AS BIGINT) AS alert_id,
+       alert_date, alert_text, alert_type, alert_location, invoice_id, canonical_vendor_id
+FROM rendered WHERE {where}""",
+    )
+
+
+RENDERED_ALERTS_SQL = with_valid_inputs(*ALERT_CTES, body="SELECT * FROM rendered")
+ALERT_FEED_SQL = numbered_feed_sql()

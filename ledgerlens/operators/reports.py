@@ -90,3 +90,47 @@ def approx_active_vendors_by_month(inv: DataFrame, rsd: float = DISTINCT_RSD) ->
 
 
 ALERT_TYPE_NAMES = sorted(set(ALERT_TYPES.values()))
+
+
+# DuckDB statements of the reports, over the rendered alerts and spikes.
+from ledgerlens.operators.feed import ALERT_CTES  # noqa: E402
+from ledgerlens.operators.spend import SPEND_SPIKE_ALERTS_SQL, _TRAILING_SQL  # noqa: E402
+from ledgerlens.operators.validation import with_valid_inputs  # noqa: E402
+
+ALERT_COUNTS_BY_TYPE_MONTH_SQL = with_valid_inputs(
+    *ALERT_CTES,
+    body="""SELECT alert_type, date_trunc('month', sort_date)::DATE AS month, count(*) AS alerts,
+       count(DISTINCT canonical_vendor_id) AS vendors
+FROM rendered GROUP BY 1, 2""",
+)
+VENDOR_ALERT_SUMMARY_SQL = with_valid_inputs(
+    *ALERT_CTES,
+    body="""SELECT canonical_vendor_id,
+       count(*) FILTER (WHERE rule_rank = 1) AS dormant, count(*) FILTER (WHERE rule_rank = 2) AS accrual,
+       count(*) FILTER (WHERE rule_rank = 3) AS spike, count(*) FILTER (WHERE rule_rank = 4) AS missing_monthly,
+       count(*) FILTER (WHERE rule_rank = 5) AS missing_quarterly,
+       min(sort_date) AS first_alert, max(sort_date) AS last_alert
+FROM rendered GROUP BY 1""",
+)
+TOP_ALERT_VENDORS_SQL = with_valid_inputs(
+    *ALERT_CTES,
+    body="""SELECT CAST(row_number() OVER (ORDER BY alerts DESC, canonical_vendor_id) AS INTEGER) AS rank,
+       canonical_vendor_id, alerts
+FROM (SELECT canonical_vendor_id, count(*) AS alerts FROM rendered GROUP BY 1)
+QUALIFY rank <= 20""",
+)
+LARGEST_SPEND_SPIKES_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY excess DESC, canonical_vendor_id, month) AS INTEGER) AS rank,
+       canonical_vendor_id, month, spend, excess, excess_pct, tier
+FROM ({SPEND_SPIKE_ALERTS_SQL})
+QUALIFY rank <= 100"""
+APPROX_ACTIVE_VENDORS_BY_MONTH_EXACT_SQL = with_valid_inputs(
+    body="""SELECT date_trunc('month', invoice_date)::DATE AS month, count(*) AS invoices,
+       count(DISTINCT canonical_vendor_id) AS active_vendors
+FROM valid_invoices GROUP BY 1"""
+)
+APPROX_MONTHLY_SPEND_PERCENTILES_EXACT_SQL = with_valid_inputs(
+    _TRAILING_SQL,
+    body="""SELECT month, count(*) AS vendors,
+       quantile_disc(spend, 0.5) AS p50, quantile_disc(spend, 0.9) AS p90, quantile_disc(spend, 0.99) AS p99
+FROM monthly GROUP BY month""",
+)

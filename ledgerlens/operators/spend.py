@@ -114,7 +114,7 @@ _TRAILING_SQL = f"""monthly AS (
          CAST(sum(total_amount) AS DECIMAL(38,2)) AS spend, count(*) AS invoices
   FROM valid_invoices GROUP BY 1, 2
 ),
-trailing AS (
+trailing_frame AS (
   SELECT m.*,
     CAST(sum(spend) OVER w AS DECIMAL(38,2)) AS window_total,
     CAST(count(*) OVER w AS INTEGER) AS window_months
@@ -125,7 +125,7 @@ trailing AS (
 cents AS (
   SELECT *, CAST(spend * 100 AS HUGEINT) AS sc, CAST(window_total * 100 AS HUGEINT) AS tc,
          CAST(window_months AS HUGEINT) AS n
-  FROM trailing
+  FROM trailing_frame
 ),
 tiered AS (
   SELECT canonical_vendor_id, month, spend,
@@ -143,7 +143,7 @@ MONTHLY_SPEND_SQL = with_valid_inputs(_TRAILING_SQL, body="SELECT * FROM monthly
 TRAILING_SPEND_SQL = with_valid_inputs(
     _TRAILING_SQL,
     body="""SELECT canonical_vendor_id, month, spend, window_total, window_months,
-       CAST(window_total AS DOUBLE) / window_months AS avg_spend FROM trailing""",
+       CAST(window_total AS DOUBLE) / window_months AS avg_spend FROM trailing_frame""",
 )
 _TIER_BODY = """SELECT canonical_vendor_id, month, spend,
        CAST(excess_raw AS DECIMAL(38,2)) AS excess, CAST(pct_raw AS DECIMAL(38,2)) AS excess_pct,
