@@ -10,6 +10,7 @@ count, hence safe to broadcast) supplies each partition's offset.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -176,8 +177,22 @@ def number_alerts(rendered: DataFrame, partitions: int | None = None) -> DataFra
 
 
 def alert_feed(inv: DataFrame, li: DataFrame, tiers=None, rules=ALL_RULES, **params) -> DataFrame:
-    """The numbered alerts of the chosen rules (all five by default)."""
-    return number_alerts(rendered_alerts(inv, li, tiers, rules, **params)).select(*FEED_COLUMNS)
+    """The numbered alerts of the chosen rules (all five by default).
+
+    The five rules read the typed inputs several times; the narrow columns
+    they use are persisted (memory, spilling to disk) while the numbering
+    checkpoint materialises the alerts, then released: the returned frame
+    reads only the checkpoint.
+    """
+    shared_inv = inv.select(VENDOR, "invoice_id", "invoice_date", "period_end_date", "total_amount").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    shared_li = li.select("invoice_id", "period_end_date").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return number_alerts(rendered_alerts(shared_inv, shared_li, tiers, rules, **params)).select(*FEED_COLUMNS)
+    finally:
+        shared_inv.unpersist()
+        shared_li.unpersist()
 
 
 def alert_feed_for_vendor(inv: DataFrame, li: DataFrame, vendor: str, tiers=None, **params) -> DataFrame:
@@ -254,4 +269,8 @@ FROM rendered WHERE {where}""",
 
 
 RENDERED_ALERTS_SQL = with_valid_inputs(*ALERT_CTES, body="SELECT * FROM rendered")
+RENDERED_ALERTS_ALERT_COLUMNS_SQL = with_valid_inputs(
+    *ALERT_CTES,
+    body="SELECT alert_date, alert_text, alert_type, alert_location, invoice_id, canonical_vendor_id FROM rendered",
+)
 ALERT_FEED_SQL = numbered_feed_sql()
