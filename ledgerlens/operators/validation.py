@@ -164,13 +164,13 @@ LINE_ITEM_REASON_SQL = f"""CASE
 END"""
 
 # Common table expressions for the valid rows of both inputs.
-VALID_INPUTS_CTES = f"""valid_invoices AS (
+_VALID_INPUTS_TEMPLATE = f"""valid_invoices AS (
   SELECT invoice_id, canonical_vendor_id,
          {duck_date('invoice_date')} AS invoice_date,
          {duck_date('period_end_date')} AS period_end_date,
          {duck_amount('total_amount')} AS total_amount,
          received_at
-  FROM invoices
+  FROM {{invoices_source}}
   WHERE ({INVOICE_REASON_SQL}) IS NULL
 ),
 valid_line_items AS (
@@ -180,10 +180,15 @@ valid_line_items AS (
 )"""
 
 
-def with_valid_inputs(*ctes: str, body: str) -> str:
-    """A full query: the valid-input CTEs, further CTEs, then ``body``."""
+VALID_INPUTS_CTES = _VALID_INPUTS_TEMPLATE.replace("{invoices_source}", "invoices")
+
+
+def with_valid_inputs(*ctes: str, body: str, invoices_source: str = "invoices") -> str:
+    """A full query: the valid-input CTEs (invoices read from ``invoices_source``),
+    further CTEs, then ``body``."""
     extra = "".join(f",\n{c}" for c in ctes)
-    return f"WITH {VALID_INPUTS_CTES}{extra}\n{body}"
+    valid = _VALID_INPUTS_TEMPLATE.replace("{invoices_source}", invoices_source)
+    return f"WITH {valid}{extra}\n{body}"
 
 
 CONFORM_INVOICES_SQL = with_valid_inputs(body="SELECT * FROM valid_invoices")
