@@ -32,8 +32,9 @@ def parse_date(text: Column) -> Column:
     The time of day, when present, is dropped.  Other layouts (``03/05/2021``),
     junk (``n/a``) and impossible days (``2022-02-30``) give NULL.
     """
+    # One regex pass: the extract is empty exactly when the text does not match.
     day_part = F.regexp_extract(text, DATE_TEXT_PATTERN, 1)
-    return F.when(text.rlike(DATE_TEXT_PATTERN), F.try_to_date(day_part, "yyyy-M-d"))
+    return F.when(day_part != F.lit(""), F.try_to_date(day_part, "yyyy-M-d"))
 
 
 def parse_amount(text: Column, data_type: T.DecimalType = T.DecimalType(18, 2)) -> Column:

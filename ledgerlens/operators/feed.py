@@ -3,9 +3,9 @@
 Numbering is dense from 0 in the order ``rule_rank, sort_date,
 canonical_vendor_id, invoice_id, alert_text``.  It never uses a global window:
 the alerts are range-partitioned and sorted on that key, each row takes its
-position inside its partition, the result is checkpointed to the shared
-folder, and a table holding one count per partition (bounded by the partition
-count, hence safe to broadcast) supplies each partition's offset.
+position inside its partition, the result is written once as a Parquet table
+in the shared folder, and a table holding one count per partition (bounded by
+the partition count, hence safe to broadcast) supplies each partition's offset.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from ledgerlens.schema import (
     RULE_SPIKE,
     VENDOR,
 )
-from ledgerlens.session import cut_lineage
+from ledgerlens.session import materialize
 
 ORDER_KEYS = ["rule_rank", "sort_date", VENDOR, "invoice_id", "alert_text"]
 LOCATION_INVOICE = "invoice"
@@ -158,13 +158,17 @@ def number_alerts(rendered: DataFrame, partitions: int | None = None) -> DataFra
     spark = rendered.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(k).asc_nulls_first() for k in ORDER_KEYS]
-    ordered = rendered.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = cut_lineage(
+    # Fully equal rows are interchangeable; a random last key lets the range
+    # partitioner split a huge group of them over several partitions.
+    salted = rendered.withColumn("_tie", F.rand(seed=17))
+    ordered = salted.repartitionByRange(n, *keys, F.col("_tie")).sortWithinPartitions(*keys, F.col("_tie"))
+    tagged = materialize(
         ordered.select(
             *RENDERED_COLUMNS,
             F.spark_partition_id().alias("_part"),
             F.monotonically_increasing_id().alias("_pos"),
-        )
+        ),
+        "alert-numbering",
     )
     per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first_pos"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

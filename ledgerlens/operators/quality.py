@@ -45,7 +45,10 @@ def duplicate_invoice_ids(inv: DataFrame) -> DataFrame:
 def invoices_without_lines(inv: DataFrame, li: DataFrame) -> DataFrame:
     """Distinct valid invoice ids that no valid line carries, with their row count."""
     per_id = inv.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("invoice_rows"))
-    return per_id.join(li.select("invoice_id"), "invoice_id", "left_anti")
+    # Distinct line ids first: an invoice with a huge number of lines is
+    # reduced map-side instead of sitting on the build side of the anti-join.
+    line_ids = li.select("invoice_id").distinct()
+    return per_id.join(line_ids, "invoice_id", "left_anti")
 
 
 ORPHAN_LINE_ITEMS_SQL = with_valid_inputs(

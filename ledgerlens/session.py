@@ -41,3 +41,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table below the shared folder and return a reader of it.
+
+    Cuts lineage like a checkpoint, in one pass over the data (a reliable RDD
+    checkpoint recomputes its input to write it), and survives executor loss.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
