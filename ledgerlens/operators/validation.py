@@ -9,10 +9,11 @@ reads as a date.  Rows that fail are kept aside with the first reason.
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions.text import (
     AMOUNT_TEXT_PATTERN,
@@ -35,9 +36,22 @@ def _any_missing(df: DataFrame, subset: list[str] | None = None) -> Column:
     return reduce(or_, checks) if checks else F.lit(False)
 
 
+def _all_present(df: DataFrame, subset: list[str] | None = None) -> Column:
+    """Conjunction of plain ``IS NOT NULL`` and ``<> ''`` tests, which Parquet scans can push down."""
+    names = list(subset) if subset else df.columns
+    types = {f.name: f.dataType for f in df.schema.fields}
+    checks = []
+    for n in names:
+        c = F.col(f"`{n}`")
+        checks.append(c.isNotNull())
+        if isinstance(types[n], T.StringType):
+            checks.append(c != F.lit(""))
+    return reduce(and_, checks) if checks else F.lit(True)
+
+
 def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
     """Rows with no NULL or empty-string value in ``subset`` (default: every column)."""
-    return df.filter(~_any_missing(df, subset))
+    return df.filter(_all_present(df, subset))
 
 
 def drop_incomplete_invoices(raw: DataFrame, subset: list[str] | None = None) -> DataFrame:
@@ -70,7 +84,7 @@ def conform_invoices(raw: DataFrame) -> DataFrame:
     """Complete invoice rows with ``invoice_date``/``period_end_date`` as dates and
     ``total_amount`` as decimal(18,2).  Repeated rows and repeated ids all stay."""
     return (
-        _annotate_invoices(raw)
+        _annotate_invoices(drop_incomplete(raw))
         .filter(F.col("_reason").isNull())
         .select(
             "invoice_id",
@@ -105,7 +119,7 @@ def _annotate_line_items(raw: DataFrame) -> DataFrame:
 def conform_line_items(raw: DataFrame) -> DataFrame:
     """Complete line items whose period end reads as a date; orphans stay."""
     return (
-        _annotate_line_items(raw)
+        _annotate_line_items(drop_incomplete(raw))
         .filter(F.col("_reason").isNull())
         .select("line_id", "invoice_id", F.col("_period_end_date").alias("period_end_date"))
     )
