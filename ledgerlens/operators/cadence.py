@@ -26,16 +26,19 @@ from ledgerlens.schema import DEFAULT_MONTH_STREAK, DEFAULT_QUARTER_STREAK, VEND
 DEFAULT_STREAKS = {MONTH: DEFAULT_MONTH_STREAK, QUARTER: DEFAULT_QUARTER_STREAK}
 
 
-def billing_day_counts(inv: DataFrame) -> DataFrame:
-    """Invoice rows per vendor and day of month of ``invoice_date``."""
-    return inv.groupBy(VENDOR, F.dayofmonth("invoice_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("invoices")
-    )
+def billing_day_counts(inv: DataFrame, weight: str | None = None) -> DataFrame:
+    """Invoice rows per vendor and day of month of ``invoice_date``.
+
+    With ``weight``, each input row counts that many invoices (a vendor-day
+    table carries its row count there).
+    """
+    count = F.count(F.lit(1)) if weight is None else F.sum(weight).cast("long")
+    return inv.groupBy(VENDOR, F.dayofmonth("invoice_date").alias("day")).agg(count.alias("invoices"))
 
 
-def usual_billing_day(inv: DataFrame) -> DataFrame:
+def usual_billing_day(inv: DataFrame, weight: str | None = None) -> DataFrame:
     """Each vendor's most frequent day of month over its whole history; smallest on a tie."""
-    counts = billing_day_counts(inv)
+    counts = billing_day_counts(inv, weight)
     best = F.min(F.struct((-F.col("invoices")).alias("neg_invoices"), F.col("day").alias("day")))
     return counts.groupBy(VENDOR).agg(best["day"].cast("int").alias("usual_day"))
 
@@ -173,8 +176,10 @@ def overdue_days(missed: DataFrame, usual: DataFrame) -> DataFrame:
     )
 
 
-def overdue_days_for(inv: DataFrame, streaks: dict | None = None, grains=GRAINS) -> DataFrame:
-    return overdue_days(missed_periods(inv, streaks, grains), usual_billing_day(inv))
+def overdue_days_for(inv: DataFrame, streaks: dict | None = None, grains=GRAINS, weight: str | None = None) -> DataFrame:
+    """Overdue days of every missed period of ``inv`` (invoice rows, or a vendor-day
+    table with its row count named by ``weight``)."""
+    return overdue_days(missed_periods(inv, streaks, grains), usual_billing_day(inv, weight))
 
 
 def missing_monthly_alerts(inv: DataFrame, min_streak: int = DEFAULT_MONTH_STREAK) -> DataFrame:

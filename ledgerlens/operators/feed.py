@@ -14,10 +14,10 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.cadence import missing_monthly_alerts, missing_quarterly_alerts
+from ledgerlens.operators.cadence import missing_monthly_alerts, missing_quarterly_alerts, overdue_days_for
 from ledgerlens.operators.coverage import accrual_alerts
-from ledgerlens.operators.gaps import dormant_vendor_alerts
-from ledgerlens.operators.spend import spend_spike_alerts
+from ledgerlens.operators.gaps import dormant_over_days, dormant_vendor_alerts
+from ledgerlens.operators.spend import spend_spike_alerts, spend_spike_alerts_over_days
 from ledgerlens.schema import (
     ALERT_COLUMNS,
     ALERT_TYPES,
@@ -149,6 +149,42 @@ def rendered_alerts(
     return out.select(*RENDERED_COLUMNS)
 
 
+VENDOR_RULES = (RULE_DORMANT, RULE_SPIKE, RULE_MISSING_MONTHLY, RULE_MISSING_QUARTERLY)
+
+
+def rendered_vendor_alerts_over_days(
+    days: DataFrame,
+    tiers=None,
+    rules=VENDOR_RULES,
+    gap_days: int = DEFAULT_GAP_DAYS,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+    month_streak: int = DEFAULT_MONTH_STREAK,
+    quarter_streak: int = DEFAULT_QUARTER_STREAK,
+) -> DataFrame:
+    """Alert rows of the vendor-level rules computed from a vendor-day table."""
+    chosen = set(rules)
+    if not chosen or chosen - set(VENDOR_RULES):
+        raise ValueError(f"rules must be a non-empty subset of {VENDOR_RULES}")
+    parts = []
+    if RULE_DORMANT in chosen:
+        parts.append(render_dormant(dormant_over_days(days, gap_days)))
+    if RULE_SPIKE in chosen:
+        parts.append(render_spike(spend_spike_alerts_over_days(days, tiers, lookback_days)))
+    if RULE_MISSING_MONTHLY in chosen or RULE_MISSING_QUARTERLY in chosen:
+        grains = [g for g, r in (("month", RULE_MISSING_MONTHLY), ("quarter", RULE_MISSING_QUARTERLY)) if r in chosen]
+        overdue = overdue_days_for(
+            days, {"month": month_streak, "quarter": quarter_streak}, grains=tuple(grains), weight="rows"
+        )
+        if RULE_MISSING_MONTHLY in chosen:
+            parts.append(render_missing_monthly(overdue.filter(F.col("grain") == "month")))
+        if RULE_MISSING_QUARTERLY in chosen:
+            parts.append(render_missing_quarterly(overdue.filter(F.col("grain") == "quarter")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*RENDERED_COLUMNS)
+
+
 def number_alerts(rendered: DataFrame, partitions: int | None = None) -> DataFrame:
     """Dense, deterministic ``alert_id`` from 0 in feed order; drops rule_rank and sort_date.
 

@@ -29,13 +29,29 @@ def _gap_columns(current: str, previous: str) -> list:
     ]
 
 
+def gaps_over_days(days: DataFrame) -> DataFrame:
+    """Gap of each vendor-day to the vendor's previous invoice day.
+
+    ``days`` holds one row per vendor and ``invoice_date`` with the day's lowest
+    ``invoice_id`` (as built by ``vendor_days``); the gap is NULL on the vendor's
+    first day.
+    """
+    order = Window.partitionBy(VENDOR).orderBy("invoice_date")
+    with_prev = days.select(VENDOR, "invoice_id", "invoice_date").withColumn(
+        "prev_date", F.lag("invoice_date").over(order)
+    )
+    return with_prev.select(VENDOR, "invoice_id", "invoice_date", "prev_date", *_gap_columns("invoice_date", "prev_date"))
+
+
 def vendor_day_gaps(inv: DataFrame) -> DataFrame:
     """One row per vendor and invoice day: the day's first invoice id and its gap
     to the vendor's previous invoice day (NULL on the vendor's first day)."""
-    days = inv.groupBy(VENDOR, "invoice_date").agg(F.min("invoice_id").alias("invoice_id"))
-    order = Window.partitionBy(VENDOR).orderBy("invoice_date")
-    with_prev = days.withColumn("prev_date", F.lag("invoice_date").over(order))
-    return with_prev.select(VENDOR, "invoice_id", "invoice_date", "prev_date", *_gap_columns("invoice_date", "prev_date"))
+    return gaps_over_days(inv.groupBy(VENDOR, "invoice_date").agg(F.min("invoice_id").alias("invoice_id")))
+
+
+def dormant_over_days(days: DataFrame, gap_days: int = DEFAULT_GAP_DAYS) -> DataFrame:
+    """The dormant-vendor rule over a vendor-day table (see ``vendor_days``)."""
+    return gaps_over_days(days).filter(F.col("gap_days") > F.lit(gap_days)).select(*GAP_COLUMNS)
 
 
 def dormant_vendor_alerts(inv: DataFrame, gap_days: int = DEFAULT_GAP_DAYS) -> DataFrame:

@@ -36,6 +36,20 @@ def monthly_spend(inv: DataFrame) -> DataFrame:
     )
 
 
+def monthly_spend_over_days(days: DataFrame) -> DataFrame:
+    """Monthly spend from a vendor-day table (see ``vendor_days``)."""
+    return days.groupBy(VENDOR, month_start(F.col("invoice_date")).alias("month")).agg(
+        F.sum("spend").cast(MONEY_TOTAL).alias("spend"),
+        F.sum("rows").cast("long").alias("invoices"),
+    )
+
+
+def spend_spike_alerts_over_days(days: DataFrame, tiers=None, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """The spend-spike rule over a vendor-day table."""
+    tiered = spend_tiers(trailing_spend(monthly_spend_over_days(days), lookback_days), tiers)
+    return tiered.filter(F.col("tier").isNotNull())
+
+
 def trailing_spend(monthly: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Adds the frame total, month count and average of the trailing frame."""
     frame = Window.partitionBy(VENDOR).orderBy(F.unix_date("month")).rangeBetween(-lookback_days, 0)

@@ -1,58 +1,78 @@
 """Streaming jobs over arriving invoice and line-item records.
 
-Every alert rule is a function of a vendor's whole history (late invoices
-can withdraw alerts, move the usual billing day or change a month's spend),
-so no watermark can bound the state.  The jobs keep the valid history in
-batch-partitioned tables and, for every micro-batch, recompute the batch
-operator only for the vendors the batch touches: the vendors of the invoice
-ids that arrived (as invoices or lines), including every vendor sharing
-such an id, since an invoice's coverage spans all rows with its id.  The
-results of a vendor are versioned by batch; the maintained table is each
-vendor's latest version, so withdrawn alerts disappear and changed texts
-show their final values.
-
-Progress lives in the streaming checkpoint; writes are idempotent per batch
-(see ``ledgerlens.streaming.store``), so a restart resumes with no lost or
-repeated rows.
+Every alert rule depends on history (a late invoice can withdraw alerts,
+move the usual billing day or change a month's spend), so no watermark can
+drop state.  Instead the state is kept compact in Spark's checkpointed state
+store:
+
+* monthly spend and invoice coverage are plain aggregates, kept by native
+  streaming aggregations (update mode, partial aggregation before the
+  shuffle); every micro-batch appends the keys it changed as a new version;
+* the dormant-vendor, spike and missing-invoice rules need a vendor's whole
+  day history, so ``applyInPandasWithState`` keeps each vendor's vendor-day
+  table (``ledgerlens.operators.vendor_days``, bounded by the calendar span)
+  and emits the whole current table of every vendor the micro-batch touched;
+  ``foreachBatch`` recomputes the rules for exactly those vendors with the
+  batch operators and writes the results as a new version of each vendor.
+
+The maintained tables are the latest version per key, so withdrawn alerts
+disappear and changed texts show their final values.  Work per micro-batch is
+bounded by the batch and the touched keys' compact state, not by history.  Writes are idempotent per batch id (``ledgerlens.streaming.store``),
+so a restart from the checkpoint loses and repeats nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ledgerlens.functions.calendar import month_start
 from ledgerlens.operators.cadence import overdue_days_for
-from ledgerlens.operators.coverage import accrual_alerts
-from ledgerlens.operators.feed import rendered_alerts
-from ledgerlens.operators.gaps import dormant_vendor_alerts
-from ledgerlens.operators.spend import monthly_spend, spend_spike_alerts, tier_rules
-from ledgerlens.operators.validation import (
-    conform_invoices,
-    conform_line_items,
-    rejected_invoice_rows,
+from ledgerlens.operators.feed import render_accrual, rendered_vendor_alerts_over_days
+from ledgerlens.operators.gaps import dormant_over_days
+from ledgerlens.operators.multiset import replicate_rows
+from ledgerlens.operators.spend import spend_spike_alerts_over_days, tier_rules
+from ledgerlens.operators.validation import conform_invoices, conform_line_items, rejected_invoice_rows
+from ledgerlens.operators.vendor_days import VENDOR_DAY_SCHEMA
+from ledgerlens.schema import (
+    ALERT_COLUMNS,
+    DEFAULT_HORIZON_DAYS,
+    INVOICE_SCHEMA,
+    MONEY_TOTAL,
+    RAW_INVOICE_SCHEMA,
+    VENDOR,
 )
-from ledgerlens.schema import ALERT_COLUMNS, INVOICE_SCHEMA, LINE_ITEM_SCHEMA, VENDOR
-from ledgerlens.streaming.sources import envelope, invoices_of, line_items_of
+from ledgerlens.streaming.state import VENDOR_STATE_SCHEMA, merge_vendor_days
 from ledgerlens.streaming.store import BATCH, read_batches, write_batch
 
-Compute = Callable[[DataFrame, DataFrame], DataFrame]
+DaysCompute = Callable[[DataFrame], DataFrame]
 
 
 def _paths(store_dir: str) -> dict[str, str]:
     root = store_dir.rstrip("/")
-    return {
-        "invoices": f"{root}/invoices",
-        "line_items": f"{root}/line_items",
-        "results": f"{root}/results",
-        "touched": f"{root}/touched",
-        "valid": f"{root}/valid",
-        "quarantine": f"{root}/quarantine",
-    }
+    return {name: f"{root}/{name}" for name in ("results", "touched", "valid", "quarantine")}
 
 
+def _start(
+    stream: DataFrame, process, checkpoint_dir: str, trigger: dict | None, output_mode: str = "append"
+) -> StreamingQuery:
+    writer = (
+        stream.writeStream.foreachBatch(process)
+        .outputMode(output_mode)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+# -- validation ---------------------------------------------------------------
+
 def start_invoice_validation(
     invoices: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -71,98 +91,191 @@ def read_valid_invoices(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
-    from ledgerlens.schema import RAW_INVOICE_SCHEMA
-    from pyspark.sql import types as T
-
     schema = T.StructType(RAW_INVOICE_SCHEMA.fields + [T.StructField("reason", T.StringType())])
     return read_batches(spark, _paths(store_dir)["quarantine"], schema).drop(BATCH)
 
 
-def start_maintained(
+# -- versioned results per key -------------------------------------------------
+
+def _write_version(batch: DataFrame, key: str, compute, store_dir: str, batch_id: int) -> None:
+    """Write the touched keys and their recomputed results as version ``batch_id``.
+
+    The micro-batch (the emitted states) is used twice, so it is persisted for
+    the duration of the call instead of running the stateful step twice.
+    """
+    paths = _paths(store_dir)
+    batch.persist()
+    try:
+        write_batch(batch.select(key).distinct(), paths["touched"], batch_id)
+        write_batch(compute(batch), paths["results"], batch_id)
+    finally:
+        batch.unpersist()
+
+
+def read_maintained(spark: SparkSession, store_dir: str, schema: T.StructType, key: str = VENDOR) -> DataFrame:
+    """The maintained result: each key's rows from the latest batch that touched it."""
+    paths = _paths(store_dir)
+    touched = read_batches(spark, paths["touched"], T.StructType([T.StructField(key, T.StringType())]))
+    latest = touched.groupBy(key).agg(F.max(BATCH).alias(BATCH))
+    results = read_batches(spark, paths["results"], schema)
+    return results.join(latest, [key, BATCH], "left_semi").select(*schema.fieldNames())
+
+
+# -- vendor-level rules ---------------------------------------------------------
+
+def start_vendor_rules(
     invoices: DataFrame,
-    line_items: DataFrame | None,
-    compute: Compute,
+    compute: DaysCompute,
     store_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep ``compute(valid_invoices, valid_line_items)`` current per vendor as records arrive."""
-    paths = _paths(store_dir)
-    stream = envelope(invoices, line_items)
+    """Keep ``compute(vendor_days)`` current per vendor as invoice records arrive."""
+    valid = conform_invoices(invoices).select(VENDOR, "invoice_id", "invoice_date", "total_amount")
+    days = valid.groupBy(VENDOR).applyInPandasWithState(
+        merge_vendor_days,
+        outputStructType=VENDOR_DAY_SCHEMA,
+        stateStructType=VENDOR_STATE_SCHEMA,
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch(conform_invoices(invoices_of(batch)), paths["invoices"], batch_id)
-        write_batch(conform_line_items(line_items_of(batch)), paths["line_items"], batch_id)
-
-        history = read_batches(spark, paths["invoices"], INVOICE_SCHEMA, up_to=batch_id)
-        lines = read_batches(spark, paths["line_items"], LINE_ITEM_SCHEMA, up_to=batch_id)
-        arrived_ids = (
-            history.filter(F.col(BATCH) == batch_id)
-            .select("invoice_id")
-            .unionByName(lines.filter(F.col(BATCH) == batch_id).select("invoice_id"))
-            .distinct()
-        )
-        touched = history.join(arrived_ids, "invoice_id", "left_semi").select(VENDOR).distinct()
-        scope_ids = history.join(touched, VENDOR, "left_semi").select("invoice_id").distinct()
-        scope_inv = history.join(scope_ids, "invoice_id", "left_semi").drop(BATCH)
-        scope_li = lines.join(scope_ids, "invoice_id", "left_semi").drop(BATCH)
-
-        result = compute(scope_inv, scope_li).join(touched, VENDOR, "left_semi")
-        write_batch(touched, paths["touched"], batch_id)
-        write_batch(result, paths["results"], batch_id)
-
-    return _start(stream, process, checkpoint_dir, trigger)
-
-
-def read_maintained(spark: SparkSession, store_dir: str, schema) -> DataFrame:
-    """The maintained result: each vendor's rows from the latest batch that touched it."""
-    from pyspark.sql import types as T
+        _write_version(batch, VENDOR, compute, store_dir, batch_id)
 
-    paths = _paths(store_dir)
-    touched = read_batches(spark, paths["touched"], T.StructType([T.StructField(VENDOR, T.StringType())]))
-    latest = touched.groupBy(VENDOR).agg(F.max(BATCH).alias(BATCH))
-    results = read_batches(spark, paths["results"], schema)
-    return results.join(latest, [VENDOR, BATCH], "left_semi").select(*schema.fieldNames())
+    return _start(days, process, checkpoint_dir, trigger, output_mode="update")
 
 
-def _start(stream: DataFrame, process, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+def dormant_compute() -> DaysCompute:
+    return lambda days: dormant_over_days(days)
+
 
+def spike_compute(tiers=None) -> DaysCompute:
+    rules = tier_rules(tiers)
+    return lambda days: spend_spike_alerts_over_days(days, rules)
 
-# -- the maintained computations ----------------------------------------------
 
-def dormant_compute() -> Compute:
-    return lambda inv, li: dormant_vendor_alerts(inv)
+def missing_invoice_compute() -> DaysCompute:
+    return lambda days: overdue_days_for(days, weight="rows")
 
 
-def accrual_compute() -> Compute:
-    return lambda inv, li: accrual_alerts(inv, li)
+def vendor_alerts_compute(tiers=None) -> DaysCompute:
+    rules = tier_rules(tiers)
+    return lambda days: rendered_vendor_alerts_over_days(days, rules).select(*ALERT_COLUMNS)
 
 
-def monthly_spend_compute() -> Compute:
-    return lambda inv, li: monthly_spend(inv)
+def days_result_schema(spark: SparkSession, compute: DaysCompute) -> T.StructType:
+    """Schema of a vendor-day computation, found by planning it over an empty table."""
+    return compute(spark.createDataFrame([], VENDOR_DAY_SCHEMA)).schema
 
 
-def spike_compute(tiers=None) -> Compute:
-    rules = tier_rules(tiers)
-    return lambda inv, li: spend_spike_alerts(inv, rules)
+# -- monthly spend: a native streaming aggregation ---------------------------
 
+MONTHLY_SPEND_SCHEMA = T.StructType(
+    [
+        T.StructField(VENDOR, T.StringType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("spend", MONEY_TOTAL),
+        T.StructField("invoices", T.LongType()),
+    ]
+)
 
-def missing_invoice_compute() -> Compute:
-    return lambda inv, li: overdue_days_for(inv)
 
+def start_monthly_spend(
+    invoices: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Running spend per vendor-month as a streaming aggregation (update mode).
+
+    Spark keeps the sums in its state store with partial aggregation before the
+    shuffle; every micro-batch appends the vendor-months it changed as a new
+    version, however old their month.
+    """
+    valid = conform_invoices(invoices)
+    monthly = valid.groupBy(VENDOR, month_start(F.col("invoice_date")).alias("month")).agg(
+        F.sum("total_amount").cast(MONEY_TOTAL).alias("spend"), F.count(F.lit(1)).alias("invoices")
+    )
+    results = _paths(store_dir)["results"]
 
-def alert_feed_compute(tiers=None) -> Compute:
-    rules = tier_rules(tiers)
-    return lambda inv, li: rendered_alerts(inv, li, rules).select(*ALERT_COLUMNS)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, results, batch_id)
+
+    return _start(monthly, process, checkpoint_dir, trigger, output_mode="update")
+
+
+def read_monthly_spend(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Latest version of each vendor-month."""
+    log = read_batches(spark, _paths(store_dir)["results"], MONTHLY_SPEND_SCHEMA)
+    return log.groupBy(VENDOR, "month").agg(
+        F.max_by("spend", BATCH).alias("spend"), F.max_by("invoices", BATCH).alias("invoices")
+    )
+
+
+# -- accrual: a native streaming aggregation per invoice id, vendor and day ---
+
+COVERAGE_GROUP_SCHEMA = T.StructType(
+    [
+        T.StructField("invoice_id", T.StringType()),
+        T.StructField(VENDOR, T.StringType()),
+        T.StructField("invoice_date", T.DateType()),
+        T.StructField("period_end", T.DateType()),
+        T.StructField("copies", T.LongType()),
+    ]
+)
+
+
+def start_invoice_coverage(
+    invoices: DataFrame, line_items: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Maintain, per invoice id and (vendor, invoice day), the latest period end and row count.
+
+    Lines enter with NULL vendor and day.  Both aggregates only grow, so the
+    latest value of a key is its maximum over versions, and an invoice's
+    coverage is the maximum over its id's keys.  Hot ids are reduced map-side.
+    """
+    inv = conform_invoices(invoices).select(
+        "invoice_id", VENDOR, "invoice_date", "period_end_date", F.lit(1).alias("_invoice")
+    )
+    li = conform_line_items(line_items).select(
+        "invoice_id",
+        F.lit(None).cast("string").alias(VENDOR),
+        F.lit(None).cast("date").alias("invoice_date"),
+        "period_end_date",
+        F.lit(0).alias("_invoice"),
+    )
+    groups = inv.unionByName(li).groupBy("invoice_id", VENDOR, "invoice_date").agg(
+        F.max("period_end_date").alias("period_end"), F.sum("_invoice").cast("long").alias("copies")
+    )
+    results = _paths(store_dir)["results"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, results, batch_id)
+
+    return _start(groups, process, checkpoint_dir, trigger, output_mode="update")
+
+
+def read_invoice_coverage(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Invoice rows (vendor, id, day, copies) with the id's ``covered_through``."""
+    log = read_batches(spark, _paths(store_dir)["results"], COVERAGE_GROUP_SCHEMA)
+    groups = log.groupBy("invoice_id", VENDOR, "invoice_date").agg(
+        F.max("period_end").alias("period_end"), F.max("copies").alias("copies")
+    )
+    per_id = Window.partitionBy("invoice_id")
+    covered = groups.withColumn("covered_through", F.max("period_end").over(per_id))
+    return covered.filter(F.col("invoice_date").isNotNull()).select(
+        VENDOR, "invoice_id", "invoice_date", "copies", "covered_through"
+    )
+
+
+def read_accrual_alerts(spark: SparkSession, store_dir: str, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
+    """Accrual alerts (one per invoice row, copies repeated) from the maintained coverage."""
+    coverage = read_invoice_coverage(spark, store_dir)
+    ahead = coverage.withColumn("days_ahead", F.datediff("covered_through", "invoice_date"))
+    fired = ahead.filter(F.col("days_ahead") > F.lit(horizon_days))
+    return replicate_rows(
+        fired.select(VENDOR, "invoice_id", "invoice_date", "covered_through", "days_ahead", "copies"), "copies"
+    )
 
 
-def result_schema(spark: SparkSession, compute: Compute):
-    """Schema of a computation's result, found by planning it over empty typed inputs."""
-    empty_inv = spark.createDataFrame([], INVOICE_SCHEMA)
-    empty_li = spark.createDataFrame([], LINE_ITEM_SCHEMA)
-    return compute(empty_inv, empty_li).schema
+def read_accrual_alert_rows(spark: SparkSession, store_dir: str, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
+    """Rendered accrual alerts (six alert columns) from the maintained coverage."""
+    return render_accrual(read_accrual_alerts(spark, store_dir, horizon_days)).select(*ALERT_COLUMNS)

@@ -1,0 +1,67 @@
+"""Per-key state merges for ``applyInPandasWithState``.
+
+The state of a vendor is its vendor-day table (lowest invoice id, row count
+and spend per invoice day), bounded by the calendar span, not by how many
+rows arrive.  Arriving rows come in
+Arrow-sized chunks and are folded into the state chunk by chunk; each call
+emits the key's whole current state so the rules can be recomputed from it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import types as T
+
+from ledgerlens.operators.vendor_days import VENDOR_DAY_SCHEMA
+from ledgerlens.schema import MONEY_TOTAL, VENDOR
+
+VENDOR_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("dates", T.ArrayType(T.DateType())),
+        T.StructField("ids", T.ArrayType(T.StringType())),
+        T.StructField("rows", T.ArrayType(T.LongType())),
+        T.StructField("spend", T.ArrayType(MONEY_TOTAL)),
+    ]
+)
+
+def merge_vendor_days(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold arriving valid invoice rows of one vendor into its vendor-day state."""
+    (vendor,) = key
+    days: dict = {}
+    if state.exists:
+        dates, ids, rows, spend = state.get
+        days = {d: [i, r, s] for d, i, r, s in zip(dates, ids, rows, spend)}
+    for chunk in chunks:
+        for day, group in chunk.groupby("invoice_date", sort=False):
+            first = group["invoice_id"].min()
+            count = len(group)
+            total = sum(group["total_amount"], Decimal(0))
+            if day in days:
+                entry = days[day]
+                entry[0] = min(entry[0], first)
+                entry[1] += count
+                entry[2] += total
+            else:
+                days[day] = [first, count, total]
+    ordered = sorted(days)
+    state.update(
+        (
+            ordered,
+            [days[d][0] for d in ordered],
+            [int(days[d][1]) for d in ordered],
+            [days[d][2] for d in ordered],
+        )
+    )
+    yield pd.DataFrame(
+        {
+            VENDOR: [vendor] * len(ordered),
+            "invoice_date": ordered,
+            "invoice_id": [days[d][0] for d in ordered],
+            "rows": [int(days[d][1]) for d in ordered],
+            "spend": [days[d][2] for d in ordered],
+        },
+        columns=VENDOR_DAY_SCHEMA.fieldNames(),
+    )

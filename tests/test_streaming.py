@@ -17,16 +17,11 @@ def _land(spark, rows, folder):
 
 
 def _run(spark, inv_dir, li_dir, compute, store, checkpoint):
-    query = jobs.start_maintained(
-        invoice_stream(spark, inv_dir, files_per_trigger=1),
-        line_item_stream(spark, li_dir, files_per_trigger=1),
-        compute,
-        store,
-        checkpoint,
-        trigger={"availableNow": True},
+    query = jobs.start_vendor_rules(
+        invoice_stream(spark, inv_dir, files_per_trigger=1), compute, store, checkpoint, trigger={"availableNow": True}
     )
     query.awaitTermination()
-    return Counter(tuple(r) for r in jobs.read_maintained(spark, store, jobs.result_schema(spark, compute)).collect())
+    return Counter(tuple(r) for r in jobs.read_maintained(spark, store, jobs.days_result_schema(spark, compute)).collect())
 
 
 def test_dormant_stream_restart_and_late_invoice(spark, scratch_dir):
@@ -73,3 +68,28 @@ def test_invoice_validation_stream_splits_rows_once(spark, scratch_dir):
     assert [r["invoice_id"] for r in jobs.read_valid_invoices(spark, store).collect()] == ["v1"]
     reasons = sorted((r["invoice_id"], r["reason"]) for r in jobs.read_quarantine(spark, store).collect())
     assert reasons == [("v2", "bad_date"), ("v3", "bad_amount")]
+
+
+def test_accrual_stream_late_line_raises_coverage(spark, scratch_dir):
+    inv_dir, li_dir = os.path.join(scratch_dir, "inv"), os.path.join(scratch_dir, "li")
+    store, ckpt = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "ckpt")
+
+    def run():
+        query = jobs.start_invoice_coverage(
+            invoice_stream(spark, inv_dir, files_per_trigger=1),
+            line_item_stream(spark, li_dir, files_per_trigger=1),
+            store,
+            ckpt,
+            trigger={"availableNow": True},
+        )
+        query.awaitTermination()
+        return sorted(
+            (r["invoice_id"], r["covered_through"].isoformat()) for r in jobs.read_accrual_alerts(spark, store).collect()
+        )
+
+    _land(spark, [("a1", "A", "2021-01-01", "2021-01-31", "1.00"), ("a1", "A", "2021-01-01", "2021-01-31", "1.00")], inv_dir)
+    raw_line_items(spark, [("l0", "zz", "2021-01-31")]).write.parquet(li_dir)
+    assert run() == []
+    raw_line_items(spark, [("l1", "a1", "2021-12-31")]).write.mode("append").parquet(li_dir)
+    assert run() == [("a1", "2021-12-31"), ("a1", "2021-12-31")]
+    assert run() == [("a1", "2021-12-31"), ("a1", "2021-12-31")]
