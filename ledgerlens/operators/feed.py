@@ -297,10 +297,11 @@ RENDERED_ALERTS_CTE = f"""rendered AS (
 ALERT_CTES = (_ORDERED_SQL, _COVERED_SQL, _TRAILING_SQL, _CADENCE_CTES, RENDERED_ALERTS_CTE)
 
 
-def numbered_feed_sql(where: str = "TRUE") -> str:
+def numbered_feed_sql(where: str = "TRUE", invoices_source: str = "invoices") -> str:
     """DuckDB statement of the numbered feed over the rendered rows matching ``where``."""
     return with_valid_inputs(
         *ALERT_CTES,
+        invoices_source=invoices_source,
         body=f"""SELECT CAST(row_number() OVER (ORDER BY rule_rank, sort_date, canonical_vendor_id,
                                            invoice_id NULLS FIRST, alert_text) - 1 AS BIGINT) AS alert_id,
        alert_date, alert_text, alert_type, alert_location, invoice_id, canonical_vendor_id

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.validation import with_valid_inputs
@@ -42,6 +42,21 @@ def duplicate_invoice_ids(inv: DataFrame) -> DataFrame:
     return per_id.filter(F.col("rows") >= 2)
 
 
+def vendor_id_variants(inv: DataFrame) -> DataFrame:
+    """Vendor ids that equal another id once spaces are trimmed and case is ignored.
+
+    One row per such vendor id with its valid invoice rows and how many
+    distinct ids share its normalised form, so the vendor master can be
+    cleaned.  The window runs over per-vendor rows grouped by normalised id,
+    which hold only the few spellings of one vendor.
+    """
+    per_vendor = inv.groupBy(VENDOR).agg(F.count(F.lit(1)).alias("invoices"))
+    normalised = per_vendor.withColumn("normalized_vendor_id", F.upper(F.trim(F.col(VENDOR))))
+    spellings = Window.partitionBy("normalized_vendor_id")
+    counted = normalised.withColumn("variants", F.count(F.lit(1)).over(spellings))
+    return counted.filter(F.col("variants") >= 2).select("normalized_vendor_id", VENDOR, "invoices", "variants")
+
+
 def invoices_without_lines(inv: DataFrame, li: DataFrame) -> DataFrame:
     """Distinct valid invoice ids that no valid line carries, with their row count."""
     per_id = inv.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("invoice_rows"))
@@ -69,3 +84,10 @@ INVOICES_WITHOUT_LINES_SQL = with_valid_inputs(
     body="""SELECT invoice_id, count(*) AS invoice_rows FROM valid_invoices
 WHERE invoice_id NOT IN (SELECT invoice_id FROM valid_line_items) GROUP BY invoice_id"""
 )
+VENDOR_ID_VARIANTS_SQL = with_valid_inputs(
+    body="""SELECT normalized_vendor_id, canonical_vendor_id, invoices, variants FROM (
+  SELECT upper(trim(canonical_vendor_id)) AS normalized_vendor_id, canonical_vendor_id, count(*) AS invoices,
+         count(*) OVER (PARTITION BY upper(trim(canonical_vendor_id))) AS variants
+  FROM valid_invoices GROUP BY canonical_vendor_id)
+WHERE variants >= 2"""
+)

@@ -163,6 +163,10 @@ def duplicate_invoice_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_invoice_ids(load_tables(spark, tables_dir).invoices)
 
 
+def vendor_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.vendor_id_variants(load_tables(spark, tables_dir).invoices)
+
+
 def invoices_without_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return quality.invoices_without_lines(t.invoices, t.line_items)
