@@ -62,12 +62,15 @@ def drop_incomplete_line_items(raw: DataFrame, subset: list[str] | None = None)
     return drop_incomplete(raw, subset).select(*RAW_LINE_ITEM_COLUMNS)
 
 
-def _annotate_invoices(raw: DataFrame) -> DataFrame:
+def _annotate_invoices(raw: DataFrame, complete: bool = False) -> DataFrame:
+    """Typed columns and the first failing reason; ``complete`` says the rows
+    were already filtered for completeness."""
     invoice_date = parse_date(F.col("invoice_date"))
     period_end = parse_date(F.col("period_end_date"))
     amount = parse_amount(F.col("total_amount"), MONEY)
+    incomplete = F.lit(False) if complete else _any_missing(raw)
     reason = (
-        F.when(_any_missing(raw), F.lit(INCOMPLETE))
+        F.when(incomplete, F.lit(INCOMPLETE))
         .when(invoice_date.isNull() | period_end.isNull(), F.lit(BAD_DATE))
         .when(amount.isNull(), F.lit(BAD_AMOUNT))
     )
@@ -84,7 +87,7 @@ def conform_invoices(raw: DataFrame) -> DataFrame:
     """Complete invoice rows with ``invoice_date``/``period_end_date`` as dates and
     ``total_amount`` as decimal(18,2).  Repeated rows and repeated ids all stay."""
     return (
-        _annotate_invoices(drop_incomplete(raw))
+        _annotate_invoices(drop_incomplete(raw), complete=True)
         .filter(F.col("_reason").isNull())
         .select(
             "invoice_id",
@@ -106,9 +109,10 @@ def rejected_invoice_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def _annotate_line_items(raw: DataFrame) -> DataFrame:
+def _annotate_line_items(raw: DataFrame, complete: bool = False) -> DataFrame:
     period_end = parse_date(F.col("period_end_date"))
-    reason = F.when(_any_missing(raw), F.lit(INCOMPLETE)).when(period_end.isNull(), F.lit(BAD_DATE))
+    incomplete = F.lit(False) if complete else _any_missing(raw)
+    reason = F.when(incomplete, F.lit(INCOMPLETE)).when(period_end.isNull(), F.lit(BAD_DATE))
     return raw.select(
         *[F.col(f"`{c}`") for c in raw.columns],
         period_end.alias("_period_end_date"),
@@ -119,7 +123,7 @@ def _annotate_line_items(raw: DataFrame) -> DataFrame:
 def conform_line_items(raw: DataFrame) -> DataFrame:
     """Complete line items whose period end reads as a date; orphans stay."""
     return (
-        _annotate_line_items(drop_incomplete(raw))
+        _annotate_line_items(drop_incomplete(raw), complete=True)
         .filter(F.col("_reason").isNull())
         .select("line_id", "invoice_id", F.col("_period_end_date").alias("period_end_date"))
     )
