@@ -196,22 +196,27 @@ def missing_quarterly_alerts(inv: DataFrame, min_streak: int = DEFAULT_QUARTER_S
 
 def vendor_cadence_profile(inv: DataFrame) -> DataFrame:
     """Per vendor: billing span, invoice count, active months and quarters, usual day
-    and how many months and quarters it missed."""
-    base = inv.groupBy(VENDOR).agg(
+    and how many months and quarters it missed.
+
+    Everything is derived from one aggregation of the invoice rows to
+    vendor-days, so only that step shuffles raw rows.
+    """
+    days = inv.groupBy(VENDOR, "invoice_date").agg(F.count(F.lit(1)).alias("rows"))
+    base = days.groupBy(VENDOR).agg(
         F.min("invoice_date").alias("first_invoice_date"),
         F.max("invoice_date").alias("last_invoice_date"),
-        F.count(F.lit(1)).alias("invoices"),
+        F.sum("rows").cast("long").alias("invoices"),
     )
-    months = active_periods(inv, MONTH).groupBy(VENDOR).agg(F.count(F.lit(1)).alias("active_months"))
-    quarters = active_periods(inv, QUARTER).groupBy(VENDOR).agg(F.count(F.lit(1)).alias("active_quarters"))
-    missed = missed_periods(inv).groupBy(VENDOR).agg(
+    months = active_periods(days, MONTH).groupBy(VENDOR).agg(F.count(F.lit(1)).alias("active_months"))
+    quarters = active_periods(days, QUARTER).groupBy(VENDOR).agg(F.count(F.lit(1)).alias("active_quarters"))
+    missed = missed_periods(days).groupBy(VENDOR).agg(
         F.count(F.when(F.col("grain") == MONTH, 1)).alias("missed_months"),
         F.count(F.when(F.col("grain") == QUARTER, 1)).alias("missed_quarters"),
     )
     profile = (
         base.join(months, VENDOR, "inner")
         .join(quarters, VENDOR, "inner")
-        .join(usual_billing_day(inv), VENDOR, "inner")
+        .join(usual_billing_day(days, weight="rows"), VENDOR, "inner")
         .join(missed, VENDOR, "left")
     )
     return profile.select(

@@ -14,10 +14,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.cadence import missing_monthly_alerts, missing_quarterly_alerts, overdue_days_for
+from ledgerlens.operators.cadence import overdue_days_for
 from ledgerlens.operators.coverage import accrual_alerts
-from ledgerlens.operators.gaps import dormant_over_days, dormant_vendor_alerts
-from ledgerlens.operators.spend import spend_spike_alerts, spend_spike_alerts_over_days
+from ledgerlens.operators.gaps import dormant_over_days
+from ledgerlens.operators.spend import spend_spike_alerts_over_days
+from ledgerlens.operators.vendor_days import vendor_days
 from ledgerlens.schema import (
     ALERT_COLUMNS,
     ALERT_TYPES,
@@ -39,6 +40,7 @@ from ledgerlens.schema import (
 from ledgerlens.session import materialize
 
 ORDER_KEYS = ["rule_rank", "sort_date", VENDOR, "invoice_id", "alert_text"]
+VENDOR_RULES = (RULE_DORMANT, RULE_SPIKE, RULE_MISSING_MONTHLY, RULE_MISSING_QUARTERLY)
 LOCATION_INVOICE = "invoice"
 LOCATION_VENDOR = "vendor"
 
@@ -133,25 +135,28 @@ def rendered_alerts(
     if not chosen or unknown:
         raise ValueError(f"rules must be a non-empty subset of {ALL_RULES}")
     parts = []
-    if RULE_DORMANT in chosen:
-        parts.append(render_dormant(dormant_vendor_alerts(inv, gap_days)))
     if RULE_ACCRUAL in chosen:
         parts.append(render_accrual(accrual_alerts(inv, li, horizon_days)))
-    if RULE_SPIKE in chosen:
-        parts.append(render_spike(spend_spike_alerts(inv, tiers, lookback_days)))
-    if RULE_MISSING_MONTHLY in chosen:
-        parts.append(render_missing_monthly(missing_monthly_alerts(inv, month_streak)))
-    if RULE_MISSING_QUARTERLY in chosen:
-        parts.append(render_missing_quarterly(missing_quarterly_alerts(inv, quarter_streak)))
+    vendor_rules = chosen & set(VENDOR_RULES)
+    if vendor_rules:
+        # One aggregation of the invoice rows to vendor-days feeds all vendor-level rules.
+        parts.append(
+            rendered_vendor_alerts_over_days(
+                vendor_days(inv),
+                tiers,
+                tuple(sorted(vendor_rules)),
+                gap_days=gap_days,
+                lookback_days=lookback_days,
+                month_streak=month_streak,
+                quarter_streak=quarter_streak,
+            )
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(*RENDERED_COLUMNS)
 
 
-VENDOR_RULES = (RULE_DORMANT, RULE_SPIKE, RULE_MISSING_MONTHLY, RULE_MISSING_QUARTERLY)
-
-
 def rendered_vendor_alerts_over_days(
     days: DataFrame,
     tiers=None,
