@@ -66,7 +66,8 @@ def dormant_vendor_alerts(inv: DataFrame, gap_days: int = DEFAULT_GAP_DAYS) -> D
 def invoice_gaps(inv: DataFrame) -> DataFrame:
     """Days and calendar months since the vendor's previous invoice, one row per invoice row."""
     per_id = inv.groupBy(VENDOR, "invoice_date", "invoice_id").agg(F.count(F.lit(1)).alias("rows"))
-    days = vendor_day_gaps(inv)
+    # Vendor-days come from the per-id counts, so raw rows are shuffled once.
+    days = gaps_over_days(per_id.groupBy(VENDOR, "invoice_date").agg(F.min("invoice_id").alias("invoice_id")))
 
     first_rows = days.select(*GAP_COLUMNS)
 
