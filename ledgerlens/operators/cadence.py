@@ -241,7 +241,7 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 
 # DuckDB statements.  Period keys are month and quarter indexes; the calendar
 # is generated per vendor and left-joined to the active periods.
-_CADENCE_CTES = """day_counts AS (
+CADENCE_CTES = """day_counts AS (
   SELECT canonical_vendor_id, CAST(day(invoice_date) AS INTEGER) AS day, count(*) AS invoices
   FROM valid_invoices GROUP BY 1, 2
 ),
@@ -290,14 +290,14 @@ overdue AS (
        LATERAL (SELECT unnest(range(u.usual_day, day(last_day(m.period_start)) + 1)) AS day) d
 )"""
 
-BILLING_DAY_COUNTS_SQL = with_valid_inputs(_CADENCE_CTES, body="SELECT * FROM day_counts")
-USUAL_BILLING_DAY_SQL = with_valid_inputs(_CADENCE_CTES, body="SELECT * FROM usual")
+BILLING_DAY_COUNTS_SQL = with_valid_inputs(CADENCE_CTES, body="SELECT * FROM day_counts")
+USUAL_BILLING_DAY_SQL = with_valid_inputs(CADENCE_CTES, body="SELECT * FROM usual")
 ACTIVE_MONTHS_SQL = with_valid_inputs(
-    _CADENCE_CTES,
+    CADENCE_CTES,
     body="SELECT canonical_vendor_id, period_start, first_invoice_date FROM active WHERE grain = 'month'",
 )
 ACTIVE_QUARTERS_SQL = with_valid_inputs(
-    _CADENCE_CTES, body="SELECT canonical_vendor_id, period_start FROM active WHERE grain = 'quarter'"
+    CADENCE_CTES, body="SELECT canonical_vendor_id, period_start FROM active WHERE grain = 'quarter'"
 )
 _PRIOR_SQL = """SELECT a.canonical_vendor_id, a.period_start, a.first_invoice_date,
        CAST((SELECT count(*) FROM active b WHERE b.grain = 'month'
@@ -305,30 +305,30 @@ _PRIOR_SQL = """SELECT a.canonical_vendor_id, a.period_start, a.first_invoice_da
             AS INTEGER) AS prior_active
 FROM active a WHERE a.grain = 'month'"""
 PRIOR_ACTIVE_MONTHS_SQL = with_valid_inputs(
-    _CADENCE_CTES,
+    CADENCE_CTES,
     body=f"SELECT canonical_vendor_id, period_start, prior_active FROM ({_PRIOR_SQL})",
 )
 BILLING_PROFILE_SQL = with_valid_inputs(
-    _CADENCE_CTES,
+    CADENCE_CTES,
     body=f"SELECT pr.*, u.usual_day FROM ({_PRIOR_SQL}) pr JOIN usual u USING (canonical_vendor_id)",
 )
 PERIOD_CALENDAR_SQL = with_valid_inputs(
-    _CADENCE_CTES, body="SELECT grain, canonical_vendor_id, period_start, received FROM calendar"
+    CADENCE_CTES, body="SELECT grain, canonical_vendor_id, period_start, received FROM calendar"
 )
-MISSED_PERIODS_SQL = with_valid_inputs(_CADENCE_CTES, body="SELECT * FROM missed")
-OVERDUE_DAYS_SQL = with_valid_inputs(_CADENCE_CTES, body="SELECT * FROM overdue")
+MISSED_PERIODS_SQL = with_valid_inputs(CADENCE_CTES, body="SELECT * FROM missed")
+OVERDUE_DAYS_SQL = with_valid_inputs(CADENCE_CTES, body="SELECT * FROM overdue")
 MISSING_MONTHLY_ALERTS_SQL = with_valid_inputs(
-    _CADENCE_CTES,
+    CADENCE_CTES,
     body="""SELECT canonical_vendor_id, period_start AS missed_month, overdue_date, usual_day
 FROM overdue WHERE grain = 'month'""",
 )
 MISSING_QUARTERLY_ALERTS_SQL = with_valid_inputs(
-    _CADENCE_CTES,
+    CADENCE_CTES,
     body="""SELECT canonical_vendor_id, period_start AS missed_quarter, overdue_date, usual_day
 FROM overdue WHERE grain = 'quarter'""",
 )
 VENDOR_CADENCE_PROFILE_SQL = with_valid_inputs(
-    _CADENCE_CTES,
+    CADENCE_CTES,
     body="""SELECT v.canonical_vendor_id, v.first_invoice_date, v.last_invoice_date, v.invoices,
        (SELECT count(*) FROM active a WHERE a.grain = 'month' AND a.canonical_vendor_id = v.canonical_vendor_id) AS active_months,
        (SELECT count(*) FROM active a WHERE a.grain = 'quarter' AND a.canonical_vendor_id = v.canonical_vendor_id) AS active_quarters,

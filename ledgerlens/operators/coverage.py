@@ -51,7 +51,7 @@ def accrual_alerts(inv: DataFrame, li: DataFrame, horizon_days: int = DEFAULT_HO
     return invoice_coverage(inv, li).filter(F.col("days_ahead") > F.lit(horizon_days))
 
 
-_COVERED_SQL = """covered AS (
+COVERAGE_CTES = """covered AS (
   SELECT invoice_id, max(period_end_date) AS covered_through
   FROM (SELECT invoice_id, period_end_date FROM valid_invoices
         UNION ALL SELECT invoice_id, period_end_date FROM valid_line_items)
@@ -67,8 +67,8 @@ PERIOD_ENDS_SQL = with_valid_inputs(
     body="""SELECT invoice_id, period_end_date, 'invoice' AS source FROM valid_invoices
 UNION ALL SELECT invoice_id, period_end_date, 'line' AS source FROM valid_line_items"""
 )
-LATEST_PERIOD_END_SQL = with_valid_inputs(_COVERED_SQL, body="SELECT * FROM covered")
-INVOICE_COVERAGE_SQL = with_valid_inputs(_COVERED_SQL, body="SELECT * FROM coverage")
+LATEST_PERIOD_END_SQL = with_valid_inputs(COVERAGE_CTES, body="SELECT * FROM covered")
+INVOICE_COVERAGE_SQL = with_valid_inputs(COVERAGE_CTES, body="SELECT * FROM coverage")
 ACCRUAL_ALERTS_SQL = with_valid_inputs(
-    _COVERED_SQL, body=f"SELECT * FROM coverage WHERE days_ahead > {DEFAULT_HORIZON_DAYS}"
+    COVERAGE_CTES, body=f"SELECT * FROM coverage WHERE days_ahead > {DEFAULT_HORIZON_DAYS}"
 )

@@ -14,10 +14,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.cadence import overdue_days_for
-from ledgerlens.operators.coverage import accrual_alerts
-from ledgerlens.operators.gaps import dormant_over_days
-from ledgerlens.operators.spend import spend_spike_alerts_over_days
+from ledgerlens.operators.cadence import CADENCE_CTES, overdue_days_for
+from ledgerlens.operators.coverage import COVERAGE_CTES, accrual_alerts
+from ledgerlens.operators.gaps import GAPS_CTES, dormant_over_days
+from ledgerlens.operators.spend import SPEND_CTES, spend_spike_alerts_over_days
+from ledgerlens.operators.validation import with_valid_inputs
 from ledgerlens.operators.vendor_days import vendor_days
 from ledgerlens.schema import (
     ALERT_COLUMNS,
@@ -265,11 +266,6 @@ def alert_feed_for_vendor(inv: DataFrame, li: DataFrame, vendor: str, tiers=None
 # DuckDB statement of the rendered alerts and the numbered feed, built on the
 # statements of the five rules.
 
-from ledgerlens.operators.cadence import _CADENCE_CTES  # noqa: E402
-from ledgerlens.operators.coverage import _COVERED_SQL  # noqa: E402
-from ledgerlens.operators.gaps import _ORDERED_SQL  # noqa: E402
-from ledgerlens.operators.spend import _TRAILING_SQL  # noqa: E402
-from ledgerlens.operators.validation import with_valid_inputs  # noqa: E402
 
 RENDERED_ALERTS_CTE = f"""rendered AS (
   SELECT strftime(invoice_date, '%Y-%m-%d') AS alert_date,
@@ -299,7 +295,7 @@ RENDERED_ALERTS_CTE = f"""rendered AS (
   FROM overdue
 )"""
 
-ALERT_CTES = (_ORDERED_SQL, _COVERED_SQL, _TRAILING_SQL, _CADENCE_CTES, RENDERED_ALERTS_CTE)
+ALERT_CTES = (GAPS_CTES, COVERAGE_CTES, SPEND_CTES, CADENCE_CTES, RENDERED_ALERTS_CTE)
 
 
 def numbered_feed_sql(where: str = "TRUE", invoices_source: str = "invoices") -> str:

@@ -90,7 +90,7 @@ def invoice_gaps(inv: DataFrame) -> DataFrame:
 
 
 # DuckDB statement of both results, over one window on raw rows.
-_ORDERED_SQL = """ordered AS (
+GAPS_CTES = """ordered AS (
   SELECT canonical_vendor_id, invoice_id, invoice_date,
          lag(invoice_date) OVER (PARTITION BY canonical_vendor_id
                                  ORDER BY invoice_date, invoice_id) AS prev_date
@@ -104,7 +104,7 @@ gaps AS (
   FROM ordered
 )"""
 
-INVOICE_GAPS_SQL = with_valid_inputs(_ORDERED_SQL, body="SELECT * FROM gaps")
+INVOICE_GAPS_SQL = with_valid_inputs(GAPS_CTES, body="SELECT * FROM gaps")
 DORMANT_VENDOR_ALERTS_SQL = with_valid_inputs(
-    _ORDERED_SQL, body=f"SELECT * FROM gaps WHERE gap_days > {DEFAULT_GAP_DAYS}"
+    GAPS_CTES, body=f"SELECT * FROM gaps WHERE gap_days > {DEFAULT_GAP_DAYS}"
 )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import month_start
-from ledgerlens.operators.spend import monthly_spend
+from ledgerlens.operators.feed import ALERT_CTES
+from ledgerlens.operators.spend import SPEND_CTES, SPEND_SPIKE_ALERTS_SQL, monthly_spend
+from ledgerlens.operators.validation import with_valid_inputs
 from ledgerlens.schema import (
-    ALERT_TYPES,
     RULE_ACCRUAL,
     RULE_DORMANT,
     RULE_MISSING_MONTHLY,
@@ -89,13 +90,7 @@ def approx_active_vendors_by_month(inv: DataFrame, rsd: float = DISTINCT_RSD) ->
     )
 
 
-ALERT_TYPE_NAMES = sorted(set(ALERT_TYPES.values()))
-
-
 # DuckDB statements of the reports, over the rendered alerts and spikes.
-from ledgerlens.operators.feed import ALERT_CTES  # noqa: E402
-from ledgerlens.operators.spend import SPEND_SPIKE_ALERTS_SQL, _TRAILING_SQL  # noqa: E402
-from ledgerlens.operators.validation import with_valid_inputs  # noqa: E402
 
 ALERT_COUNTS_BY_TYPE_MONTH_SQL = with_valid_inputs(
     *ALERT_CTES,
@@ -129,7 +124,7 @@ APPROX_ACTIVE_VENDORS_BY_MONTH_EXACT_SQL = with_valid_inputs(
 FROM valid_invoices GROUP BY 1"""
 )
 APPROX_MONTHLY_SPEND_PERCENTILES_EXACT_SQL = with_valid_inputs(
-    _TRAILING_SQL,
+    SPEND_CTES,
     body="""SELECT month, count(*) AS vendors,
        quantile_disc(spend, 0.5) AS p50, quantile_disc(spend, 0.9) AS p90, quantile_disc(spend, 0.99) AS p99
 FROM monthly GROUP BY month""",

@@ -123,7 +123,7 @@ def spend_spike_alerts(inv: DataFrame, tiers=None, lookback_days: int = DEFAULT_
 
 
 # DuckDB statement on integer cents (HUGEINT), rounding halves away from zero.
-_TRAILING_SQL = f"""monthly AS (
+SPEND_CTES = f"""monthly AS (
   SELECT canonical_vendor_id, date_trunc('month', invoice_date)::DATE AS month,
          CAST(sum(total_amount) AS DECIMAL(38,2)) AS spend, count(*) AS invoices
   FROM valid_invoices GROUP BY 1, 2
@@ -153,16 +153,16 @@ tiered AS (
   FROM cents
 )"""
 
-MONTHLY_SPEND_SQL = with_valid_inputs(_TRAILING_SQL, body="SELECT * FROM monthly")
+MONTHLY_SPEND_SQL = with_valid_inputs(SPEND_CTES, body="SELECT * FROM monthly")
 TRAILING_SPEND_SQL = with_valid_inputs(
-    _TRAILING_SQL,
+    SPEND_CTES,
     body="""SELECT canonical_vendor_id, month, spend, window_total, window_months,
        CAST(window_total AS DOUBLE) / window_months AS avg_spend FROM trailing_frame""",
 )
 _TIER_BODY = """SELECT canonical_vendor_id, month, spend,
        CAST(excess_raw AS DECIMAL(38,2)) AS excess, CAST(pct_raw AS DECIMAL(38,2)) AS excess_pct,
        CAST(tier AS INTEGER) AS tier FROM tiered"""
-MONTHLY_SPEND_TIERS_SQL = with_valid_inputs(_TRAILING_SQL, body=_TIER_BODY)
+MONTHLY_SPEND_TIERS_SQL = with_valid_inputs(SPEND_CTES, body=_TIER_BODY)
 SPEND_SPIKE_ALERTS_SQL = with_valid_inputs(
-    _TRAILING_SQL, body=f"SELECT * FROM ({_TIER_BODY}) WHERE tier IS NOT NULL"
+    SPEND_CTES, body=f"SELECT * FROM ({_TIER_BODY}) WHERE tier IS NOT NULL"
 )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import cadence, coverage, feed, gaps, quality, reports, spend, validation
-from ledgerlens.schema import ALL_RULES, RULE_ACCRUAL, RULE_DORMANT, RULE_SPIKE
+from ledgerlens.schema import RULE_ACCRUAL, RULE_DORMANT, RULE_SPIKE
 from ledgerlens.sources.tables import load_tables
 
 
@@ -220,5 +220,3 @@ def vendor_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_alert_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_alert_vendors(rendered_alerts(spark, tables_dir))
 
-
-ALL_RULE_RANKS = ALL_RULES
