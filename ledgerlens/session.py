@@ -43,16 +43,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/ledgerlens-{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
-
-    Used where a result must be computed exactly once (dense numbering, merges
-    that overwrite their own input) and must survive the loss of executors.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table below the shared folder and return a reader of it.
 
