@@ -176,7 +176,9 @@ def overdue_days(missed: DataFrame, usual: DataFrame) -> DataFrame:
     )
 
 
-def overdue_days_for(inv: DataFrame, streaks: dict | None = None, grains=GRAINS, weight: str | None = None) -> DataFrame:
+def overdue_days_for(
+    inv: DataFrame, streaks: dict | None = None, grains=GRAINS, weight: str | None = None
+) -> DataFrame:
     """Overdue days of every missed period of ``inv`` (invoice rows, or a vendor-day
     table with its row count named by ``weight``)."""
     return overdue_days(missed_periods(inv, streaks, grains), usual_billing_day(inv, weight))

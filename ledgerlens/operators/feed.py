@@ -63,11 +63,13 @@ def _alert(
 
 def render_dormant(findings: DataFrame) -> DataFrame:
     text = F.concat(
-        F.lit("First new bill in "), F.col("gap_months").cast("string"), F.lit(" months from vendor "), F.col(VENDOR)
-    )
-    return findings.select(
-        *_alert(RULE_DORMANT, F.date_format("invoice_date", "yyyy-MM-dd"), text, F.col("invoice_id"), F.col("invoice_date"))
+        F.lit("First new bill in "),
+        F.col("gap_months").cast("string"),
+        F.lit(" months from vendor "),
+        F.col(VENDOR),
     )
+    day = F.date_format("invoice_date", "yyyy-MM-dd")
+    return findings.select(*_alert(RULE_DORMANT, day, text, F.col("invoice_id"), F.col("invoice_date")))
 
 
 def render_accrual(findings: DataFrame) -> DataFrame:
@@ -78,9 +80,8 @@ def render_accrual(findings: DataFrame) -> DataFrame:
         F.date_format("covered_through", "yyyy-MM-dd"),
         F.lit(")"),
     )
-    return findings.select(
-        *_alert(RULE_ACCRUAL, F.date_format("invoice_date", "yyyy-MM-dd"), text, F.col("invoice_id"), F.col("invoice_date"))
-    )
+    day = F.date_format("invoice_date", "yyyy-MM-dd")
+    return findings.select(*_alert(RULE_ACCRUAL, day, text, F.col("invoice_id"), F.col("invoice_date")))
 
 
 def render_spike(findings: DataFrame) -> DataFrame:
@@ -253,12 +254,9 @@ def alert_feed_for_vendor(inv: DataFrame, li: DataFrame, vendor: str, tiers=None
     ids = own.select("invoice_id").distinct()
     same_ids = inv.join(ids, "invoice_id", "left_semi")
     lines = li.join(ids, "invoice_id", "left_semi")
-    rendered = rendered_alerts(own, lines, tiers, rules=(RULE_DORMANT, RULE_SPIKE, RULE_MISSING_MONTHLY, RULE_MISSING_QUARTERLY), **params)
-    accrual = render_accrual(
-        accrual_alerts(same_ids, lines, params.get("horizon_days", DEFAULT_HORIZON_DAYS)).filter(
-            F.col(VENDOR) == F.lit(vendor)
-        )
-    )
+    rendered = rendered_alerts(own, lines, tiers, rules=VENDOR_RULES, **params)
+    horizon = params.get("horizon_days", DEFAULT_HORIZON_DAYS)
+    accrual = render_accrual(accrual_alerts(same_ids, lines, horizon).filter(F.col(VENDOR) == F.lit(vendor)))
     return number_alerts(rendered.unionByName(accrual.select(*RENDERED_COLUMNS))).select(*FEED_COLUMNS)
 
 

@@ -17,8 +17,9 @@ store:
 
 The maintained tables are the latest version per key, so withdrawn alerts
 disappear and changed texts show their final values.  Work per micro-batch is
-bounded by the batch and the touched keys' compact state, not by history.  Writes are idempotent per batch id (``ledgerlens.streaming.store``),
-so a restart from the checkpoint loses and repeats nothing.
+bounded by the batch and the touched keys' compact state, not by history.
+Writes are idempotent per batch id (``ledgerlens.streaming.store``), so a
+restart from the checkpoint loses and repeats nothing.
 """
 
 from __future__ import annotations
