@@ -59,7 +59,7 @@ def trailing_spend(monthly: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAY
         "spend",
         F.sum("spend").over(frame).cast(MONEY_TOTAL).alias("window_total"),
         F.count(F.lit(1)).over(frame).cast("int").alias("window_months"),
-    ).withColumn("avg_spend", (F.col("window_total") / F.col("window_months")).cast("double"))
+    ).withColumn("avg_spend", F.col("window_total").cast("double") / F.col("window_months"))
 
 
 def tier_rules(tiers: DataFrame | list | None) -> list[tuple[int, Decimal, Decimal]]:
