@@ -2,10 +2,10 @@
 
 Numbering is dense from 0 in the order ``rule_rank, sort_date,
 canonical_vendor_id, invoice_id, alert_text``.  It never uses a global window:
-the alerts are range-partitioned and sorted on that key, each row takes its
-position inside its partition, the result is written once as a Parquet table
-in the shared folder, and a table holding one count per partition (bounded by
-the partition count, hence safe to broadcast) supplies each partition's offset.
+identical alerts are counted, the distinct alerts are range-partitioned and
+sorted on that key and written once as a Parquet table in the shared folder,
+and a table holding one count per partition (bounded by the partition count,
+hence safe to broadcast) supplies each partition's offset.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.cadence import CADENCE_CTES, overdue_days_for
 from ledgerlens.operators.coverage import COVERAGE_CTES, accrual_alerts
 from ledgerlens.operators.gaps import GAPS_CTES, dormant_over_days
+from ledgerlens.operators.multiset import replicate_rows
 from ledgerlens.operators.spend import SPEND_CTES, spend_spike_alerts_over_days
 from ledgerlens.operators.validation import with_valid_inputs
 from ledgerlens.operators.vendor_days import vendor_days
@@ -197,30 +198,41 @@ def number_alerts(rendered: DataFrame, partitions: int | None = None) -> DataFra
 
     Fully equal rows take consecutive ids.  Ids do not depend on input
     partitioning, row order or the session time zone.
+
+    Identical rows are counted first (partial aggregation absorbs a huge group
+    of copies), so the range partitioning sees distinct keys only and every
+    step is deterministic: a task re-run after a lost executor reproduces the
+    same rows and ids.  Each distinct row's first id is the copies in earlier
+    partitions (a per-partition table, bounded by the partition count and
+    broadcast) plus the copies before it in its own partition; the rows are
+    then expanded to their copies with consecutive ids.
     """
     spark = rendered.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(k).asc_nulls_first() for k in ORDER_KEYS]
-    # Fully equal rows are interchangeable; a random last key lets the range
-    # partitioner split a huge group of them over several partitions.
-    salted = rendered.withColumn("_tie", F.rand(seed=17))
-    ordered = salted.repartitionByRange(n, *keys, F.col("_tie")).sortWithinPartitions(*keys, F.col("_tie"))
+    counted = rendered.groupBy(*RENDERED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    ordered = counted.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = materialize(
         ordered.select(
             *RENDERED_COLUMNS,
+            "_copies",
             F.spark_partition_id().alias("_part"),
             F.monotonically_increasing_id().alias("_pos"),
         ),
         "alert-numbering",
     )
-    per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first_pos"))
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "_part", "_first_pos", F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset")
+    per_part = tagged.groupBy("_part").agg(F.sum("_copies").alias("_rows"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    before = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = tagged.withColumn("_before", F.coalesce(F.sum("_copies").over(before), F.lit(0))).join(
+        F.broadcast(offsets), "_part", "inner"
+    )
+    starts = firsts.select(
+        *ALERT_COLUMNS, (F.col("_offset") + F.col("_before")).alias("_first_id"), "_copies"
     )
-    numbered = tagged.join(F.broadcast(offsets), "_part", "inner")
-    alert_id = (F.col("_offset") + F.col("_pos") - F.col("_first_pos")).cast("long")
-    return numbered.select(alert_id.alias("alert_id"), *ALERT_COLUMNS)
+    copies = replicate_rows(starts, "_copies", index_col="_copy")
+    return copies.select((F.col("_first_id") + F.col("_copy")).cast("long").alias("alert_id"), *ALERT_COLUMNS)
 
 
 def alert_feed(inv: DataFrame, li: DataFrame, tiers=None, rules=ALL_RULES, **params) -> DataFrame:
