@@ -10,6 +10,7 @@ from ledgerlens.operators.feed import ALERT_CTES
 from ledgerlens.operators.spend import SPEND_CTES, SPEND_SPIKE_ALERTS_SQL, monthly_spend
 from ledgerlens.operators.validation import with_valid_inputs
 from ledgerlens.schema import (
+    MONEY_TOTAL,
     RULE_ACCRUAL,
     RULE_DORMANT,
     RULE_MISSING_MONTHLY,
@@ -69,6 +70,31 @@ def largest_spend_spikes(spikes: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("rank", VENDOR, "month", "spend", "excess", "excess_pct", "tier")
 
 
+# Days after the invoice date from which an arrival counts as late.
+DEFAULT_LATE_DAYS = 30
+
+
+def late_invoice_arrivals(inv: DataFrame, late_days: int = DEFAULT_LATE_DAYS) -> DataFrame:
+    """Per vendor and month of ``invoice_date``: valid invoice rows that arrived more than
+    ``late_days`` days after their invoice date, their spend and the longest delay.
+
+    Late arrivals are what withdraw missing-invoice alerts and change spikes after
+    the fact.  Days late are whole days from UTC midnight of the invoice date to
+    ``received_at``, independent of the session time zone.
+    """
+    days_late = F.floor(
+        (F.unix_seconds("received_at") - F.unix_date("invoice_date").cast("long") * 86400) / 86400
+    ).cast("int")
+    late = inv.select(VENDOR, "invoice_date", "total_amount", days_late.alias("days_late")).filter(
+        F.col("days_late") > F.lit(late_days)
+    )
+    return late.groupBy(VENDOR, month_start(F.col("invoice_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("late_invoices"),
+        F.sum("total_amount").cast(MONEY_TOTAL).alias("late_spend"),
+        F.max("days_late").alias("max_days_late"),
+    )
+
+
 def approx_monthly_spend_percentiles(inv: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Per month: exact vendor count and sketch-based p50, p90 and p99 of vendor spend."""
     q = F.percentile_approx("spend", [0.5, 0.9, 0.99], accuracy)
@@ -129,3 +155,12 @@ APPROX_MONTHLY_SPEND_PERCENTILES_EXACT_SQL = with_valid_inputs(
        quantile_disc(spend, 0.5) AS p50, quantile_disc(spend, 0.9) AS p90, quantile_disc(spend, 0.99) AS p99
 FROM monthly GROUP BY month""",
 )
+LATE_INVOICE_ARRIVALS_SQL = with_valid_inputs(
+    body=f"""SELECT canonical_vendor_id, date_trunc('month', invoice_date)::DATE AS month,
+       count(*) AS late_invoices, CAST(sum(total_amount) AS DECIMAL(38,2)) AS late_spend,
+       CAST(max(days_late) AS INTEGER) AS max_days_late
+FROM (SELECT *, CAST(floor((epoch(received_at) - (invoice_date - DATE '1970-01-01') * 86400) / 86400) AS INTEGER)
+             AS days_late FROM valid_invoices)
+WHERE days_late > {DEFAULT_LATE_DAYS}
+GROUP BY 1, 2"""
+)

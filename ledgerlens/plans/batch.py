@@ -111,6 +111,11 @@ def largest_spend_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.largest_spend_spikes(spend.spend_spike_alerts(t.invoices, t.tiers))
 
 
+def late_invoice_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor and month, invoice rows received more than 30 days after their date."""
+    return reports.late_invoice_arrivals(load_tables(spark, tables_dir).invoices)
+
+
 def approx_monthly_spend_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month, sketch-based p50, p90 and p99 of vendor spend."""
     return reports.approx_monthly_spend_percentiles(load_tables(spark, tables_dir).invoices)
