@@ -121,6 +121,20 @@ def render_missing_quarterly(findings: DataFrame) -> DataFrame:
     return _render_missing(findings, RULE_MISSING_QUARTERLY, "quarter")
 
 
+def render_alerts(findings: DataFrame, rule: int) -> DataFrame:
+    """Alert rows (with ``rule_rank`` and ``sort_date``) from one rule's findings."""
+    renderers = {
+        RULE_DORMANT: render_dormant,
+        RULE_ACCRUAL: render_accrual,
+        RULE_SPIKE: render_spike,
+        RULE_MISSING_MONTHLY: render_missing_monthly,
+        RULE_MISSING_QUARTERLY: render_missing_quarterly,
+    }
+    if rule not in renderers:
+        raise ValueError(f"rule must be one of {ALL_RULES}")
+    return renderers[rule](findings).select(*RENDERED_COLUMNS)
+
+
 def rendered_alerts(
     inv: DataFrame,
     li: DataFrame,

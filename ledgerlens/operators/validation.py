@@ -62,6 +62,32 @@ def drop_incomplete_line_items(raw: DataFrame, subset: list[str] | None = None)
     return drop_incomplete(raw, subset).select(*RAW_LINE_ITEM_COLUMNS)
 
 
+def conform(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select and type the columns of ``schema`` from raw text records.
+
+    Rows with a NULL or empty value in any column of ``raw`` are dropped; date
+    columns read by ``parse_date``, decimal columns by ``parse_amount``, other
+    types are cast with ``try_cast``; rows where any typed value fails are
+    dropped.  ``conform_invoices`` and ``conform_line_items`` are this rule for
+    the two input tables.
+    """
+    typed = []
+    for field in schema.fields:
+        c = F.col(f"`{field.name}`")
+        source_type = raw.schema[field.name].dataType
+        if source_type == field.dataType:
+            value = c
+        elif isinstance(field.dataType, T.DateType):
+            value = parse_date(c)
+        elif isinstance(field.dataType, T.DecimalType):
+            value = parse_amount(c, field.dataType)
+        else:
+            value = c.try_cast(field.dataType)
+        typed.append(value.alias(field.name))
+    out = drop_incomplete(raw).select(*typed)
+    return out.filter(reduce(and_, [F.col(f"`{f.name}`").isNotNull() for f in schema.fields]))
+
+
 def _annotate_invoices(raw: DataFrame, complete: bool = False) -> DataFrame:
     """Typed columns and the first failing reason; ``complete`` says the rows
     were already filtered for completeness."""

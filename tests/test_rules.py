@@ -165,3 +165,13 @@ def test_period_calendar_of_single_period_vendor(spark):
     inv = typed(spark, [("p1", "P", "2021-05-10", "2021-05-31", "1.00")])
     got = {(r["grain"], r["period_start"], r["received"]) for r in cadence.period_calendar(inv).collect()}
     assert got == {("month", D("2021-06-01"), False), ("quarter", D("2021-07-01"), False)}
+
+
+def test_render_alerts_dispatches_by_rule(spark):
+    from ledgerlens.operators.feed import render_alerts
+
+    inv = typed(spark, [("r1", "R", "2021-01-01", "2021-12-31", "1.00")])
+    li = validation.conform_line_items(raw_line_items(spark, []))
+    rows = render_alerts(coverage.accrual_alerts(inv, li), 2).collect()
+    assert [(r["alert_type"], r["alert_date"], r["rule_rank"]) for r in rows] == [("accrual_alert", "2021-01-01", 2)]
+    assert rows[0]["alert_text"] == "Line items from vendor R in this invoice cover future periods (through 2021-12-31)"

@@ -56,3 +56,17 @@ def test_line_items_reasons(spark):
     assert [r["line_id"] for r in validation.conform_line_items(raw).collect()] == ["l1"]
     reasons = {r["line_id"]: r["reason"] for r in validation.rejected_line_item_rows(raw).collect()}
     assert reasons == {"l2": "bad_date", "l3": "incomplete"}
+
+
+def test_generic_conform_equals_table_conform(spark, odd_dir):
+    from ledgerlens.schema import INVOICE_SCHEMA, LINE_ITEM_SCHEMA
+    from ledgerlens.sources.tables import load_tables
+
+    t = load_tables(spark, odd_dir)
+    for raw, schema, specific in (
+        (t.raw_invoices, INVOICE_SCHEMA, validation.conform_invoices),
+        (t.raw_line_items, LINE_ITEM_SCHEMA, validation.conform_line_items),
+    ):
+        generic = sorted(tuple(r) for r in validation.conform(raw, schema).collect())
+        assert generic == sorted(tuple(r) for r in specific(raw).collect())
+        assert len(generic) > 0
