@@ -175,3 +175,37 @@ def test_render_alerts_dispatches_by_rule(spark):
     rows = render_alerts(coverage.accrual_alerts(inv, li), 2).collect()
     assert [(r["alert_type"], r["alert_date"], r["rule_rank"]) for r in rows] == [("accrual_alert", "2021-01-01", 2)]
     assert rows[0]["alert_text"] == "Line items from vendor R in this invoice cover future periods (through 2021-12-31)"
+
+
+def test_alert_texts_and_dates(spark):
+    from ledgerlens.operators.feed import rendered_alerts
+
+    rows = (
+        [("g2a", "G2", "2021-01-01", "2021-01-31", "1.00"), ("g2b", "G2", "2021-04-02", "2021-04-30", "1.00")]
+        + monthly_invoices("S1", ["1000", "20000"], start=(2022, 1), day=3)
+        + [(f"m{i}", "M1", f"2021-0{i}-25", f"2021-0{i}-28", "1.00") for i in range(1, 5)]
+    )
+    inv = typed(spark, rows)
+    li = validation.conform_line_items(raw_line_items(spark, []))
+    got = {(r["rule_rank"], r["canonical_vendor_id"], r["alert_date"]): r for r in rendered_alerts(inv, li, tiers(spark)).collect()}
+    dormant = got[(1, "G2", "2021-04-02")]
+    assert dormant["alert_text"] == "First new bill in 3 months from vendor G2"
+    assert (dormant["alert_type"], dormant["alert_location"], dormant["invoice_id"]) == (
+        "vendor_not_seen_in_a_while", "invoice", "g2b"
+    )
+    spike = got[(3, "S1", "2022-2")]
+    assert spike["alert_text"] == "Monthly spend with S1 is $9500.00 (90.48%) higher than average"
+    assert (spike["alert_type"], spike["alert_location"], spike["invoice_id"]) == (
+        "large_month_increase_mtd", "vendor", None
+    )
+    monthly = got[(4, "M1", "2021-5-25")]
+    assert monthly["alert_text"] == (
+        "M1 generally charges between on 25 day of each month invoices are sent. "
+        "On 2021-5-25, an invoice from M1 has not been received"
+    )
+    quarterly = got[(5, "M1", "2021-7-31")]
+    assert quarterly["alert_text"] == (
+        "M1 generally charges between on 25 day of each quarter invoices are sent. "
+        "On 2021-7-31, an invoice from M1 has not been received"
+    )
+    assert quarterly["alert_type"] == "no_invoice_received" and quarterly["sort_date"] == D("2021-07-31")
