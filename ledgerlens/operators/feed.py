@@ -252,20 +252,19 @@ def number_alerts(rendered: DataFrame, partitions: int | None = None) -> DataFra
 def alert_feed(inv: DataFrame, li: DataFrame, tiers=None, rules=ALL_RULES, **params) -> DataFrame:
     """The numbered alerts of the chosen rules (all five by default).
 
-    The five rules read the typed inputs several times; the narrow columns
-    they use are persisted (memory, spilling to disk) while the numbering
-    checkpoint materialises the alerts, then released: the returned frame
-    reads only the checkpoint.
+    The typed invoices feed three branches (vendor-days, coverage and the
+    coverage join); their narrow columns are persisted (memory, spilling to
+    disk) while the numbering materialises the alerts, then released: the
+    returned frame reads only the written numbering table.  Line items are
+    read once and are not persisted.
     """
     shared_inv = inv.select(VENDOR, "invoice_id", "invoice_date", "period_end_date", "total_amount").persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    shared_li = li.select("invoice_id", "period_end_date").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return number_alerts(rendered_alerts(shared_inv, shared_li, tiers, rules, **params)).select(*FEED_COLUMNS)
+        return number_alerts(rendered_alerts(shared_inv, li, tiers, rules, **params)).select(*FEED_COLUMNS)
     finally:
         shared_inv.unpersist()
-        shared_li.unpersist()
 
 
 def alert_feed_for_vendor(inv: DataFrame, li: DataFrame, vendor: str, tiers=None, **params) -> DataFrame:
