@@ -93,3 +93,26 @@ def test_accrual_stream_late_line_raises_coverage(spark, scratch_dir):
     raw_line_items(spark, [("l1", "a1", "2021-12-31")]).write.mode("append").parquet(li_dir)
     assert run() == [("a1", "2021-12-31"), ("a1", "2021-12-31")]
     assert run() == [("a1", "2021-12-31"), ("a1", "2021-12-31")]
+
+
+def test_missing_invoice_stream_late_invoice_withdraws_period(spark, scratch_dir):
+    from ledgerlens.operators.cadence import overdue_days_for
+
+    inv_dir, li_dir = os.path.join(scratch_dir, "inv"), os.path.join(scratch_dir, "li")
+    store, ckpt = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "ckpt")
+    raw_line_items(spark, [("l1", "x", "2021-01-31")]).write.parquet(li_dir)
+    first = [(f"m{i}", "M1", f"2021-0{i}-25", f"2021-0{i}-28", "1.00") for i in range(1, 5)]
+    _land(spark, first, inv_dir)
+    compute = jobs.missing_invoice_compute()
+    got = _run(spark, inv_dir, li_dir, compute, store, ckpt)
+    assert {(k[0], k[2].isoformat()) for k in got} == {("month", "2021-05-01"), ("quarter", "2021-07-01")}
+
+    # A late May invoice withdraws May; June now follows a four-month streak.
+    late = [("m5", "M1", "2021-05-10", "2021-05-31", "1.00", dt.datetime(2021, 8, 1))]
+    _land(spark, late, inv_dir)
+    got = _run(spark, inv_dir, li_dir, compute, store, ckpt)
+    batch = Counter(
+        tuple(r) for r in overdue_days_for(validation.conform_invoices(raw_invoices(spark, first + late))).collect()
+    )
+    assert got == batch
+    assert {(k[0], k[2].isoformat()) for k in got} == {("month", "2021-06-01"), ("quarter", "2021-07-01")}
