@@ -116,3 +116,23 @@ def test_missing_invoice_stream_late_invoice_withdraws_period(spark, scratch_dir
     )
     assert got == batch
     assert {(k[0], k[2].isoformat()) for k in got} == {("month", "2021-06-01"), ("quarter", "2021-07-01")}
+
+
+def test_spike_stream_late_invoice_changes_alert(spark, scratch_dir):
+    from decimal import Decimal
+
+    from tests.builders import monthly_invoices, tiers
+
+    inv_dir, li_dir = os.path.join(scratch_dir, "inv"), os.path.join(scratch_dir, "li")
+    store, ckpt = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "ckpt")
+    raw_line_items(spark, [("l1", "x", "2021-01-31")]).write.parquet(li_dir)
+    _land(spark, monthly_invoices("S1", ["1000", "20000"]), inv_dir)
+    compute = jobs.spike_compute(tiers(spark))
+    got = _run(spark, inv_dir, li_dir, compute, store, ckpt)
+    assert {(k[1].isoformat(), k[3], k[5]) for k in got} == {("2021-02-01", Decimal("9500.00"), 1)}
+
+    # A late January credit lowers the average: the February alert changes.
+    late = [("late-credit", "S1", "2021-01-20", "2021-01-31", "-500.00", dt.datetime(2021, 6, 1))]
+    _land(spark, late, inv_dir)
+    got = _run(spark, inv_dir, li_dir, compute, store, ckpt)
+    assert {(k[1].isoformat(), k[3], k[5]) for k in got} == {("2021-02-01", Decimal("9750.00"), 1)}
