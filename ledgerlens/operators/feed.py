@@ -145,8 +145,13 @@ def rendered_alerts(
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     month_streak: int = DEFAULT_MONTH_STREAK,
     quarter_streak: int = DEFAULT_QUARTER_STREAK,
+    days: DataFrame | None = None,
 ) -> DataFrame:
-    """Alert rows of the chosen rules, with ``rule_rank`` and the typed ``sort_date``."""
+    """Alert rows of the chosen rules, with ``rule_rank`` and the typed ``sort_date``.
+
+    ``days`` may pass the vendor-day table of ``inv`` when the caller already
+    holds it (for instance persisted); otherwise it is built here.
+    """
     chosen = set(rules)
     unknown = chosen - set(ALL_RULES)
     if not chosen or unknown:
@@ -159,7 +164,7 @@ def rendered_alerts(
         # One aggregation of the invoice rows to vendor-days feeds all vendor-level rules.
         parts.append(
             rendered_vendor_alerts_over_days(
-                vendor_days(inv),
+                vendor_days(inv) if days is None else days,
                 tiers,
                 tuple(sorted(vendor_rules)),
                 gap_days=gap_days,
@@ -253,17 +258,22 @@ def alert_feed(inv: DataFrame, li: DataFrame, tiers=None, rules=ALL_RULES, **par
     """The numbered alerts of the chosen rules (all five by default).
 
     The typed invoices feed three branches (vendor-days, coverage and the
-    coverage join); their narrow columns are persisted (memory, spilling to
-    disk) while the numbering materialises the alerts, then released: the
-    returned frame reads only the written numbering table.  Line items are
-    read once and are not persisted.
+    coverage join) and the vendor-day table feeds all four vendor-level rules,
+    each reading different columns of it; both are persisted (memory, spilling
+    to disk) so the raw rows are parsed once and shuffled once per rule family,
+    then released once the numbering has materialised the alerts: the returned
+    frame reads only the written numbering table.  Line items are read once
+    and are not persisted.
     """
     shared_inv = inv.select(VENDOR, "invoice_id", "invoice_date", "period_end_date", "total_amount").persist(
         StorageLevel.MEMORY_AND_DISK
     )
+    days = vendor_days(shared_inv).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return number_alerts(rendered_alerts(shared_inv, li, tiers, rules, **params)).select(*FEED_COLUMNS)
+        rendered = rendered_alerts(shared_inv, li, tiers, rules, days=days, **params)
+        return number_alerts(rendered).select(*FEED_COLUMNS)
     finally:
+        days.unpersist()
         shared_inv.unpersist()
 
 
