@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.validation import with_valid_inputs
 from ledgerlens.schema import DEFAULT_HORIZON_DAYS, VENDOR
 
-COVERAGE_COLUMNS = [VENDOR, "invoice_id", "invoice_date", "covered_through", "days_ahead"]
 
 
 def period_ends(inv: DataFrame, li: DataFrame) -> DataFrame:

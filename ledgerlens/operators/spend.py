@@ -24,7 +24,6 @@ from ledgerlens.schema import DEFAULT_LOOKBACK_DAYS, DEFAULT_TIERS, MONEY_TOTAL,
 # Tier tables are parameters, not data: at most this many rows are accepted.
 MAX_TIERS = 64
 
-SPIKE_COLUMNS = [VENDOR, "month", "spend", "excess", "excess_pct", "tier"]
 _CENTS = T.DecimalType(38, 0)
 
 
