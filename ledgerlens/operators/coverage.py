@@ -15,7 +15,6 @@ from ledgerlens.operators.validation import with_valid_inputs
 from ledgerlens.schema import DEFAULT_HORIZON_DAYS, VENDOR
 
 
-
 def period_ends(inv: DataFrame, li: DataFrame) -> DataFrame:
     """Every stated period end per invoice id, repeats kept, tagged by source."""
     return inv.select("invoice_id", "period_end_date", F.lit("invoice").alias("source")).unionByName(
