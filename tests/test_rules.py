@@ -209,3 +209,16 @@ def test_alert_texts_and_dates(spark):
         "On 2021-7-31, an invoice from M1 has not been received"
     )
     assert quarterly["alert_type"] == "no_invoice_received" and quarterly["sort_date"] == D("2021-07-31")
+
+
+def test_tier_table_size_is_checked(spark):
+    import pytest
+
+    from ledgerlens.schema import TIER_SCHEMA
+
+    many = spark.createDataFrame(
+        [(i, Decimal("1.00"), Decimal("0.10")) for i in range(spend.MAX_TIERS + 1)], TIER_SCHEMA
+    )
+    with pytest.raises(ValueError):
+        spend.tier_rules(many)
+    assert spend.tier_rules(tiers(spark))[0] == (1, Decimal("10000.00"), Decimal("0.50"))
