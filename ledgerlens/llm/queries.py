@@ -8,8 +8,9 @@ made, so that two runs can be compared without keeping the texts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import quality_rules
+from ledgerlens.llm import line_dedup, quality_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,3 +22,10 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return quality_rules.measure_quality(docs).select(*columns, "base_failed", "kept", "failed_rules")
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once lines shared by three or more documents are gone."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    left = line_dedup.drop_shared_lines(docs)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
