@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import line_dedup, quality_rules
+from ledgerlens.llm import line_dedup, quality_rules, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,10 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     left = line_dedup.drop_shared_lines(docs)
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint and group of near duplicates of every document."""
+    groups = simhash.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
