@@ -7,10 +7,12 @@ made, so that two runs can be compared without keeping the texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import line_dedup, quality_rules, simhash
+from ledgerlens.llm import line_dedup, quality_rules, sentencepiece_codec, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +38,16 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(_table(spark, tables_dir, "documents"))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and digest of the text they decode to."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = sentencepiece_codec.encode_and_decode(_table(spark, tables_dir, "documents").select("doc_id", "text"), model_file)
+    decimal_ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(decimal_ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
