@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import line_dedup, quality_rules, sentencepiece_codec, simhash
+from ledgerlens.llm import decontamination, line_dedup, quality_rules, sentencepiece_codec, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,8 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(decimal_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and how many of its words agree."""
+    return decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
