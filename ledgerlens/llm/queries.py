@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, line_dedup, quality_rules, sentencepiece_codec, simhash
+from ledgerlens.llm import chat, decontamination, line_dedup, quality_rules, sentencepiece_codec, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,23 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and how many of its words agree."""
     return decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def formatted_conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation and of its learned text, both read back from the formatted text."""
+    formatted = chat.format_conversations(conversations)
+    read_back = formatted.select(
+        "conv_id",
+        "formatted",
+        chat.parse_turns(F.col("formatted")).alias("turns"),
+        chat.learned_text(F.col("formatted"), F.col("loss_parts")).alias("learned"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
