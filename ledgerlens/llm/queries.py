@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import chat, decontamination, line_dedup, quality_rules, sentencepiece_codec, simhash
+from ledgerlens.llm import chat, decontamination, language, line_dedup, quality_rules, sentencepiece_codec, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,15 @@ def formatted_conversation_digests(conversations: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def _held_out() -> Column:
+    """A fifth of the documents, by checksum of their id; no model learns from their labels."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", _held_out())
+    model = language.learn_languages(docs.filter(~F.col("held_out")))
+    return language.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")

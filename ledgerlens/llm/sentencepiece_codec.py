@@ -21,9 +21,8 @@ import codecs
 import heapq
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.batches import text_groups
+
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 # A Latin word with the spaces before it ends at its first punctuation mark, where a new stretch begins.
 STRETCH = re.compile(rf"\n|{SPACE}*(?:[A-Za-zÀ-ɏ]++(?=[!-/:-@\[-`{{-~])|[^{SPACE}\n]+)|{SPACE}+")
@@ -158,17 +159,6 @@ def load_codec(model_file: str) -> PieceCodec:
     return PieceCodec(model_file)
 
 
-def _slices(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts of one Arrow batch in lists of limited length, so that few ids are in memory."""
-    remaining = (text.as_py() or "" for text in texts)
-    while group := list(islice(remaining, 1)):
-        size = len(group[0])
-        while size < BATCH_CHARACTERS and (more := list(islice(remaining, 1))):
-            group += more
-            size += len(more[0])
-        yield group
-
-
 def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     """Add ``ids`` (array of int) and ``decoded`` (the text that the ids stand for).
 
@@ -179,7 +169,7 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     def coded(texts: pa.Array) -> pa.Array:
         codec = load_codec(model_file)
         arrays, decoded = [], []
-        for group in _slices(texts):
+        for group in text_groups(texts, BATCH_CHARACTERS):
             ids = codec.encode(group)
             decoded.append(pa.array(codec.decode_checked([own.tolist() for own in ids]), pa.string()))
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
