@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import chat, decontamination, language, line_dedup, quality_rules, sentencepiece_codec, simhash
+from ledgerlens.llm import chat, decontamination, language, line_dedup, quality_model, quality_rules, sentencepiece_codec, simhash
+
+KEEP_FROM_SCORE = 0.3
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -88,3 +90,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").withColumn("held_out", _held_out())
     model = language.learn_languages(docs.filter(~F.col("held_out")))
     return language.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that a document is good, and the verdict at the threshold for keeping it."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", _held_out().alias("held_out"))
+    labels = _table(spark, tables_dir, "labels").filter(~_held_out()).select("doc_id", "quality")
+    model = quality_model.learn_quality(docs, labels)
+    scored = quality_model.score_quality(docs, model)
+    return scored.select("doc_id", "held_out", "score").withColumn("predicted", (F.col("score") >= KEEP_FROM_SCORE).cast("int"))
