@@ -12,9 +12,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import chat, decontamination, language, line_dedup, quality_model, quality_rules, sentencepiece_codec, simhash
+from ledgerlens.llm import (
+    chat,
+    decontamination,
+    language,
+    line_dedup,
+    quality_model,
+    quality_rules,
+    sentencepiece_codec,
+    simhash,
+    token_store,
+    warc,
+)
+from ledgerlens.session import scratch_path
 
 KEEP_FROM_SCORE = 0.3
+# Stands between documents in the token files.
+END_ID = 1
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -99,3 +113,18 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality_model.learn_quality(docs, labels)
     scored = quality_model.score_quality(docs, model)
     return scored.select("doc_id", "held_out", "score").withColumn("predicted", (F.col("score") >= KEEP_FROM_SCORE).cast("int"))
+
+
+def stored_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's ids, read back from the token files."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = scratch_path(spark, "token-store")
+    store = token_store.write_token_store(_table(spark, tables_dir, "documents"), folder, tokenizer_file, END_ID)
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return store.read(spark).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kind, size and digest of every page's record, read back from the WARC files."""
+    archive = warc.write_archive(_table(spark, tables_dir, "pages"), scratch_path(spark, "warc"))
+    return warc.read_archive(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
