@@ -47,7 +47,7 @@ class Rule:
 
 BASE_RULES = (
     Rule("too_few_words", "n_words", least=10),
-    Rule("repeated_passages", "repeated_word_percent", most=20),
+    Rule("repeated_passages", "repeated_word_ratio", most=0.2),
 )
 RULES = (
     Rule("word_length", "mean_word_length", least=2, most=20),
@@ -98,61 +98,78 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW, some).otherwise(0).cast("long")
 
 
-def _measures(text: Column, words: Column) -> dict[str, Column]:
+def _measures(text: Column, words: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE_CLASS}]"))
-    stop_words = F.filter(words, lambda word: word.isin(STOP_WORDS))
-    return {
-        "n_words": F.size(words).cast("long"),
-        "word_chars": F.char_length(F.regexp_replace(text, f"[{SPACE_CLASS}]+", "")).cast("long"),
-        "n_symbols": (F.char_length(text) - F.char_length(F.regexp_replace(text, f"{SYMBOLS}+", ""))).cast("long"),
-        "n_lines": F.size(lines).cast("long"),
-        "n_dup_lines": let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long"),
-        "n_stop_words": F.size(stop_words).cast("long"),
+    measures = {
+        "n_words": F.size(words),
+        "word_chars": F.char_length(F.regexp_replace(text, f"[{SPACE_CLASS}]+", "")),
+        "n_symbols": F.char_length(text) - F.char_length(F.regexp_replace(text, f"{SYMBOLS}+", "")),
+        "n_lines": F.size(lines),
+        "n_dup_lines": let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))),
+        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(STOP_WORDS))),
         "n_repeat_words": repeated_words(words),
     }
+    return F.struct(*(value.cast("long").alias(name) for name, value in measures.items()))
 
 
-def _ratios() -> dict[str, Column]:
-    return {
-        "n_words": F.col("n_words"),
-        "mean_word_length": F.try_divide("word_chars", "n_words"),
-        "symbols_per_word": F.try_divide("n_symbols", "n_words"),
-        "stop_word_ratio": F.try_divide("n_stop_words", "n_words"),
-        "repeated_line_ratio": F.try_divide("n_dup_lines", "n_lines"),
-        "repeated_word_percent": F.try_divide(100 * F.col("n_repeat_words"), F.col("n_words")),
+def _ratio(measures: Column, name: str) -> Column:
+    """The value that a rule tests, from the counted measures of a text."""
+    parts = {
+        "mean_word_length": ("word_chars", "n_words"),
+        "symbols_per_word": ("n_symbols", "n_words"),
+        "stop_word_ratio": ("n_stop_words", "n_words"),
+        "repeated_line_ratio": ("n_dup_lines", "n_lines"),
+        "repeated_word_ratio": ("n_repeat_words", "n_words"),
     }
+    if name not in parts:
+        return measures[name]
+    above, below = parts[name]
+    return F.try_divide(measures[above], measures[below])
 
 
-def compile_rules(rules: tuple[Rule, ...]) -> Column:
-    """The names of the rules that a measured document fails, as an array."""
-    ratios = _ratios()
+def compile_rules(rules: tuple[Rule, ...], measures: Column) -> Column:
+    """The names of the rules that a measured text fails, as an array."""
     failures = []
     for rule in rules:
-        value = ratios[rule.measure]
+        value = _ratio(measures, rule.measure)
         fails = F.lit(False)
         if rule.least is not None:
             fails = fails | (value < rule.least)
         if rule.most is not None:
             fails = fails | (value > rule.most)
-        applies = F.col("n_words") >= rule.from_words
+        applies = measures["n_words"] >= rule.from_words
         failures.append(F.when(applies & F.coalesce(fails, F.lit(False)), F.lit(rule.name)))
     return F.array_compact(F.array(*failures))
 
 
+def text_quality(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """A struct of the measures of a text, ``base_failed``, ``failed_rules`` and ``kept``.
+
+    Words and measures are computed once in it, wherever Spark evaluates it.
+    """
+
+    def judged(measures: Column) -> Column:
+        base, further = compile_rules(BASE_RULES, measures), compile_rules(rules, measures)
+        kept = (F.size(base) == 0) & (F.size(further) == 0)
+        return F.struct(
+            measures.alias("measures"), (F.size(base) > 0).alias("base_failed"), further.alias("failed_rules"), kept.alias("kept")
+        )
+
+    return let(let(whole_text(text), lambda whole: let(words_of(whole), lambda words: _measures(whole, words))), judged)
+
+
 def measure_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add the measures, ``base_failed``, ``failed_rules`` and ``kept`` to every document.
 
     ``rules`` is the table of thresholds beyond ``BASE_RULES``, which always apply.
     """
-    text = whole_text(F.col("text"))
-    with_words = docs.withColumn("__words", words_of(text))
-    measured = with_words.withColumns(_measures(text, F.col("__words"))).drop("__words")
-    judged = measured.withColumns({"base_failed": F.size(compile_rules(BASE_RULES)) > 0, "failed_rules": compile_rules(rules)})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+    judged = docs.withColumn("__quality", text_quality(F.col("text"), rules))
+    measures = judged.schema["__quality"].dataType["measures"].dataType.names
+    columns = {name: F.col(f"__quality.measures.{name}") for name in measures}
+    columns |= {name: F.col(f"__quality.{name}") for name in ("base_failed", "failed_rules", "kept")}
+    return judged.withColumns(columns).drop("__quality")
 
 
 def keep_good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass every rule, with their own columns."""
-    # The verdict travels under a name of its own, so that no input column is replaced.
-    verdict = measure_quality(docs.select(F.struct("*").alias("__document"), F.col("text")), rules)
-    return verdict.filter("kept").select("__document.*")
+    return docs.filter(text_quality(F.col("text"), rules)["kept"])
