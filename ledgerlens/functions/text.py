@@ -10,10 +10,10 @@ from pyspark.sql import types as T
 # followed by a space and a time of day (hh:mm, hh:mm:ss or hh:mm:ss.fff).
 DATE_TEXT_PATTERN = (
     r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})"
-    r"( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?$"
+    r"( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?\z"
 )
 # An amount: optional minus, digits, optionally '.' and one or two digits.
-AMOUNT_TEXT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_TEXT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def is_missing(column: Column, data_type: T.DataType | None = None) -> Column:
@@ -32,9 +32,7 @@ def parse_date(text: Column) -> Column:
     The time of day, when present, is dropped.  Other layouts (``03/05/2021``),
     junk (``n/a``) and impossible days (``2022-02-30``) give NULL.
     """
-    # One regex pass: the extract is empty exactly when the text does not match.
-    day_part = F.regexp_extract(text, DATE_TEXT_PATTERN, 1)
-    return F.when(day_part != F.lit(""), F.try_to_date(day_part, "yyyy-M-d"))
+    return F.when(text.rlike(DATE_TEXT_PATTERN), text.try_cast("date"))
 
 
 def parse_amount(text: Column, data_type: T.DecimalType = T.DecimalType(18, 2)) -> Column:

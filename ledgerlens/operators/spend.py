@@ -19,10 +19,7 @@ from pyspark.sql import types as T
 from ledgerlens.functions.calendar import month_start
 from ledgerlens.functions.money import round_ratio_half_away
 from ledgerlens.operators.validation import with_valid_inputs
-from ledgerlens.schema import DEFAULT_LOOKBACK_DAYS, DEFAULT_TIERS, MONEY_TOTAL, VENDOR
-
-# Tier tables are parameters, not data: at most this many rows are accepted.
-MAX_TIERS = 64
+from ledgerlens.schema import DEFAULT_LOOKBACK_DAYS, DEFAULT_TIERS, MONEY_TOTAL, TIER_SCHEMA, VENDOR
 
 _CENTS = T.DecimalType(38, 0)
 
@@ -61,34 +58,28 @@ def trailing_spend(monthly: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAY
     ).withColumn("avg_spend", F.col("window_total").cast("double") / F.col("window_months"))
 
 
-def tier_rules(tiers: DataFrame | list | None) -> list[tuple[int, Decimal, Decimal]]:
-    """Tier rows as ``(tier, min_spend, min_rate)`` sorted by tier.
+def tier_array(tiers: DataFrame | list | None) -> Column:
+    """The tiers in order of their number, as one array column.
 
-    A tier table is a small parameter table; it is read with a size check and
-    rejected when it has more than ``MAX_TIERS`` rows.
+    A table of any length is gathered by a scalar subquery, a list becomes a literal.
     """
-    if tiers is None:
-        rows = list(DEFAULT_TIERS)
-    elif isinstance(tiers, DataFrame):
-        got = tiers.select("tier", "min_spend", "min_rate").limit(MAX_TIERS + 1).collect()
-        if len(got) > MAX_TIERS:
-            raise ValueError(f"a tier table may hold at most {MAX_TIERS} rows")
-        rows = [(r["tier"], r["min_spend"], r["min_rate"]) for r in got]
-    else:
-        rows = list(tiers)
-    return sorted((int(t), Decimal(s), Decimal(r)) for t, s, r in rows)
-
-
-def _first_tier(spend: Column, count: Column, total: Column, rules) -> Column:
-    expr = None
-    for tier, min_spend, min_rate in rules:
-        hit = (
-            (total > 0)
-            & (spend > F.lit(min_spend))
-            & (spend * count > (F.lit(Decimal(1)) + F.lit(min_rate)) * total)
-        )
-        expr = F.when(hit, F.lit(tier)) if expr is None else expr.when(hit, F.lit(tier))
-    return expr if expr is not None else F.lit(None).cast("int")
+    if isinstance(tiers, DataFrame):
+        row = F.struct(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in TIER_SCHEMA))
+        return tiers.agg(F.sort_array(F.collect_list(row))).scalar()
+    rows = sorted(DEFAULT_TIERS if tiers is None else tiers)
+    literals = [
+        F.struct(*(F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, TIER_SCHEMA)))
+        for row in rows
+    ]
+    return F.array(*literals).cast(T.ArrayType(TIER_SCHEMA))
+
+
+def _first_tier(tiers: Column, spend: Column, count: Column, total: Column) -> Column:
+    def meets(tier: Column) -> Column:
+        above_average = spend * count > (F.lit(Decimal(1)) + tier["min_rate"]) * total
+        return (total > 0) & (spend > tier["min_spend"]) & above_average
+
+    return F.get(F.filter(tiers, meets), F.lit(0))["tier"]
 
 
 def spend_tiers(trailing: DataFrame, tiers=None) -> DataFrame:
@@ -97,18 +88,18 @@ def spend_tiers(trailing: DataFrame, tiers=None) -> DataFrame:
     ``excess = s - t/n`` and ``excess_pct = (s*n - t) * 100 / t`` are rounded to
     two decimals, halves away from zero; ``excess_pct`` is NULL when ``t = 0``.
     """
-    rules = tier_rules(tiers)
     s, t, n = F.col("spend"), F.col("window_total"), F.col("window_months")
     s_cents = (s * 100).cast(_CENTS)
     t_cents = (t * 100).cast(_CENTS)
     excess_cents_times_n = s_cents * n - t_cents
-    return trailing.select(
+    # The tiers are a column of their own, as a subquery may not stand inside ``filter``.
+    return trailing.withColumn("_tiers", tier_array(tiers)).select(
         VENDOR,
         "month",
         "spend",
         round_ratio_half_away(excess_cents_times_n, n * 100).cast(MONEY_TOTAL).alias("excess"),
         round_ratio_half_away(excess_cents_times_n * 100, t_cents).cast(MONEY_TOTAL).alias("excess_pct"),
-        _first_tier(s, n, t, rules).cast("int").alias("tier"),
+        _first_tier(F.col("_tiers"), s, n, t).alias("tier"),
     )
 
 

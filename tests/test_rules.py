@@ -211,14 +211,29 @@ def test_alert_texts_and_dates(spark):
     assert quarterly["alert_type"] == "no_invoice_received" and quarterly["sort_date"] == D("2021-07-31")
 
 
-def test_tier_table_size_is_checked(spark):
-    import pytest
-
+def test_long_tier_tables_work(spark):
     from ledgerlens.schema import TIER_SCHEMA
 
-    many = spark.createDataFrame(
-        [(i, Decimal("1.00"), Decimal("0.10")) for i in range(spend.MAX_TIERS + 1)], TIER_SCHEMA
+    inv = validation.conform_invoices(raw_invoices(spark, monthly_invoices("S1", ["1000", "20000"])))
+    # Only the last of the tiers is low enough to be met.
+    many = [(i, Decimal("99999.00"), Decimal("0.10")) for i in range(1, 100)] + [(100, Decimal("100.00"), Decimal("0.10"))]
+    table = spark.createDataFrame(many, TIER_SCHEMA).repartition(3)
+    for given in (table, many):
+        assert [r.tier for r in spend.spend_spike_alerts(inv, given).collect()] == [100]
+    assert spend.spend_spike_alerts(inv, table.limit(0)).count() == 0
+
+
+def test_texts_with_a_line_break_at_the_end_are_rejected(spark):
+    # Made-up records: each value is fine but for the line break behind it.
+    raw = raw_invoices(
+        spark,
+        [
+            ("a", "V", "2021-03-05\n", "2021-03-31", "1.00"),
+            ("b", "V", "2021-03-05", "2021-03-31\n", "1.00"),
+            ("c", "V", "2021-03-05", "2021-03-31", "12.50\n"),
+            ("d", "V", "2021-3-5 10:00:00", "2021-03-31", "12.50"),
+        ],
     )
-    with pytest.raises(ValueError):
-        spend.tier_rules(many)
-    assert spend.tier_rules(tiers(spark))[0] == (1, Decimal("10000.00"), Decimal("0.50"))
+    assert [(r.invoice_id, r.invoice_date) for r in validation.conform_invoices(raw).collect()] == [("d", D("2021-03-05"))]
+    reasons = {r.invoice_id: r.reason for r in validation.rejected_invoice_rows(raw).collect()}
+    assert reasons == {"a": "bad_date", "b": "bad_date", "c": "bad_amount"}
