@@ -1,45 +1,36 @@
 """Streaming jobs over arriving invoice and line-item records.
 
-Every alert rule depends on history (a late invoice can withdraw alerts,
-move the usual billing day or change a month's spend), so no watermark can
-drop state.  Instead the state is kept compact in Spark's checkpointed state
-store:
-
-* monthly spend and invoice coverage are plain aggregates, kept by native
-  streaming aggregations (update mode, partial aggregation before the
-  shuffle); every micro-batch appends the keys it changed as a new version;
-* the dormant-vendor, spike and missing-invoice rules need a vendor's whole
-  day history, so ``applyInPandasWithState`` keeps each vendor's vendor-day
-  table (``ledgerlens.operators.vendor_days``, bounded by the calendar span)
-  and emits the whole current table of every vendor the micro-batch touched;
-  ``foreachBatch`` recomputes the rules for exactly those vendors with the
-  batch operators and writes the results as a new version of each vendor.
-
-The maintained tables are the latest version per key, so withdrawn alerts
-disappear and changed texts show their final values.  Work per micro-batch is
-bounded by the batch and the touched keys' compact state, not by history.
-Writes are idempotent per batch id (``ledgerlens.streaming.store``), so a
-restart from the checkpoint loses and repeats nothing.
+Every alert rule depends on history: a late invoice can withdraw alerts, move
+the usual billing day or change a month's spend.  So no watermark can drop
+state.  Instead the state is compact and kept by Spark's own streaming
+aggregations, which reduce a micro-batch before they shuffle it:
+
+* spend per vendor and month,
+* the vendor-day table (``ledgerlens.operators.vendor_days``), from which all
+  vendor-level rules follow,
+* the latest period end per invoice id, vendor and day, from which accrual
+  alerts follow.
+
+Each micro-batch appends the keys it changed, with their new values, to a log;
+the maintained table is the latest entry per key.  Alerts are computed from the
+maintained table when they are read, so they always fit together: withdrawn
+ones are absent and changed texts show their final values.  A replayed batch
+replaces its own entries (``ledgerlens.streaming.store``), so a restart from
+the checkpoint loses and repeats nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerlens.functions.calendar import month_start
-from ledgerlens.operators.cadence import overdue_days_for
-from ledgerlens.operators.feed import render_accrual, rendered_vendor_alerts_over_days
-from ledgerlens.operators.gaps import dormant_over_days
+from ledgerlens.operators.feed import render_accrual
 from ledgerlens.operators.multiset import replicate_rows
-from ledgerlens.operators.spend import spend_spike_alerts_over_days, tier_rules
 from ledgerlens.operators.validation import conform_invoices, conform_line_items, rejected_invoice_rows
-from ledgerlens.operators.vendor_days import VENDOR_DAY_SCHEMA
+from ledgerlens.operators.vendor_days import VENDOR_DAY_SCHEMA, vendor_days
 from ledgerlens.schema import (
     ALERT_COLUMNS,
     DEFAULT_HORIZON_DAYS,
@@ -48,190 +39,109 @@ from ledgerlens.schema import (
     RAW_INVOICE_SCHEMA,
     VENDOR,
 )
-from ledgerlens.streaming.state import VENDOR_STATE_SCHEMA, merge_vendor_days
-from ledgerlens.streaming.store import BATCH, read_batches, write_batch
-
-DaysCompute = Callable[[DataFrame], DataFrame]
-
-
-def _paths(store_dir: str) -> dict[str, str]:
-    root = store_dir.rstrip("/")
-    return {name: f"{root}/{name}" for name in ("results", "touched", "valid", "quarantine")}
+from ledgerlens.streaming.store import BATCH, KeyedLog, read_batches, write_batch
+
+MONTHLY_SPEND = KeyedLog(
+    T.StructType(
+        [
+            T.StructField(VENDOR, T.StringType()),
+            T.StructField("month", T.DateType()),
+            T.StructField("spend", MONEY_TOTAL),
+            T.StructField("invoices", T.LongType()),
+        ]
+    ),
+    (VENDOR, "month"),
+)
+VENDOR_DAYS = KeyedLog(VENDOR_DAY_SCHEMA, (VENDOR, "invoice_date"))
+COVERAGE = KeyedLog(
+    T.StructType(
+        [
+            T.StructField("invoice_id", T.StringType()),
+            T.StructField(VENDOR, T.StringType()),
+            T.StructField("invoice_date", T.DateType()),
+            T.StructField("period_end", T.DateType()),
+            T.StructField("copies", T.LongType()),
+        ]
+    ),
+    ("invoice_id", VENDOR, "invoice_date"),
+)
 
 
-def _start(
-    stream: DataFrame, process, checkpoint_dir: str, trigger: dict | None, output_mode: str = "append"
-) -> StreamingQuery:
-    writer = (
-        stream.writeStream.foreachBatch(process)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+def _start(stream: DataFrame, process, checkpoint_dir: str, trigger: dict | None, output_mode: str) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(process).outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
+def _start_log(aggregated: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
+    """Append the groups that each micro-batch changes to the log in ``store_dir``."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, store_dir, batch_id)
+
+    return _start(aggregated, process, checkpoint_dir, trigger, "update")
+
+
 # -- validation ---------------------------------------------------------------
 
 def start_invoice_validation(
     invoices: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Split arriving invoice records into a valid table and a quarantine with reasons."""
-    paths = _paths(store_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(conform_invoices(batch), paths["valid"], batch_id)
-        write_batch(rejected_invoice_rows(batch), paths["quarantine"], batch_id)
+        batch.persist()
+        try:
+            write_batch(conform_invoices(batch), f"{store_dir}/valid", batch_id)
+            write_batch(rejected_invoice_rows(batch), f"{store_dir}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
 
-    return _start(invoices, process, checkpoint_dir, trigger)
+    return _start(invoices, process, checkpoint_dir, trigger, "append")
 
 
 def read_valid_invoices(spark: SparkSession, store_dir: str) -> DataFrame:
-    return read_batches(spark, _paths(store_dir)["valid"], INVOICE_SCHEMA).drop(BATCH)
+    return read_batches(spark, f"{store_dir}/valid", INVOICE_SCHEMA).drop(BATCH)
 
 
 def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
     schema = T.StructType(RAW_INVOICE_SCHEMA.fields + [T.StructField("reason", T.StringType())])
-    return read_batches(spark, _paths(store_dir)["quarantine"], schema).drop(BATCH)
-
-
-# -- versioned results per key -------------------------------------------------
-
-def _write_version(batch: DataFrame, key: str, compute, store_dir: str, batch_id: int) -> None:
-    """Write the touched keys and their recomputed results as version ``batch_id``.
-
-    The micro-batch (the emitted states) is used twice, so it is persisted for
-    the duration of the call instead of running the stateful step twice.
-    """
-    paths = _paths(store_dir)
-    batch.persist()
-    try:
-        write_batch(batch.select(key).distinct(), paths["touched"], batch_id)
-        write_batch(compute(batch), paths["results"], batch_id)
-    finally:
-        batch.unpersist()
-
-
-def read_maintained(spark: SparkSession, store_dir: str, schema: T.StructType, key: str = VENDOR) -> DataFrame:
-    """The maintained result: each key's rows from the latest batch that touched it."""
-    paths = _paths(store_dir)
-    touched = read_batches(spark, paths["touched"], T.StructType([T.StructField(key, T.StringType())]))
-    latest = touched.groupBy(key).agg(F.max(BATCH).alias(BATCH))
-    results = read_batches(spark, paths["results"], schema)
-    return results.join(latest, [key, BATCH], "left_semi").select(*schema.fieldNames())
-
-
-# -- vendor-level rules ---------------------------------------------------------
-
-def start_vendor_rules(
-    invoices: DataFrame,
-    compute: DaysCompute,
-    store_dir: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Keep ``compute(vendor_days)`` current per vendor as invoice records arrive."""
-    valid = conform_invoices(invoices).select(VENDOR, "invoice_id", "invoice_date", "total_amount")
-    days = valid.groupBy(VENDOR).applyInPandasWithState(
-        merge_vendor_days,
-        outputStructType=VENDOR_DAY_SCHEMA,
-        stateStructType=VENDOR_STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        _write_version(batch, VENDOR, compute, store_dir, batch_id)
-
-    return _start(days, process, checkpoint_dir, trigger, output_mode="update")
-
-
-def dormant_compute() -> DaysCompute:
-    return lambda days: dormant_over_days(days)
-
-
-def spike_compute(tiers=None) -> DaysCompute:
-    rules = tier_rules(tiers)
-    return lambda days: spend_spike_alerts_over_days(days, rules)
-
+    return read_batches(spark, f"{store_dir}/quarantine", schema).drop(BATCH)
 
-def missing_invoice_compute() -> DaysCompute:
-    return lambda days: overdue_days_for(days, weight="rows")
-
-
-def vendor_alerts_compute(tiers=None) -> DaysCompute:
-    rules = tier_rules(tiers)
-    return lambda days: rendered_vendor_alerts_over_days(days, rules).select(*ALERT_COLUMNS)
-
-
-def days_result_schema(spark: SparkSession, compute: DaysCompute) -> T.StructType:
-    """Schema of a vendor-day computation, found by planning it over an empty table."""
-    return compute(spark.createDataFrame([], VENDOR_DAY_SCHEMA)).schema
-
-
-# -- monthly spend: a native streaming aggregation ---------------------------
-
-MONTHLY_SPEND_SCHEMA = T.StructType(
-    [
-        T.StructField(VENDOR, T.StringType()),
-        T.StructField("month", T.DateType()),
-        T.StructField("spend", MONEY_TOTAL),
-        T.StructField("invoices", T.LongType()),
-    ]
-)
 
+# -- spend and vendor-days ------------------------------------------------------
 
 def start_monthly_spend(
     invoices: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running spend per vendor-month as a streaming aggregation (update mode).
-
-    Spark keeps the sums in its state store with partial aggregation before the
-    shuffle; every micro-batch appends the vendor-months it changed as a new
-    version, however old their month.
-    """
-    valid = conform_invoices(invoices)
-    monthly = valid.groupBy(VENDOR, month_start(F.col("invoice_date")).alias("month")).agg(
+    """Running spend per vendor and month; read it with ``MONTHLY_SPEND.latest``."""
+    monthly = conform_invoices(invoices).groupBy(VENDOR, month_start(F.col("invoice_date")).alias("month")).agg(
         F.sum("total_amount").cast(MONEY_TOTAL).alias("spend"), F.count(F.lit(1)).alias("invoices")
     )
-    results = _paths(store_dir)["results"]
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, results, batch_id)
-
-    return _start(monthly, process, checkpoint_dir, trigger, output_mode="update")
-
+    return _start_log(monthly, store_dir, checkpoint_dir, trigger)
 
-def read_monthly_spend(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Latest version of each vendor-month."""
-    log = read_batches(spark, _paths(store_dir)["results"], MONTHLY_SPEND_SCHEMA)
-    return log.groupBy(VENDOR, "month").agg(
-        F.max_by("spend", BATCH).alias("spend"), F.max_by("invoices", BATCH).alias("invoices")
-    )
 
+def start_vendor_days(
+    invoices: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the vendor-day table current; read it with ``VENDOR_DAYS.latest``.
 
-# -- accrual: a native streaming aggregation per invoice id, vendor and day ---
+    The dormant-vendor, spend-spike and missing-invoice rules over that table
+    give the alerts as of the last micro-batch.
+    """
+    return _start_log(vendor_days(conform_invoices(invoices)), store_dir, checkpoint_dir, trigger)
 
-COVERAGE_GROUP_SCHEMA = T.StructType(
-    [
-        T.StructField("invoice_id", T.StringType()),
-        T.StructField(VENDOR, T.StringType()),
-        T.StructField("invoice_date", T.DateType()),
-        T.StructField("period_end", T.DateType()),
-        T.StructField("copies", T.LongType()),
-    ]
-)
 
+# -- accrual: latest period end per invoice id, vendor and day ------------------
 
 def start_invoice_coverage(
     invoices: DataFrame, line_items: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Maintain, per invoice id and (vendor, invoice day), the latest period end and row count.
 
-    Lines enter with NULL vendor and day.  Both aggregates only grow, so the
-    latest value of a key is its maximum over versions, and an invoice's
-    coverage is the maximum over its id's keys.  Hot ids are reduced map-side.
+    Lines enter with NULL vendor and day; an invoice's coverage is the latest
+    period end over its id's groups.
     """
     inv = conform_invoices(invoices).select(
         "invoice_id", VENDOR, "invoice_date", "period_end_date", F.lit(1).alias("_invoice")
@@ -246,31 +156,14 @@ def start_invoice_coverage(
     groups = inv.unionByName(li).groupBy("invoice_id", VENDOR, "invoice_date").agg(
         F.max("period_end_date").alias("period_end"), F.sum("_invoice").cast("long").alias("copies")
     )
-    results = _paths(store_dir)["results"]
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, results, batch_id)
-
-    return _start(groups, process, checkpoint_dir, trigger, output_mode="update")
-
-
-def read_invoice_coverage(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Invoice rows (vendor, id, day, copies) with the id's ``covered_through``."""
-    log = read_batches(spark, _paths(store_dir)["results"], COVERAGE_GROUP_SCHEMA)
-    groups = log.groupBy("invoice_id", VENDOR, "invoice_date").agg(
-        F.max("period_end").alias("period_end"), F.max("copies").alias("copies")
-    )
-    per_id = Window.partitionBy("invoice_id")
-    covered = groups.withColumn("covered_through", F.max("period_end").over(per_id))
-    return covered.filter(F.col("invoice_date").isNotNull()).select(
-        VENDOR, "invoice_id", "invoice_date", "copies", "covered_through"
-    )
+    return _start_log(groups, store_dir, checkpoint_dir, trigger)
 
 
 def read_accrual_alerts(spark: SparkSession, store_dir: str, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
     """Accrual alerts (one per invoice row, copies repeated) from the maintained coverage."""
-    coverage = read_invoice_coverage(spark, store_dir)
-    ahead = coverage.withColumn("days_ahead", F.datediff("covered_through", "invoice_date"))
+    per_id = Window.partitionBy("invoice_id")
+    covered = COVERAGE.latest(spark, store_dir).withColumn("covered_through", F.max("period_end").over(per_id))
+    ahead = covered.withColumn("days_ahead", F.datediff("covered_through", "invoice_date"))
     fired = ahead.filter(F.col("days_ahead") > F.lit(horizon_days))
     return replicate_rows(
         fired.select(VENDOR, "invoice_id", "invoice_date", "covered_through", "days_ahead", "copies"), "copies"

@@ -3,13 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerlens.schema import RAW_INVOICE_COLUMNS, RAW_INVOICE_SCHEMA, RAW_LINE_ITEM_COLUMNS, RAW_LINE_ITEM_SCHEMA
-
-KIND = "_kind"
-INVOICE_KIND = "invoice"
-LINE_KIND = "line"
+from ledgerlens.schema import RAW_INVOICE_SCHEMA, RAW_LINE_ITEM_SCHEMA
 
 
 def invoice_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -24,34 +19,3 @@ def line_item_stream(spark: SparkSession, path: str, files_per_trigger: int | No
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(path)
-
-
-def envelope(invoices: DataFrame, line_items: DataFrame | None = None) -> DataFrame:
-    """One stream carrying both record kinds, tagged by ``_kind``.
-
-    Invoice fields keep their names; line-item fields are prefixed ``line_``.
-    """
-    line_cols = [f"line_{c}" for c in RAW_LINE_ITEM_COLUMNS]
-    inv = invoices.select(
-        F.lit(INVOICE_KIND).alias(KIND),
-        *RAW_INVOICE_COLUMNS,
-        *[F.lit(None).cast("string").alias(c) for c in line_cols],
-    )
-    if line_items is None:
-        return inv
-    li = line_items.select(
-        F.lit(LINE_KIND).alias(KIND),
-        *[F.lit(None).cast(RAW_INVOICE_SCHEMA[c].dataType).alias(c) for c in RAW_INVOICE_COLUMNS],
-        *[F.col(c).alias(f"line_{c}") for c in RAW_LINE_ITEM_COLUMNS],
-    )
-    return inv.unionByName(li)
-
-
-def invoices_of(batch: DataFrame) -> DataFrame:
-    return batch.filter(F.col(KIND) == INVOICE_KIND).select(*RAW_INVOICE_COLUMNS)
-
-
-def line_items_of(batch: DataFrame) -> DataFrame:
-    return batch.filter(F.col(KIND) == LINE_KIND).select(
-        *[F.col(f"line_{c}").alias(c) for c in RAW_LINE_ITEM_COLUMNS]
-    )
