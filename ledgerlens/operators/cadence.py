@@ -21,6 +21,7 @@ from ledgerlens.functions.calendar import (
     period_start_from_index,
 )
 from ledgerlens.operators.validation import with_valid_inputs
+from ledgerlens.operators.vendor_days import shared_vendor_days
 from ledgerlens.schema import DEFAULT_MONTH_STREAK, DEFAULT_QUARTER_STREAK, VENDOR
 
 DEFAULT_STREAKS = {MONTH: DEFAULT_MONTH_STREAK, QUARTER: DEFAULT_QUARTER_STREAK}
@@ -71,7 +72,8 @@ def prior_active_months(inv: DataFrame, months: int = 3) -> DataFrame:
 
 def billing_profile(inv: DataFrame) -> DataFrame:
     """Active vendor-months with first invoice date, prior activity and the usual day."""
-    active = active_periods(inv, MONTH)
+    days = shared_vendor_days(inv)
+    active = active_periods(days, MONTH)
     frame = Window.partitionBy(VENDOR).orderBy("period").rangeBetween(-3, -1)
     months = active.select(
         VENDOR,
@@ -79,7 +81,7 @@ def billing_profile(inv: DataFrame) -> DataFrame:
         "first_invoice_date",
         F.count(F.lit(1)).over(frame).cast("int").alias("prior_active"),
     )
-    return months.join(usual_billing_day(inv), VENDOR, "inner")
+    return months.join(usual_billing_day(days, weight="rows"), VENDOR, "inner")
 
 
 def _with_neighbours(active: DataFrame) -> DataFrame:
@@ -176,12 +178,14 @@ def overdue_days(missed: DataFrame, usual: DataFrame) -> DataFrame:
     )
 
 
-def overdue_days_for(
-    inv: DataFrame, streaks: dict | None = None, grains=GRAINS, weight: str | None = None
-) -> DataFrame:
-    """Overdue days of every missed period of ``inv`` (invoice rows, or a vendor-day
-    table with its row count named by ``weight``)."""
-    return overdue_days(missed_periods(inv, streaks, grains), usual_billing_day(inv, weight))
+def overdue_days_over_days(days: DataFrame, streaks: dict | None = None, grains=GRAINS) -> DataFrame:
+    """Overdue days of every missed period, from a vendor-day table."""
+    return overdue_days(missed_periods(days, streaks, grains), usual_billing_day(days, weight="rows"))
+
+
+def overdue_days_for(inv: DataFrame, streaks: dict | None = None, grains=GRAINS) -> DataFrame:
+    """Overdue days of every missed period of the invoices."""
+    return overdue_days_over_days(shared_vendor_days(inv), streaks, grains)
 
 
 def missing_monthly_alerts(inv: DataFrame, min_streak: int = DEFAULT_MONTH_STREAK) -> DataFrame:
@@ -200,10 +204,10 @@ def vendor_cadence_profile(inv: DataFrame) -> DataFrame:
     """Per vendor: billing span, invoice count, active months and quarters, usual day
     and how many months and quarters it missed.
 
-    Everything is derived from one aggregation of the invoice rows to
-    vendor-days, so only that step shuffles raw rows.
+    Everything is derived from the vendor-day table, which is written once, so
+    the invoices are read once.
     """
-    days = inv.groupBy(VENDOR, "invoice_date").agg(F.count(F.lit(1)).alias("rows"))
+    days = shared_vendor_days(inv)
     base = days.groupBy(VENDOR).agg(
         F.min("invoice_date").alias("first_invoice_date"),
         F.max("invoice_date").alias("last_invoice_date"),

@@ -33,7 +33,10 @@ def invoice_coverage(inv: DataFrame, li: DataFrame) -> DataFrame:
 
     Lines whose id has no valid invoice drop out in the inner join.
     """
-    covered = latest_period_end(inv, li)
+    return _with_coverage(inv, latest_period_end(inv, li))
+
+
+def _with_coverage(inv: DataFrame, covered: DataFrame) -> DataFrame:
     joined = inv.select(VENDOR, "invoice_id", "invoice_date").join(covered, "invoice_id", "inner")
     return joined.select(
         VENDOR,
@@ -44,9 +47,14 @@ def invoice_coverage(inv: DataFrame, li: DataFrame) -> DataFrame:
     )
 
 
+def ahead_of_horizon(inv: DataFrame, covered: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
+    """Invoice rows whose id is covered more than ``horizon_days`` past the invoice date."""
+    return _with_coverage(inv, covered).filter(F.col("days_ahead") > F.lit(horizon_days))
+
+
 def accrual_alerts(inv: DataFrame, li: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
     """Invoice rows whose coverage reaches more than ``horizon_days`` past the invoice date."""
-    return invoice_coverage(inv, li).filter(F.col("days_ahead") > F.lit(horizon_days))
+    return ahead_of_horizon(inv, latest_period_end(inv, li), horizon_days)
 
 
 COVERAGE_CTES = """covered AS (

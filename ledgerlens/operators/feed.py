@@ -10,17 +10,16 @@ hence safe to broadcast) supplies each partition's offset.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.cadence import CADENCE_CTES, overdue_days_for
-from ledgerlens.operators.coverage import COVERAGE_CTES, accrual_alerts
+from ledgerlens.operators.cadence import CADENCE_CTES, overdue_days_over_days
+from ledgerlens.operators.coverage import COVERAGE_CTES, accrual_alerts, ahead_of_horizon, latest_period_end
 from ledgerlens.operators.gaps import GAPS_CTES, dormant_over_days
 from ledgerlens.operators.multiset import replicate_rows
 from ledgerlens.operators.spend import SPEND_CTES, spend_spike_alerts_over_days
 from ledgerlens.operators.validation import with_valid_inputs
-from ledgerlens.operators.vendor_days import vendor_days
+from ledgerlens.operators.vendor_days import shared_vendor_days
 from ledgerlens.schema import (
     ALERT_COLUMNS,
     ALERT_TYPES,
@@ -150,7 +149,8 @@ def rendered_alerts(
     """Alert rows of the chosen rules, with ``rule_rank`` and the typed ``sort_date``.
 
     ``days`` may pass the vendor-day table of ``inv`` when the caller already
-    holds it (for instance persisted); otherwise it is built here.
+    holds it; otherwise it is written once here.  The invoices are read three
+    times in all: for that table and twice for their coverage.
     """
     chosen = set(rules)
     unknown = chosen - set(ALL_RULES)
@@ -161,10 +161,9 @@ def rendered_alerts(
         parts.append(render_accrual(accrual_alerts(inv, li, horizon_days)))
     vendor_rules = chosen & set(VENDOR_RULES)
     if vendor_rules:
-        # One aggregation of the invoice rows to vendor-days feeds all vendor-level rules.
         parts.append(
             rendered_vendor_alerts_over_days(
-                vendor_days(inv) if days is None else days,
+                shared_vendor_days(inv) if days is None else days,
                 tiers,
                 tuple(sorted(vendor_rules)),
                 gap_days=gap_days,
@@ -199,8 +198,8 @@ def rendered_vendor_alerts_over_days(
         parts.append(render_spike(spend_spike_alerts_over_days(days, tiers, lookback_days)))
     if RULE_MISSING_MONTHLY in chosen or RULE_MISSING_QUARTERLY in chosen:
         grains = [g for g, r in (("month", RULE_MISSING_MONTHLY), ("quarter", RULE_MISSING_QUARTERLY)) if r in chosen]
-        overdue = overdue_days_for(
-            days, {"month": month_streak, "quarter": quarter_streak}, grains=tuple(grains), weight="rows"
+        overdue = overdue_days_over_days(
+            days, {"month": month_streak, "quarter": quarter_streak}, grains=tuple(grains)
         )
         if RULE_MISSING_MONTHLY in chosen:
             parts.append(render_missing_monthly(overdue.filter(F.col("grain") == "month")))
@@ -257,41 +256,24 @@ def number_alerts(rendered: DataFrame, partitions: int | None = None) -> DataFra
 def alert_feed(inv: DataFrame, li: DataFrame, tiers=None, rules=ALL_RULES, **params) -> DataFrame:
     """The numbered alerts of the chosen rules (all five by default).
 
-    The typed invoices feed three branches (vendor-days, coverage and the
-    coverage join) and the vendor-day table feeds all four vendor-level rules,
-    each reading different columns of it; both are persisted (memory, spilling
-    to disk) so the raw rows are parsed once and shuffled once per rule family,
-    then released once the numbering has materialised the alerts: the returned
-    frame reads only the written numbering table.  Line items are read once
-    and are not persisted.
+    What is kept in between is small: the vendor-day table and the alerts
+    themselves, each written once to the shared folder.
     """
-    shared_inv = inv.select(VENDOR, "invoice_id", "invoice_date", "period_end_date", "total_amount").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    days = vendor_days(shared_inv).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rendered = rendered_alerts(shared_inv, li, tiers, rules, days=days, **params)
-        return number_alerts(rendered).select(*FEED_COLUMNS)
-    finally:
-        days.unpersist()
-        shared_inv.unpersist()
+    return number_alerts(rendered_alerts(inv, li, tiers, rules, **params)).select(*FEED_COLUMNS)
 
 
 def alert_feed_for_vendor(inv: DataFrame, li: DataFrame, vendor: str, tiers=None, **params) -> DataFrame:
     """Recompute the numbered feed of one vendor (matched exactly) as a backfill.
 
-    Only that vendor's invoices are read, plus every valid invoice row and line
-    sharing their invoice ids, since an invoice's coverage is taken over all
-    rows with its id.  Rows equal the vendor's rows of the full feed apart
-    from ``alert_id``.
+    An invoice's coverage is taken over all rows and lines with its id, whoever
+    they belong to.  Rows equal the vendor's rows of the full feed apart from
+    ``alert_id``.  The latest period end is taken per invoice id before any
+    join, so an invoice with very many lines is one row by then.
     """
     own = inv.filter(F.col(VENDOR) == F.lit(vendor))
-    ids = own.select("invoice_id").distinct()
-    same_ids = inv.join(ids, "invoice_id", "left_semi")
-    lines = li.join(ids, "invoice_id", "left_semi")
-    rendered = rendered_alerts(own, lines, tiers, rules=VENDOR_RULES, **params)
+    rendered = rendered_alerts(own, li, tiers, rules=VENDOR_RULES, **params)
     horizon = params.get("horizon_days", DEFAULT_HORIZON_DAYS)
-    accrual = render_accrual(accrual_alerts(same_ids, lines, horizon).filter(F.col(VENDOR) == F.lit(vendor)))
+    accrual = render_accrual(ahead_of_horizon(own, latest_period_end(inv, li), horizon))
     return number_alerts(rendered.unionByName(accrual.select(*RENDERED_COLUMNS))).select(*FEED_COLUMNS)
 
 

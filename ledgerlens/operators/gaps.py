@@ -18,6 +18,7 @@ from ledgerlens.functions.calendar import month_index
 from ledgerlens.operators.multiset import replicate_rows
 from ledgerlens.operators.validation import with_valid_inputs
 from ledgerlens.schema import DEFAULT_GAP_DAYS, VENDOR
+from ledgerlens.session import materialize
 
 GAP_COLUMNS = [VENDOR, "invoice_id", "invoice_date", "prev_date", "gap_days", "gap_months"]
 
@@ -66,7 +67,8 @@ def dormant_vendor_alerts(inv: DataFrame, gap_days: int = DEFAULT_GAP_DAYS) -> D
 def invoice_gaps(inv: DataFrame) -> DataFrame:
     """Days and calendar months since the vendor's previous invoice, one row per invoice row."""
     per_id = inv.groupBy(VENDOR, "invoice_date", "invoice_id").agg(F.count(F.lit(1)).alias("rows"))
-    # Vendor-days come from the per-id counts, so raw rows are shuffled once.
+    # Written once: both the vendor-days and the rows that follow them come from these counts.
+    per_id = materialize(per_id, "invoice-counts")
     days = gaps_over_days(per_id.groupBy(VENDOR, "invoice_date").agg(F.min("invoice_id").alias("invoice_id")))
 
     first_rows = days.select(*GAP_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.validation import with_valid_inputs
 from ledgerlens.schema import RAW_INVOICE_COLUMNS, VENDOR
+from ledgerlens.session import materialize
 
 
 def orphan_line_items(raw_inv: DataFrame, inv: DataFrame, li: DataFrame) -> DataFrame:
@@ -15,15 +16,15 @@ def orphan_line_items(raw_inv: DataFrame, inv: DataFrame, li: DataFrame) -> Data
     ``reason`` is ``no_invoice`` when no invoice row at all has the id, else
     ``invoice_invalid``.
     """
-    valid_ids = inv.select("invoice_id").distinct()
-    orphans = li.join(valid_ids, "invoice_id", "left_anti")
-    any_ids = raw_inv.select("invoice_id").distinct().withColumn("_known", F.lit(True))
-    return orphans.join(any_ids, "invoice_id", "left").select(
-        "line_id",
-        "invoice_id",
-        "period_end_date",
-        F.when(F.col("_known"), F.lit("invoice_invalid")).otherwise(F.lit("no_invoice")).alias("reason"),
+    known = raw_inv.select("invoice_id", F.lit(False).alias("valid")).unionByName(
+        inv.select("invoice_id", F.lit(True).alias("valid"))
     )
+    by_id = known.groupBy("invoice_id").agg(F.max("valid").alias("valid"))
+    orphan_ids = li.select("invoice_id").distinct().join(by_id, "invoice_id", "left").filter("valid IS NOT TRUE")
+    reason = F.when(F.col("valid").isNull(), F.lit("no_invoice")).otherwise(F.lit("invoice_invalid"))
+    # Written once: with a plain table on this side, Spark can split the lines of a very large invoice.
+    orphan_ids = materialize(orphan_ids.select("invoice_id", reason.alias("reason")), "orphan-ids")
+    return li.join(orphan_ids, "invoice_id").select("line_id", "invoice_id", "period_end_date", "reason")
 
 
 def duplicate_invoice_ids(inv: DataFrame) -> DataFrame:

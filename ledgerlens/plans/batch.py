@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import cadence, coverage, feed, gaps, quality, reports, spend, validation
+from ledgerlens.operators.vendor_days import shared_vendor_days
 from ledgerlens.schema import RULE_ACCRUAL, RULE_DORMANT, RULE_SPIKE
 from ledgerlens.sources.tables import load_tables
 
@@ -160,12 +161,12 @@ def billing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def period_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vendor's months and quarters of billing life, flagged received or not."""
-    return cadence.period_calendar(load_tables(spark, tables_dir).invoices)
+    return cadence.period_calendar(shared_vendor_days(load_tables(spark, tables_dir).invoices))
 
 
 def missed_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months and quarters skipped right after a streak."""
-    return cadence.missed_periods(load_tables(spark, tables_dir).invoices)
+    return cadence.missed_periods(shared_vendor_days(load_tables(spark, tables_dir).invoices))
 
 
 def overdue_days(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,10 @@ import re
 
 import pytest
 
-from ledgerlens.plans import batch
+from ledgerlens import session
+from ledgerlens.operators import gaps, quality, vendor_days
+from ledgerlens.plans import batch, incremental
+from tests.builders import raw_invoices
 
 PLANNED = [
     "invoice_gaps",
@@ -51,3 +54,63 @@ def test_vendor_backfill_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(batch.dormant_vendor_alerts(spark, sf0001).filter("canonical_vendor_id = 'V1'"))
     scan = [l for l in plan.splitlines() if "FileScan parquet" in l and "invoices" in l]
     assert scan and "PushedFilters: [" in scan[0] and "canonical_vendor_id" in scan[0].split("PushedFilters")[1]
+
+
+INVOICE_READS = {
+    "rendered_alerts": 3,
+    "invoice_gaps": 1,
+    "vendor_cadence_profile": 1,
+    "overdue_days": 1,
+    "missed_periods": 1,
+    "period_calendar": 1,
+    "billing_profile": 1,
+    "missing_monthly_alerts": 1,
+    "missing_quarterly_alerts": 1,
+    "spend_spike_alerts": 1,
+    "alert_delta_since_cutoff": 3,
+}
+
+
+@pytest.mark.parametrize("name", INVOICE_READS)
+def test_invoices_are_read_no_more_often_than_needed(spark, sf0001, monkeypatch, name):
+    plans = []
+
+    def recorded(df, *args):
+        plans.append(_plan(df))
+        return session.materialize(df, *args)
+
+    for module in (gaps, quality, vendor_days, incremental):
+        monkeypatch.setattr(module, "materialize", recorded)
+    query = getattr(batch, name, None) or getattr(incremental, name)
+    plans.append(_plan(query(spark, sf0001)))
+    reads = sum("FileScan parquet" in line and "invoices.parquet" in line for plan in plans for line in plan.splitlines())
+    assert reads == INVOICE_READS[name]
+
+
+def test_lines_of_a_very_large_invoice_are_split(spark, scratch_dir):
+    """Most lines name one orphan id; the join that labels them is dealt to several tasks."""
+    raw_invoices(spark, [("known", "V", "2021-01-01", "2021-01-31", "1.00")]).write.parquet(f"{scratch_dir}/invoices.parquet")
+    lines = spark.range(200_000).selectExpr(
+        "concat('l', id) AS line_id", "if(id % 10 = 0, concat('i', id), 'hot') AS invoice_id", "uuid() AS description",
+        "'1.00' AS amount", "'2021-01-31' AS period_end_date",
+    )
+    lines.repartition(24).write.parquet(f"{scratch_dir}/line_items.parquet")
+    raw_invoices(spark, []).limit(0).selectExpr("1 AS tier", "1 AS min_spend", "1 AS min_rate").write.parquet(
+        f"{scratch_dir}/spike_tiers.parquet"
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        orphans = batch.orphan_line_items(spark, scratch_dir)
+        assert len(orphans.collect()) == 200_000
+        assert "skew=true" in _plan(orphans)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
