@@ -71,14 +71,16 @@ def _hashed_windows(table: DataFrame, key: str) -> DataFrame:
 def _best_agreement(words: Column, item: Column, start: Column) -> Column:
     """Most words that agree in any run of ``COMPARED_WORDS`` of an item laid over a text from ``start``."""
     length = F.least(F.lit(COMPARED_WORDS), F.size(item))
-    place = lambda i: F.when(start + i >= 0, F.get(words, start + i))
-    agrees = F.transform(item, lambda word, i: F.coalesce(place(i) == word, F.lit(False)).cast("int"))
+
+    def agrees(own: Column) -> Column:
+        there = lambda i: F.when(start + i >= 0, F.get(own, start + i))
+        return F.transform(item, lambda word, i: F.coalesce(there(i) == word, F.lit(False)).cast("int"))
 
     def best(flags: Column) -> Column:
         first = F.sequence(F.lit(1), F.size(item) - length + 1)
         return F.array_max(F.transform(first, lambda i: F.aggregate(F.slice(flags, i, length), F.lit(0), lambda n, x: n + x)))
 
-    return let(agrees, best)
+    return let(let(words, agrees), best)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
