@@ -10,7 +10,7 @@ by the calendar span, not by how many invoices the vendor sends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import (
@@ -21,25 +21,20 @@ from ledgerlens.functions.calendar import (
     period_start_from_index,
 )
 from ledgerlens.operators.validation import with_valid_inputs
-from ledgerlens.operators.vendor_days import shared_vendor_days
-from ledgerlens.schema import DEFAULT_MONTH_STREAK, DEFAULT_QUARTER_STREAK, VENDOR
+from ledgerlens.operators.vendor_days import vendor_days
+from ledgerlens.schema import DEFAULT_MONTH_STREAK, DEFAULT_QUARTER_STREAK, MONEY_TOTAL, VENDOR
 
 DEFAULT_STREAKS = {MONTH: DEFAULT_MONTH_STREAK, QUARTER: DEFAULT_QUARTER_STREAK}
 
 
-def billing_day_counts(inv: DataFrame, weight: str | None = None) -> DataFrame:
-    """Invoice rows per vendor and day of month of ``invoice_date``.
-
-    With ``weight``, each input row counts that many invoices (a vendor-day
-    table carries its row count there).
-    """
-    count = F.count(F.lit(1)) if weight is None else F.sum(weight).cast("long")
-    return inv.groupBy(VENDOR, F.dayofmonth("invoice_date").alias("day")).agg(count.alias("invoices"))
+def billing_day_counts(inv: DataFrame) -> DataFrame:
+    """Invoice rows per vendor and day of month of ``invoice_date``."""
+    return inv.groupBy(VENDOR, F.dayofmonth("invoice_date").alias("day")).agg(F.count(F.lit(1)).alias("invoices"))
 
 
-def usual_billing_day(inv: DataFrame, weight: str | None = None) -> DataFrame:
+def usual_billing_day(inv: DataFrame) -> DataFrame:
     """Each vendor's most frequent day of month over its whole history; smallest on a tie."""
-    counts = billing_day_counts(inv, weight)
+    counts = billing_day_counts(inv)
     best = F.min(F.struct((-F.col("invoices")).alias("neg_invoices"), F.col("day").alias("day")))
     return counts.groupBy(VENDOR).agg(best["day"].cast("int").alias("usual_day"))
 
@@ -70,27 +65,47 @@ def prior_active_months(inv: DataFrame, months: int = 3) -> DataFrame:
     )
 
 
+def periods_over_days(days: DataFrame, grains=GRAINS) -> DataFrame:
+    """Active periods of every grain from a vendor-day table, with the vendor's usual day.
+
+    Each row also has the previous and next active period, the first and last
+    invoice date in it, its number of invoices and its spend.  The vendor-days are dealt
+    out by vendor once; every step after that works within a vendor.
+    """
+    day = F.dayofmonth("invoice_date")
+    on_day = F.sum("rows").over(Window.partitionBy(VENDOR, day))
+    # The largest count and, of equal ones, the smallest day.
+    busiest = F.max(F.struct("_on_day", -day)).over(Window.partitionBy(VENDOR))
+    by_vendor = days.select(VENDOR, "invoice_date", "rows", "spend").repartition(VENDOR).withColumn("_on_day", on_day)
+    with_usual = by_vendor.withColumn("usual_day", -busiest["col2"])
+    period = F.array(*(F.struct(F.lit(g).alias("grain"), period_index(F.col("invoice_date"), g).alias("period")) for g in grains))
+    active = with_usual.select(VENDOR, "usual_day", "invoice_date", "rows", "spend", F.inline(period)).groupBy(
+        VENDOR, "usual_day", "grain", "period"
+    )
+    order = Window.partitionBy(VENDOR, "grain").orderBy("period")
+    return active.agg(
+        F.min("invoice_date").alias("first_invoice_date"),
+        F.max("invoice_date").alias("last_invoice_date"),
+        F.sum("rows").cast("long").alias("invoices"),
+        F.sum("spend").cast(MONEY_TOTAL).alias("spend"),
+    ).withColumns({"prev_period": F.lag("period").over(order), "next_period": F.lead("period").over(order)})
+
+
+def start_of(period: Column) -> Column:
+    """First day of a period, by the row's grain."""
+    month = F.col("grain") == MONTH
+    return F.when(month, period_start_from_index(period, MONTH)).otherwise(period_start_from_index(period, QUARTER))
+
+
 def billing_profile(inv: DataFrame) -> DataFrame:
     """Active vendor-months with first invoice date, prior activity and the usual day."""
-    days = shared_vendor_days(inv)
-    active = active_periods(days, MONTH)
-    frame = Window.partitionBy(VENDOR).orderBy("period").rangeBetween(-3, -1)
-    months = active.select(
+    frame = Window.partitionBy(VENDOR, "grain").orderBy("period").rangeBetween(-3, -1)
+    return periods_over_days(vendor_days(inv), (MONTH,)).select(
         VENDOR,
-        "period_start",
+        start_of(F.col("period")).alias("period_start"),
         "first_invoice_date",
         F.count(F.lit(1)).over(frame).cast("int").alias("prior_active"),
-    )
-    return months.join(usual_billing_day(days, weight="rows"), VENDOR, "inner")
-
-
-def _with_neighbours(active: DataFrame) -> DataFrame:
-    order = Window.partitionBy(VENDOR).orderBy("period")
-    return active.select(
-        VENDOR,
-        "period",
-        F.lag("period").over(order).alias("prev_period"),
-        F.lead("period").over(order).alias("next_period"),
+        "usual_day",
     )
 
 
@@ -98,94 +113,61 @@ def period_calendar(inv: DataFrame, grains=GRAINS) -> DataFrame:
     """Every period from the one after a vendor's first active period through the one
     after its last, flagged ``received`` when active.
 
-    Built from each active period and the next one (no join to a generated
-    calendar): an active period other than the first is received, and the
-    periods strictly between it and the next active one (or the single period
-    after the last) are not.
+    Built from each active period and the next one, without a join to a
+    generated calendar: an active period brings itself (unless it is the first)
+    and the periods without an invoice up to the next active one.
     """
-    parts = []
-    for grain in grains:
-        linked = _with_neighbours(active_periods(inv, grain))
-        received = linked.filter(F.col("prev_period").isNotNull()).select(
-            VENDOR, "period", F.lit(True).alias("received")
-        )
-        gap_end = F.coalesce(F.col("next_period") - 1, F.col("period") + 1)
-        gaps = linked.filter(gap_end >= F.col("period") + 1).select(
-            VENDOR,
-            F.explode(F.sequence(F.col("period") + 1, gap_end)).alias("period"),
-            F.lit(False).alias("received"),
-        )
-        parts.append(
-            received.unionByName(gaps).select(
-                F.lit(grain).alias("grain"),
-                VENDOR,
-                period_start_from_index(F.col("period"), grain).alias("period_start"),
-                "received",
-            )
-        )
-    return _union_all(parts)
-
-
-def _missed(inv: DataFrame, grain: str, min_streak: int) -> DataFrame:
-    active = active_periods(inv, grain)
-    order = Window.partitionBy(VENDOR).orderBy("period")
-    linked = active.select(
-        VENDOR,
-        "period",
-        F.lag("period", min_streak - 1).over(order).alias("streak_start"),
-        F.lead("period").over(order).alias("next_period"),
-    )
-    streak_ok = F.col("streak_start") == F.col("period") - (min_streak - 1) if min_streak > 1 else F.lit(True)
-    hit = streak_ok & (F.col("next_period").isNull() | (F.col("next_period") > F.col("period") + 1))
-    return linked.filter(hit).select(
-        VENDOR, period_start_from_index(F.col("period") + 1, grain).alias("period_start")
+    periods = periods_over_days(vendor_days(inv), grains)
+    first = F.when(F.col("prev_period").isNull(), F.col("period") + 1).otherwise(F.col("period"))
+    last = F.coalesce(F.col("next_period") - 1, F.col("period") + 1)
+    covered = F.when(last >= first, F.sequence(first, last))
+    return periods.select(VENDOR, "grain", "period", F.explode(covered).alias("_covered")).select(
+        "grain", VENDOR, start_of(F.col("_covered")).alias("period_start"), (F.col("_covered") == F.col("period")).alias("received")
     )
 
 
+def before_missed(periods: DataFrame, streaks: dict | None = None) -> Column:
+    """True for an active period that ends a long enough streak and is followed by none."""
+    order = Window.partitionBy(VENDOR, "grain").orderBy("period")
+    in_streak = F.lit(False)
+    for grain, length in {**DEFAULT_STREAKS, **(streaks or {})}.items():
+        long_enough = F.lag("period", length - 1).over(order) == F.col("period") - (length - 1)
+        in_streak = F.when(F.col("grain") == grain, long_enough).otherwise(in_streak)
+    followed = F.coalesce(F.col("next_period") == F.col("period") + 1, F.lit(False))
+    return F.coalesce(in_streak, F.lit(False)) & ~followed
+
+
+def _missed_with_usual_day(days: DataFrame, streaks: dict | None, grains) -> DataFrame:
+    periods = periods_over_days(days, grains)
+    hits = periods.withColumn("_missed", before_missed(periods, streaks)).filter("_missed")
+    return hits.select("grain", VENDOR, start_of(F.col("period") + 1).alias("period_start"), "usual_day")
+
+
 def missed_periods(inv: DataFrame, streaks: dict | None = None, grains=GRAINS) -> DataFrame:
     """Periods with no invoice that directly follow ``streak`` consecutive active periods.
 
     The period after a vendor's last invoice counts; only the first period of
     a gap can be missed.
     """
-    streaks = {**DEFAULT_STREAKS, **(streaks or {})}
-    parts = [
-        _missed(inv, g, streaks[g]).select(F.lit(g).alias("grain"), VENDOR, "period_start") for g in grains
-    ]
-    return _union_all(parts)
+    return _missed_with_usual_day(vendor_days(inv), streaks, grains).drop("usual_day")
 
 
-def overdue_days(missed: DataFrame, usual: DataFrame) -> DataFrame:
-    """One row per day from the usual day to the end of the missed period's first month.
+def overdue_days_over_days(days: DataFrame, streaks: dict | None = None, grains=GRAINS) -> DataFrame:
+    """One row per day from the usual day to the end of a missed period's first month,
+    from a vendor-day table.
 
     A usual day past that month's length yields no rows.
     """
-    joined = missed.join(usual, VENDOR, "inner")
     month_days = F.dayofmonth(F.last_day("period_start"))
-    days = joined.filter(F.col("usual_day") <= month_days).select(
-        "grain",
-        VENDOR,
-        "period_start",
-        "usual_day",
-        F.explode(F.sequence(F.col("usual_day"), month_days)).alias("day"),
-    )
-    return days.select(
-        "grain",
-        VENDOR,
-        "period_start",
-        F.make_date(F.year("period_start"), F.month("period_start"), F.col("day")).alias("overdue_date"),
-        "usual_day",
-    )
-
-
-def overdue_days_over_days(days: DataFrame, streaks: dict | None = None, grains=GRAINS) -> DataFrame:
-    """Overdue days of every missed period, from a vendor-day table."""
-    return overdue_days(missed_periods(days, streaks, grains), usual_billing_day(days, weight="rows"))
+    missed = _missed_with_usual_day(days, streaks, grains).filter(F.col("usual_day") <= month_days)
+    each = missed.withColumn("day", F.explode(F.sequence(F.col("usual_day"), month_days)))
+    overdue = F.make_date(F.year("period_start"), F.month("period_start"), F.col("day"))
+    return each.select("grain", VENDOR, "period_start", overdue.alias("overdue_date"), "usual_day")
 
 
 def overdue_days_for(inv: DataFrame, streaks: dict | None = None, grains=GRAINS) -> DataFrame:
     """Overdue days of every missed period of the invoices."""
-    return overdue_days_over_days(shared_vendor_days(inv), streaks, grains)
+    return overdue_days_over_days(vendor_days(inv), streaks, grains)
 
 
 def missing_monthly_alerts(inv: DataFrame, min_streak: int = DEFAULT_MONTH_STREAK) -> DataFrame:
@@ -202,47 +184,25 @@ def missing_quarterly_alerts(inv: DataFrame, min_streak: int = DEFAULT_QUARTER_S
 
 def vendor_cadence_profile(inv: DataFrame) -> DataFrame:
     """Per vendor: billing span, invoice count, active months and quarters, usual day
-    and how many months and quarters it missed.
-
-    Everything is derived from the vendor-day table, which is written once, so
-    the invoices are read once.
-    """
-    days = shared_vendor_days(inv)
-    base = days.groupBy(VENDOR).agg(
-        F.min("invoice_date").alias("first_invoice_date"),
-        F.max("invoice_date").alias("last_invoice_date"),
-        F.sum("rows").cast("long").alias("invoices"),
-    )
-    months = active_periods(days, MONTH).groupBy(VENDOR).agg(F.count(F.lit(1)).alias("active_months"))
-    quarters = active_periods(days, QUARTER).groupBy(VENDOR).agg(F.count(F.lit(1)).alias("active_quarters"))
-    missed = missed_periods(days).groupBy(VENDOR).agg(
-        F.count(F.when(F.col("grain") == MONTH, 1)).alias("missed_months"),
-        F.count(F.when(F.col("grain") == QUARTER, 1)).alias("missed_quarters"),
-    )
-    profile = (
-        base.join(months, VENDOR, "inner")
-        .join(quarters, VENDOR, "inner")
-        .join(usual_billing_day(days, weight="rows"), VENDOR, "inner")
-        .join(missed, VENDOR, "left")
+    and how many months and quarters it missed."""
+    periods = periods_over_days(vendor_days(inv))
+    flagged = periods.withColumn("_missed", before_missed(periods))
+    month, quarter = F.col("grain") == MONTH, F.col("grain") == QUARTER
+
+    def count(condition: Column) -> Column:
+        return F.count(F.when(condition, 1))
+
+    profile = flagged.groupBy(VENDOR, "usual_day").agg(
+        F.min("first_invoice_date").alias("first_invoice_date"),
+        F.max("last_invoice_date").alias("last_invoice_date"),
+        F.sum(F.when(month, F.col("invoices"))).cast("long").alias("invoices"),
+        count(month).alias("active_months"),
+        count(quarter).alias("active_quarters"),
+        count(month & F.col("_missed")).alias("missed_months"),
+        count(quarter & F.col("_missed")).alias("missed_quarters"),
     )
-    return profile.select(
-        VENDOR,
-        "first_invoice_date",
-        "last_invoice_date",
-        "invoices",
-        "active_months",
-        "active_quarters",
-        "usual_day",
-        F.coalesce("missed_months", F.lit(0)).cast("long").alias("missed_months"),
-        F.coalesce("missed_quarters", F.lit(0)).cast("long").alias("missed_quarters"),
-    )
-
-
-def _union_all(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    columns = ["first_invoice_date", "last_invoice_date", "invoices", "active_months", "active_quarters", "usual_day"]
+    return profile.select(VENDOR, *columns, "missed_months", "missed_quarters")
 
 
 # DuckDB statements.  Period keys are month and quarter indexes; the calendar

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.calendar import MONTH, QUARTER
 from ledgerlens.operators.cadence import CADENCE_CTES, overdue_days_over_days
 from ledgerlens.operators.coverage import COVERAGE_CTES, accrual_alerts, ahead_of_horizon, latest_period_end
 from ledgerlens.operators.gaps import GAPS_CTES, dormant_over_days
@@ -97,27 +98,24 @@ def render_spike(findings: DataFrame) -> DataFrame:
     return findings.select(*_alert(RULE_SPIKE, F.date_format("month", "yyyy-M"), text, None, F.col("month")))
 
 
-def _render_missing(findings: DataFrame, rule: int, cadence: str) -> DataFrame:
+def render_missing(findings: DataFrame) -> DataFrame:
+    """Overdue days of missed months and quarters; the rule follows from ``grain``."""
     day_text = F.date_format("overdue_date", "yyyy-M-d")
     text = F.concat(
         F.col(VENDOR),
         F.lit(" generally charges between on "),
         F.col("usual_day").cast("string"),
-        F.lit(f" day of each {cadence} invoices are sent. On "),
+        F.lit(" day of each "),
+        F.col("grain"),
+        F.lit(" invoices are sent. On "),
         day_text,
         F.lit(", an invoice from "),
         F.col(VENDOR),
         F.lit(" has not been received"),
     )
-    return findings.select(*_alert(rule, day_text, text, None, F.col("overdue_date")))
-
-
-def render_missing_monthly(findings: DataFrame) -> DataFrame:
-    return _render_missing(findings, RULE_MISSING_MONTHLY, "month")
-
-
-def render_missing_quarterly(findings: DataFrame) -> DataFrame:
-    return _render_missing(findings, RULE_MISSING_QUARTERLY, "quarter")
+    rule = F.when(F.col("grain") == MONTH, RULE_MISSING_MONTHLY).otherwise(RULE_MISSING_QUARTERLY).cast("int")
+    rendered = findings.select(*_alert(RULE_MISSING_MONTHLY, day_text, text, None, F.col("overdue_date")), "grain")
+    return rendered.withColumn("rule_rank", rule).select(*RENDERED_COLUMNS)
 
 
 def render_alerts(findings: DataFrame, rule: int) -> DataFrame:
@@ -126,8 +124,8 @@ def render_alerts(findings: DataFrame, rule: int) -> DataFrame:
         RULE_DORMANT: render_dormant,
         RULE_ACCRUAL: render_accrual,
         RULE_SPIKE: render_spike,
-        RULE_MISSING_MONTHLY: render_missing_monthly,
-        RULE_MISSING_QUARTERLY: render_missing_quarterly,
+        RULE_MISSING_MONTHLY: render_missing,
+        RULE_MISSING_QUARTERLY: render_missing,
     }
     if rule not in renderers:
         raise ValueError(f"rule must be one of {ALL_RULES}")
@@ -196,15 +194,10 @@ def rendered_vendor_alerts_over_days(
         parts.append(render_dormant(dormant_over_days(days, gap_days)))
     if RULE_SPIKE in chosen:
         parts.append(render_spike(spend_spike_alerts_over_days(days, tiers, lookback_days)))
-    if RULE_MISSING_MONTHLY in chosen or RULE_MISSING_QUARTERLY in chosen:
-        grains = [g for g, r in (("month", RULE_MISSING_MONTHLY), ("quarter", RULE_MISSING_QUARTERLY)) if r in chosen]
-        overdue = overdue_days_over_days(
-            days, {"month": month_streak, "quarter": quarter_streak}, grains=tuple(grains)
-        )
-        if RULE_MISSING_MONTHLY in chosen:
-            parts.append(render_missing_monthly(overdue.filter(F.col("grain") == "month")))
-        if RULE_MISSING_QUARTERLY in chosen:
-            parts.append(render_missing_quarterly(overdue.filter(F.col("grain") == "quarter")))
+    streaks = {MONTH: month_streak, QUARTER: quarter_streak}
+    grains = [g for g, rule in ((MONTH, RULE_MISSING_MONTHLY), (QUARTER, RULE_MISSING_QUARTERLY)) if rule in chosen]
+    if grains:
+        parts.append(render_missing(overdue_days_over_days(days, streaks, grains)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

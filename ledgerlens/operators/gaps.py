@@ -18,7 +18,6 @@ from ledgerlens.functions.calendar import month_index
 from ledgerlens.operators.multiset import replicate_rows
 from ledgerlens.operators.validation import with_valid_inputs
 from ledgerlens.schema import DEFAULT_GAP_DAYS, VENDOR
-from ledgerlens.session import materialize
 
 GAP_COLUMNS = [VENDOR, "invoice_id", "invoice_date", "prev_date", "gap_days", "gap_months"]
 
@@ -65,30 +64,22 @@ def dormant_vendor_alerts(inv: DataFrame, gap_days: int = DEFAULT_GAP_DAYS) -> D
 
 
 def invoice_gaps(inv: DataFrame) -> DataFrame:
-    """Days and calendar months since the vendor's previous invoice, one row per invoice row."""
-    per_id = inv.groupBy(VENDOR, "invoice_date", "invoice_id").agg(F.count(F.lit(1)).alias("rows"))
-    # Written once: both the vendor-days and the rows that follow them come from these counts.
-    per_id = materialize(per_id, "invoice-counts")
-    days = gaps_over_days(per_id.groupBy(VENDOR, "invoice_date").agg(F.min("invoice_id").alias("invoice_id")))
-
-    first_rows = days.select(*GAP_COLUMNS)
-
-    firsts = days.select(VENDOR, "invoice_date", F.col("invoice_id").alias("first_id"))
-    same_day = per_id.join(firsts, [VENDOR, "invoice_date"], "inner").select(
-        VENDOR,
-        "invoice_id",
-        "invoice_date",
-        (F.col("rows") - F.when(F.col("invoice_id") == F.col("first_id"), 1).otherwise(0)).alias("copies"),
-    )
-    follow_rows = replicate_rows(same_day, "copies").select(
-        VENDOR,
-        "invoice_id",
-        "invoice_date",
-        F.col("invoice_date").alias("prev_date"),
-        F.lit(0).alias("gap_days"),
-        F.lit(0).alias("gap_months"),
-    )
-    return first_rows.unionByName(follow_rows)
+    """Days and calendar months since the vendor's previous invoice, one row per invoice row.
+
+    Both branches below start from the same counted and shuffled rows, which
+    Spark computes once.
+    """
+    same_day = Window.partitionBy(VENDOR, "invoice_date")
+    counted = inv.groupBy(VENDOR, "invoice_date", "invoice_id").agg(F.count(F.lit(1)).alias("rows"))
+    counted = counted.repartition(VENDOR, "invoice_date").withColumn("first_id", F.min("invoice_id").over(same_day))
+    is_first = F.col("invoice_id") == F.col("first_id")
+    earlier = F.lag("invoice_date").over(Window.partitionBy(VENDOR).orderBy("invoice_date"))
+    firsts = counted.filter(is_first).withColumn("earlier", earlier)
+    others = counted.filter(~is_first).withColumn("earlier", F.col("invoice_date"))
+    copies = replicate_rows(firsts.unionByName(others).drop("first_id"), "rows", index_col="copy")
+    # All but the first row of a day follow a row of the same day.
+    with_prev = copies.withColumn("prev_date", F.when(F.col("copy") == 0, F.col("earlier")).otherwise(F.col("invoice_date")))
+    return with_prev.select(VENDOR, "invoice_id", "invoice_date", "prev_date", *_gap_columns("invoice_date", "prev_date"))
 
 
 # DuckDB statement of both results, over one window on raw rows.

@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import cadence, coverage, feed, gaps, quality, reports, spend, validation
-from ledgerlens.operators.vendor_days import shared_vendor_days
+from ledgerlens.operators import cadence, coverage, feed, gaps, payables, quality, reports, spend, validation
 from ledgerlens.schema import RULE_ACCRUAL, RULE_DORMANT, RULE_SPIKE
-from ledgerlens.sources.tables import load_tables
+from ledgerlens.sources.tables import load_tables, read_table
 
 
 # -- validation ---------------------------------------------------------------
@@ -161,12 +160,12 @@ def billing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def period_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vendor's months and quarters of billing life, flagged received or not."""
-    return cadence.period_calendar(shared_vendor_days(load_tables(spark, tables_dir).invoices))
+    return cadence.period_calendar(load_tables(spark, tables_dir).invoices)
 
 
 def missed_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months and quarters skipped right after a streak."""
-    return cadence.missed_periods(shared_vendor_days(load_tables(spark, tables_dir).invoices))
+    return cadence.missed_periods(load_tables(spark, tables_dir).invoices)
 
 
 def overdue_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,6 +212,24 @@ def invoices_without_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.invoices_without_lines(t.invoices, t.line_items)
 
 
+# -- payables -----------------------------------------------------------------
+
+def suspected_duplicate_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bills a vendor seems to have sent twice under different ids."""
+    return payables.suspected_duplicate_bills(load_tables(spark, tables_dir).invoices)
+
+
+def invoice_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current invoice with the sum of its lines and the difference."""
+    t = load_tables(spark, tables_dir)
+    return payables.invoice_line_reconciliation(t.invoices, read_table(spark, tables_dir, "line_items"))
+
+
+def missing_invoice_accruals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated cost of each missed month and quarter, and when the vendor billed again."""
+    return payables.missing_invoice_accruals(load_tables(spark, tables_dir).invoices)
+
+
 # -- alerts -------------------------------------------------------------------
 
 def rendered_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from ledgerlens import session
-from ledgerlens.operators import gaps, quality, vendor_days
+from ledgerlens.operators import vendor_days
 from ledgerlens.plans import batch, incremental
 from tests.builders import raw_invoices
 
@@ -79,10 +79,15 @@ def test_invoices_are_read_no_more_often_than_needed(spark, sf0001, monkeypatch,
         plans.append(_plan(df))
         return session.materialize(df, *args)
 
-    for module in (gaps, quality, vendor_days, incremental):
+    for module in (vendor_days, incremental):
         monkeypatch.setattr(module, "materialize", recorded)
+    # Without adaptive execution the plan shows at once which shuffles are used twice.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     query = getattr(batch, name, None) or getattr(incremental, name)
-    plans.append(_plan(query(spark, sf0001)))
+    try:
+        plans.append(_plan(query(spark, sf0001)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
     reads = sum("FileScan parquet" in line and "invoices.parquet" in line for plan in plans for line in plan.splitlines())
     assert reads == INVOICE_READS[name]
 
