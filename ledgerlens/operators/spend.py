@@ -74,12 +74,14 @@ def tier_array(tiers: DataFrame | list | None) -> Column:
     return F.array(*literals).cast(T.ArrayType(TIER_SCHEMA))
 
 
-def _first_tier(tiers: Column, spend: Column, count: Column, total: Column) -> Column:
-    def meets(tier: Column) -> Column:
-        above_average = spend * count > (F.lit(Decimal(1)) + tier["min_rate"]) * total
-        return (total > 0) & (spend > tier["min_spend"]) & above_average
+def meets_tier(tier: Column, spend: Column, months: Column, total: Column) -> Column:
+    """Whether a month's spend is above the tier's bounds, given its trailing frame."""
+    above_average = spend * months > (F.lit(Decimal(1)) + tier["min_rate"]) * total
+    return (total > 0) & (spend > tier["min_spend"]) & above_average
 
-    return F.get(F.filter(tiers, meets), F.lit(0))["tier"]
+
+def _first_tier(tiers: Column, spend: Column, months: Column, total: Column) -> Column:
+    return F.get(F.filter(tiers, lambda tier: meets_tier(tier, spend, months, total)), F.lit(0))["tier"]
 
 
 def spend_tiers(trailing: DataFrame, tiers=None) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import cadence, coverage, feed, gaps, payables, quality, reports, spend, validation
+from ledgerlens.operators import backtest, cadence, coverage, feed, gaps, payables, quality, reports, spend, validation
 from ledgerlens.schema import RULE_ACCRUAL, RULE_DORMANT, RULE_SPIKE
 from ledgerlens.sources.tables import load_tables, read_table
 
@@ -272,6 +272,12 @@ def alert_feed_for_vendor(spark: SparkSession, tables_dir: str, vendor: str = DE
     return feed.alert_feed_for_vendor(t.invoices, t.line_items, vendor, t.tiers)
 
 
+def alert_threshold_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts and vendors that each rule would flag at other thresholds."""
+    t = load_tables(spark, tables_dir)
+    return backtest.alert_threshold_backtest(t.invoices, t.line_items, t.tiers)
+
+
 def alert_counts_by_type_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts and alerted vendors per alert type and month."""
     return reports.alert_counts_by_type_month(rendered_alerts(spark, tables_dir))
