@@ -7,8 +7,9 @@ coded ``doc_id`` values, then a fixed-length tail that says where each part begi
 manifest lists the files that belong to the store; what a lost task has left
 behind is not in it.
 
-White space separates tokens in the vocabularies meant here, so each different
-word is encoded once by the tokenizers library and remembered.
+White space and marks separate tokens in the vocabularies meant here, and
+capitals make no difference, so the tokenizers library encodes each different
+word once and the ids are remembered.
 
 Defined cases: a NULL or empty text has the end id only; rows without
 ``doc_id`` come first; rows with equal ``doc_id`` are ordered by text; no rows
@@ -21,10 +22,12 @@ import os
 import re
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, chain, filterfalse
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +41,12 @@ from ledgerlens.llm.batches import text_groups
 from ledgerlens.llm.files import file_system
 
 WORD = re.compile(r"[^ \t\r\n]+")
-REMEMBERED = 400_000
+# Python splits at these too, but they are no white space to the library.
+NOT_SPACE = re.compile("[\x1c-\x1f]")
+# A Latin word ends at its first punctuation mark (but for the apostrophe), where a new stretch begins.
+# The capital I with a dot is left out: in lower case it has a mark of its own.
+STRETCH = re.compile(r"[A-Za-zÀ-įı-ɏ]++(?=[!-&(-/:-@\[-`{-~])|.+", re.DOTALL)
+REMEMBERED = 1_500_000
 BATCH_CHARACTERS = 1_000_000
 MAX_FILE_IDS = 64 << 20
 MAGIC = b"EFTOKENS"
@@ -46,32 +54,51 @@ MAGIC = b"EFTOKENS"
 TAIL = struct.Struct("<BQqQQ8s")
 
 
-class WordIds(dict):
-    """Ids of the words met lately, as bytes."""
+class WordIds:
+    """Ids of the words met lately, as bytes, and of the stretches that words are made of."""
 
     def __init__(self, tokenizer_file: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
-        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str("a b\nc") if self.tokenizer.pre_tokenizer else []
-        if [piece for piece, _ in pieces] != ["a", "b", "c"]:
-            raise ValueError(f"{tokenizer_file} keeps white space in its tokens")
-        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.older: dict[str, bytes] = {}
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str("a b\nc,d") if self.tokenizer.pre_tokenizer else []
+        if [piece for piece, _ in pieces][:3] != ["a", "b", "c"] or self._library(["A"]) != self._library(["a"]):
+            raise ValueError(f"{tokenizer_file} has tokens with white space, capitals, or words and marks in one")
+        # Unsigned numbers of two or four bytes.
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.marks = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {}
+
+    def _library(self, texts: list[str]) -> list[list[int]]:
+        return [code.ids for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _lower(self, text: str) -> str:
+        """The text in lower case, where that cannot change its ids, so that fewer words differ."""
+        lowered = text.lower()
+        if text.isascii():
+            changes = False
+        else:
+            # The library lowers letter by letter, after it has composed letters and marks.
+            changes = "\N{GREEK CAPITAL LETTER SIGMA}" in text or not (is_normalized("NFC", text) and is_normalized("NFC", lowered))
+        return text if changes or any(mark in lowered for mark in self.marks) else lowered
+
+    def _learn(self, words: list[str]) -> None:
+        known = self.known
+        cut = {word: STRETCH.findall(word) for word in words if not word.isalpha()}
+        new = set(filter(str.isalpha, words))
+        new.update(filterfalse(known.__contains__, chain.from_iterable(cut.values())))
+        new = list(new)
+        known.update(zip(new, (array(self.code, ids).tobytes() for ids in self._library(new)), strict=True))
+        known.update((word, b"".join(map(known.__getitem__, own))) for word, own in cut.items())
 
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
         """Ids of each text and the end id, as bytes."""
-        if len(self) > REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        words = list(map(WORD.findall, texts))
-        missing = set().union(*words) - self.keys()
-        self.update((word, self.older[word]) for word in missing & self.older.keys())
-        new = list(missing - self.older.keys())
-        codes = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.update((word, np.array(code.ids, self.type).tobytes()) for word, code in zip(new, codes, strict=True))
-        end = np.array([end_id], self.type).tobytes()
-        return [b"".join(map(self.__getitem__, own)) + end for own in words]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        texts = list(map(self._lower, texts))
+        words = [WORD.findall(text) if NOT_SPACE.search(text) else text.split() for text in texts]
+        self._learn(list(filterfalse(self.known.__contains__, set().union(*words))))
+        end = array(self.code, [end_id]).tobytes()
+        return [b"".join(map(self.known.__getitem__, own)) + end for own in words]
 
 
 @cache
@@ -179,7 +206,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             doc_ids = iter(batch["doc_id"].to_pylist())
             for group in text_groups(batch["text"], BATCH_CHARACTERS):
                 for code in encoder.encode(group, end_id):
-                    writer = writer or _FileWriter(folder, encoder.type.itemsize)
+                    writer = writer or _FileWriter(folder, array(encoder.code).itemsize)
                     writer.add(next(doc_ids), code)
                     if writer.n_ids >= max_file_ids:
                         files.append(writer.close())
