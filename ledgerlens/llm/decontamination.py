@@ -108,5 +108,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item was found."""
-    leaked = find_leaks(docs, benchmark).select("doc_id").distinct()
+    # Written first, so that Spark sees how few they are and need not shuffle the texts.
+    leaked = materialize(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaked-documents")
     return docs.join(leaked, "doc_id", "left_anti")
