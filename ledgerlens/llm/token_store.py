@@ -44,8 +44,8 @@ WORD = re.compile(r"[^ \t\r\n]+")
 # Python splits at these too, but they are no white space to the library.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 # A Latin word ends at its first punctuation mark (but for the apostrophe), where a new stretch begins.
-# The capital I with a dot is left out: in lower case it has a mark of its own.
-STRETCH = re.compile(r"[A-Za-zÀ-įı-ɏ]++(?=[!-&(-/:-@\[-`{-~])|.+", re.DOTALL)
+# The capital I with a dot is left out: in lower case it has a mark of its own; so are × and ÷, which are marks.
+STRETCH = re.compile(r"[A-Za-zÀ-ÖØ-öø-įı-ɏ]++(?=[!-&(-/:-@\[-`{-~])|.+", re.DOTALL)
 REMEMBERED = 1_500_000
 BATCH_CHARACTERS = 1_000_000
 MAX_FILE_IDS = 64 << 20

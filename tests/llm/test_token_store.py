@@ -33,7 +33,7 @@ def test_elias_fano_returns_every_number():
 def test_store_equals_the_library(spark, monkeypatch, max_file_ids):
     monkeypatch.setattr(token_store, "REMEMBERED", 20)
     rng = random.Random(13)
-    pieces = ["The", "cat's", "don't", "É", "é", "ΣΑΣ", "<|endoftext|>", "<|ENDOFTEXT|>", "x\N{NO-BREAK SPACE}y", "\x1f", "12", "...", "Word,", "x,'s", "it's!", "İ.", "A<|startoftext|>b", "e.g.,", "a_b", "H\N{COMBINING MACRON BELOW}.", "漢字", "\U0001f600"]
+    pieces = ["The", "cat's", "don't", "É", "é", "ΣΑΣ", "<|endoftext|>", "<|ENDOFTEXT|>", "x\N{NO-BREAK SPACE}y", "\x1f", "12", "...", "Word,", "x,'s", "it's!", "İ.", "A<|startoftext|>b", "e.g.,", "a_b", "H\N{COMBINING MACRON BELOW}.", "漢字", "\U0001f600", "x×(y+z)", "a÷(b)", "n×,"]
     texts = [None, "", " \n"] + ["".join(rng.choice(pieces) + rng.choice([" ", "\n", "", "\t"]) for _ in range(rng.randrange(30))) for _ in range(60)]
     texts.append("long text " * 30_000)
     rows = [(1000 - 7 * i, text, i) for i, text in enumerate(texts)] + [(None, "no id", 0), (-(2**62), "far", 0), (1000, None, 0)]
