@@ -12,7 +12,8 @@ and layout make no difference.  All of it is built-in Spark functions.
 
 Defined cases: NULL and empty texts have no words and match nothing; benchmark
 items of fewer words than a mask spans say too little and are not searched for;
-items with the same words are reported once, under the smallest ``item_id``; a
+items with the same words are reported once, under the smallest ``item_id``; an
+item without ``item_id`` is searched for like any other and reported without; a
 document without ``doc_id`` is not reported and stays.
 """
 
@@ -86,24 +87,26 @@ def _best_agreement(words: Column, item: Column, start: Column) -> Column:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, agreeing_words, compared_words)`` for every document and benchmark item in it."""
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
-    items = materialize(items.groupBy("words").agg(F.min("item_id").alias("item_id")), "benchmark-items")
-    wanted = materialize(_hashed_windows(items, "item_id").withColumnRenamed("place", "item_place"), "benchmark-hashes")
+    items = items.groupBy("words").agg(F.min("item_id").alias("item_id"))
+    # Names an item also where it has no id.
+    items = materialize(items.withColumn("item_key", F.xxhash64("words")), "benchmark-items")
+    wanted = materialize(_hashed_windows(items, "item_key").withColumnRenamed("place", "item_place"), "benchmark-hashes")
     if wanted.count() * _BYTES_PER_HASH <= BROADCAST_BYTES:
         wanted = F.broadcast(wanted)
     texts = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
     windows = _hashed_windows(texts.select("doc_id", word_hashes(F.col("text")).alias("words")), "doc_id")
-    hits = windows.join(wanted, "hash").select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("start"))
+    hits = windows.join(wanted, "hash").select("doc_id", "item_key", (F.col("place") - F.col("item_place")).alias("start"))
     hits = materialize(hits.distinct(), "benchmark-hits")
     compared = (
         texts.join(hits, "doc_id")
-        .join(items.select("item_id", F.col("words").alias("item")), "item_id")
+        .join(items.select("item_key", "item_id", F.col("words").alias("item")), "item_key")
         .withColumn("words", word_hashes(F.col("text")))
-        .select("doc_id", "item_id", _best_agreement(F.col("words"), F.col("item"), F.col("start")).alias("agreeing"), F.size("item").alias("n"))
+        .select("doc_id", "item_key", "item_id", _best_agreement(F.col("words"), F.col("item"), F.col("start")).alias("agreeing"), F.size("item").alias("n"))
     )
-    best = compared.groupBy("doc_id", "item_id").agg(
+    best = compared.groupBy("doc_id", "item_key", "item_id").agg(
         F.max("agreeing").alias("agreeing_words"), F.least(F.lit(COMPARED_WORDS), F.max("n")).alias("compared_words")
     )
-    return best.filter(F.col("agreeing_words") >= AGREEMENT * F.col("compared_words"))
+    return best.filter(F.col("agreeing_words") >= AGREEMENT * F.col("compared_words")).drop("item_key")
 
 
 def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -72,3 +72,11 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "a text of its own " * 9)], "item_id long, text string")
     assert find_leaks(docs.limit(0), items).count() == find_leaks(docs, items.limit(0)).count() == 0
     assert find_leaks(docs, items).count() == 1
+
+
+def test_items_without_id(spark):
+    passages = [" ".join(f"{name}{i}" for i in range(20)) for name in "abc"]
+    docs = spark.createDataFrame([(i, f"before {passage} after") for i, passage in enumerate(passages)], "doc_id long, text string")
+    items = spark.createDataFrame([(None, passages[0]), (None, passages[1])], "item_id long, text string")
+    assert sorted(map(tuple, find_leaks(docs, items).collect())) == [(0, None, 13, 13), (1, None, 13, 13)]
+    assert [r.doc_id for r in drop_leaked_documents(docs, items).collect()] == [2]
