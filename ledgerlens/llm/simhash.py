@@ -13,7 +13,8 @@ their members are linked through the 65 strings within one bit of each, which
 two fingerprints share exactly if they differ in two bits at most.
 
 Defined cases: a NULL or empty text has fingerprint zero and is linked like any
-other; a text of one or two words is one shingle; repeated rows are copies.
+other; a text of one or two words is one shingle; repeated rows are copies;
+documents without ``doc_id``, or that share one, are told apart by their texts.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ HASH_SEED = 42
 # Lowest bit and length of each segment.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 CROWDED = 64
+ROW_KEY = "_row_key"
 BUCKETS = T.ArrayType(T.LongType())
 _BLOCK = 1 << 16
 
@@ -58,14 +60,14 @@ def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> in
     return int.from_bytes(np.packbits(2 * ones > shingles).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every document, the fingerprint as a long."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, *keys: str) -> DataFrame:
+    """``(doc_id, *keys, fingerprint)`` of every document, the fingerprint as a long."""
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series([text_fingerprint(text, shingle_words) for text in texts], dtype="int64")
 
-    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return docs.select("doc_id", *keys, fingerprint("text").alias("fingerprint"))
 
 
 def _segments(values: pd.Series) -> list[np.ndarray]:
@@ -118,25 +120,36 @@ def fingerprint_links(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     return pairs.select(F.col("fingerprint").alias("a"), F.col("other").alias("b")).union(_links_by_neighbours(in_crowd))
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, crowded: int = CROWDED) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every document.
+def _grouped(prints: DataFrame, crowded: int) -> DataFrame:
+    """Fingerprinted documents with the ``component_id`` and the ``root`` of their group.
 
-    ``component_id`` is the smallest ``doc_id`` that can be reached over links
-    between fingerprints, the document's own included.
+    The root is a fingerprint, so no two groups share it, whatever ids their documents have.
     """
-    prints = materialize(fingerprints(docs, shingle_words), "simhash-fingerprints")
     classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-classes")
     roots = connected_components(fingerprint_links(classes.select("fingerprint"), crowded))
     rooted = classes.join(roots, classes["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = materialize(rooted.join(smallest, "root").select("fingerprint", "component_id"), "simhash-labels")
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    labels = materialize(rooted.join(smallest, "root").select("fingerprint", "component_id", "root"), "simhash-labels")
+    return prints.join(labels, "fingerprint")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, crowded: int = CROWDED) -> DataFrame:
+    """``(doc_id, fingerprint, component_id)`` for every document.
+
+    ``component_id`` is the smallest ``doc_id`` that can be reached over links
+    between fingerprints, the document's own included.
+    """
+    prints = materialize(fingerprints(docs, shingle_words), "simhash-fingerprints")
+    return _grouped(prints, crowded).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest ``doc_id``."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle_words)
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keyed = docs.withColumn(ROW_KEY, F.xxhash64("doc_id", "text"))
+    prints = materialize(fingerprints(keyed, shingle_words, ROW_KEY), "simhash-fingerprints")
+    # Rows without id come last; equal ids are ordered by fingerprint, then by text.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint", ROW_KEY)
+    first = _grouped(prints, CROWDED).groupBy("root").agg(F.min(order).alias("first")).select(f"first.{ROW_KEY}")
+    return keyed.join(first, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY, "doc_id"]).select(*docs.columns)
