@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from ledgerlens.llm import decontamination
-from ledgerlens.llm.decontamination import MASKS, drop_leaked_documents, find_leaks
+from ledgerlens.llm.decontamination import drop_leaked_documents, find_leaks, masks_for
 
 
 def plain_leaks(docs: dict[int, str | None], items: dict[int, str | None]) -> set[tuple]:
@@ -30,9 +30,9 @@ def plain_leaks(docs: dict[int, str | None], items: dict[int, str | None]) -> se
     return {(*pair, best) for pair, best in found.items()}
 
 
-@pytest.mark.parametrize(("length", "replaced"), [(15, 3), (13, 2)])
+@pytest.mark.parametrize(("length", "replaced"), [(15, 3), (13, 2), (12, 2), (11, 2), (10, 2), (9, 1), (8, 0), (5, 0)])
 def test_masks_hit_passages_with_replaced_words(length, replaced):
-    fits = [{start + i for i, used in enumerate(mask) if used == "1"} for mask in MASKS for start in range(length - len(mask) + 1)]
+    fits = [{start + i for i, used in enumerate(mask) if used == "1"} for mask in masks_for(length) for start in range(length - len(mask) + 1)]
     for gone in combinations(range(length), replaced):
         assert any(fit.isdisjoint(gone) for fit in fits)
 
@@ -80,3 +80,17 @@ def test_items_without_id(spark):
     items = spark.createDataFrame([(None, passages[0]), (None, passages[1])], "item_id long, text string")
     assert sorted(map(tuple, find_leaks(docs, items).collect())) == [(0, None, 13, 13), (1, None, 13, 13)]
     assert [r.doc_id for r in drop_leaked_documents(docs, items).collect()] == [2]
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    ten = [f"t{i}" for i in range(10)]
+    items = {1: "what do sparrows eat", 2: "what do red sparrows eat", 3: "one two three four five six seven eight", 4: " ".join(ten)}
+    items |= {5: "春眠不覚暁処処聞啼鳥夜来風雨声", 6: "ภาษาไทยเขียนติดกัน"}
+    texts = ["What do red sparrows eat?", "so what do sparrows eat", "what do old sparrows eat", "0 one two three four five six seven eight 9", "one two three four five six seven nine"]
+    # Every way to replace two of ten words, and the item with its ends cut off.
+    changed = [" ".join("x" if i in gone else word for i, word in enumerate(ten)) for gone in combinations(range(10), 2)]
+    changed += [" ".join(ten[2:]), " ".join(ten[1:9])]
+    texts += ["詩に春眠不覚暁処処聞啼鳥夜去風雨声とある", "春の夜に雨の声を聞く", "ว่าภาษาไทยเขียนติดกันเสมอ"]
+    docs = spark.createDataFrame(list(enumerate(texts + changed)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()}
+    assert found == {(0, 2), (3, 3), (5, 5), (7, 6)} | {(len(texts) + i, 4) for i in range(len(changed))}
