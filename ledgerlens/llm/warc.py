@@ -1,7 +1,8 @@
 """Web pages as WARC 1.1 files, the same files for the same pages every time.
 
-Pages are range-sorted by id.  Each task writes its range as gzip files that it
-closes at a given compressed size, one gzip member a record.  A file is written
+Pages are cut into ranges of ids that depend on the ids alone, not on how the
+table is stored or how many tasks there are.  Each range is written in order as
+gzip files, closed at a given compressed size, one gzip member a record.  A file is written
 under a temporary name and renamed when complete; the manifest, written last,
 names the files that count, so a lost or repeated task leaves nothing half done
 in view.  Headers and digests are made anew from the page, with a fixed date.
@@ -25,8 +26,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.files import file_system
@@ -37,6 +37,10 @@ MAX_FILE_BYTES = 256 << 20
 RECORD_DATE = "2000-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 8 << 20
+# Pages in a range: at least, and at most until there are MAX_RANGES.
+RANGE_PAGES = (100, 50_000)
+USUAL_RANGES, MAX_RANGES = 200, 10_000
+IDS_PER_RANGE = 50
 LEVEL = 4
 
 
@@ -86,9 +90,9 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
 
 
 class _ArchiveFile:
-    def __init__(self, folder: str, number: int):
+    def __init__(self, folder: str, part: int, number: int):
         self.system, path = file_system(folder)
-        self.name = f"pages-{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz"
+        self.name = f"pages-{part:06d}-{number:04d}.warc.gz"
         self.final, self.temporary = f"{path}/{self.name}", f"{path}/{self.name}.{uuid.uuid4().hex}.open"
         self.stream = self.system.open_output_stream(self.temporary, compression=None)
         self.bytes = self.records = 0
@@ -122,14 +126,51 @@ def _with_references(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return source.withColumn("digest", digest).join(repeated, "digest", "left").select("page_id", "url", "payload", refers_to.alias("refers_to"))
 
 
+def _range_starts(pages: DataFrame) -> list[int]:
+    """First ``page_id`` of every range but the first, the same for the same ids.
+
+    They come from the exact page counts of ids that are chosen by their hash.
+    """
+    ids = pages.select(F.col("page_id").cast("long").alias("page_id")).filter("page_id IS NOT NULL")
+    n_pages = ids.count()
+    least, most = RANGE_PAGES
+    n_ranges = min(n_pages // least, max(USUAL_RANGES, min(n_pages // most, MAX_RANGES)))
+    if n_ranges < 2:
+        return []
+    every = max(1, n_pages // (n_ranges * IDS_PER_RANGE))
+    chosen = ids.filter(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0).groupBy("page_id").count().collect()
+    chosen.sort()
+    wanted, before, starts = sum(n for _, n in chosen) / n_ranges, 0, []
+    for page_id, n in chosen:
+        if before >= wanted * (len(starts) + 1):
+            starts.append(page_id)
+        before += n
+    return starts
+
+
+def _range_of(page_id: Column, starts: list[int]) -> Column:
+    """Number of the range that holds a page, by binary search; pages without id are in the first."""
+    if not starts:
+        return F.lit(0)
+    # One literal, however many ranges there are.
+    known = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<long>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(starts).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(known, n + step - 1) <= page_id, n + step).otherwise(n))
+
+
 def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, max_file_bytes: int = MAX_FILE_BYTES) -> str:
     """Write all pages (``page_id``, ``url``, ``html``) to a new folder and return it."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, files = None, []
+        file, files, part, number = None, [], None, 0
         for batch in batches:
-            for page_id, url, payload, refers_to in zip(*batch.columns, strict=True):
-                file = file or _ArchiveFile(folder, len(files))
+            for page_id, url, payload, refers_to, page_part in zip(*batch.columns, strict=True):
+                if page_part.as_py() != part:
+                    if file:
+                        files.append(file.close())
+                    file, part, number = None, page_part.as_py(), 0
+                if not file:
+                    file, number = _ArchiveFile(folder, part, number), number + 1
                 file.add(page_record(page_id.as_py(), url.as_py(), payload.as_py(), refers_to.as_py()))
                 if file.bytes >= max_file_bytes:
                     files.append(file.close())
@@ -141,7 +182,8 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_RE
 
     system, path = file_system(folder)
     system.create_dir(path, recursive=True)
-    ordered = _with_references(pages, min_revisit_bytes).repartitionByRange("page_id").sortWithinPartitions("page_id", "url", "payload")
+    parts = _with_references(pages, min_revisit_bytes).withColumn("part", _range_of(F.col("page_id"), _range_starts(pages)))
+    ordered = parts.repartition("part").sortWithinPartitions("part", "page_id", "url", "payload")
     ordered.mapInArrow(write, "name string, records long, bytes long").write.parquet(f"{folder}/manifest")
     return folder
 

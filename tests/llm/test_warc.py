@@ -54,3 +54,23 @@ def test_pages_come_back(spark, tmp_path, max_file_bytes):
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archive(spark, write_archive(pages, str(tmp_path / "none"))).count() == 0
+
+
+@pytest.fixture
+def uncombined(spark):
+    """Keeps Spark from putting small partitions together."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_many_pages_give_the_same_files_however_they_are_dealt_out(spark, tmp_path, uncombined):
+    pages = spark.range(40_000).selectExpr("id * id AS page_id", "'u' AS url", "concat('page ', id) AS html")
+    contents = []
+    for n in (2, 3):
+        folder = write_archive(pages.repartition(n), str(tmp_path / str(n)))
+        contents.append({path.name: path.read_bytes() for path in Path(folder).glob("*.warc.gz")})
+    assert contents[0] == contents[1]
+    assert len(contents[0]) == 200
+    records = [gzip.decompress(content).count(b"WARC/1.1\r\n") - 1 for content in contents[0].values()]
+    assert sum(records) == 40_000 and max(records) < 400
