@@ -17,6 +17,8 @@ from ledgerlens.llm import (
     decontamination,
     language,
     line_dedup,
+    minhash,
+    phrases,
     quality_model,
     quality_rules,
     sentencepiece_codec,
@@ -128,3 +130,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kind, size and digest of every page's record, read back from the WARC files."""
     archive = warc.write_archive(_table(spark, tables_dir, "pages"), scratch_path(spark, "warc"))
     return warc.read_archive(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of shingles and group of every document, linked where 85 of 100 shingles are common."""
+    groups = minhash.near_duplicate_sets(_table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 best phrases of every language."""
+    return phrases.mine_phrases(_table(spark, tables_dir, "documents"), most=2000)
