@@ -22,12 +22,16 @@ and a group without any id has none.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.batches import text_groups
 from ledgerlens.llm.components import connected_components
 from ledgerlens.session import materialize
 
@@ -39,6 +43,8 @@ MISSED = 1e-6
 # Up to so many document ids go to every executor when the sets are read; beyond it both sides are shuffled.
 BROADCAST_IDS = 2_000_000
 _BLOCK = 1 << 16
+# Length of the texts whose sets a task holds at once.
+_CHARACTERS = 4_000_000
 _ROUND_BITS, _BIN_BITS = 8, 7
 _EMPTY = np.uint64(2**64 - 1)
 _SEEDS = np.random.default_rng(13).integers(0, 2**63, 2 * BINS, dtype=np.uint64)
@@ -95,9 +101,8 @@ def bucket_keys(sketch: np.ndarray, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _set_ids(sets: list[np.ndarray]) -> pd.Series:
-    ids = [int.from_bytes(xxhash.xxh64_digest(own), "big", signed=True) if len(own) else None for own in sets]
-    return pd.Series(ids, dtype="Int64")
+def _set_id(members: np.ndarray) -> int | None:
+    return int.from_bytes(xxhash.xxh64_digest(members), "big", signed=True) if len(members) else None
 
 
 def _sketched(text: Column, shingle_words: int, percent: int) -> Column:
@@ -105,9 +110,14 @@ def _sketched(text: Column, shingle_words: int, percent: int) -> Column:
 
     @F.pandas_udf("n_shingles long, set_id long, buckets array<long>")
     def sketch(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(text, shingle_words) for text in texts]
-        buckets = [bucket_keys(similarity_sketch(own), rows) if len(own) else None for own in sets]
-        return pd.DataFrame({"n_shingles": list(map(len, sets)), "set_id": _set_ids(sets), "buckets": pd.Series(buckets, dtype=object)})
+        sizes, ids, buckets = [], [], []
+        for text in texts:
+            members = shingle_set(text, shingle_words)
+            sizes.append(len(members))
+            ids.append(_set_id(members))
+            buckets.append(bucket_keys(similarity_sketch(members), rows) if len(members) else None)
+        # Int64 keeps large ids exact beside missing ones.
+        return pd.DataFrame({"n_shingles": sizes, "set_id": pd.Series(ids, dtype="Int64"), "buckets": pd.Series(buckets, dtype=object)})
 
     return sketch(text)
 
@@ -115,17 +125,20 @@ def _sketched(text: Column, shingle_words: int, percent: int) -> Column:
 def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
     """``(set_id, shingles)`` of the wanted sets, whose ``first_id`` names a document that has them."""
 
-    @F.pandas_udf("set_id long, shingles array<long>")
-    def members(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(text, shingle_words) for text in texts]
-        return pd.DataFrame({"set_id": _set_ids(sets), "shingles": pd.Series([own.view(np.int64) for own in sets], dtype=object)})
+    def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_groups(batch["text"], _CHARACTERS):
+                sets = [own for text in texts if len(own := shingle_set(text, shingle_words))]
+                ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+                shingles = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, sets), pa.int64()), shingles], ["set_id", "shingles"])
 
     ids = wanted.select("first_id").distinct()
     if wanted.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     texts = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-    sets = texts.select(members("text").alias("own")).select("own.*")
-    return sets.groupBy("set_id").agg(F.first("shingles").alias("shingles")).filter("set_id IS NOT NULL")
+    sets = texts.select("text").mapInArrow(members, "set_id long, shingles array<long>")
+    return sets.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
