@@ -86,8 +86,8 @@ def _stripe_batches(batches: Iterable[pa.RecordBatch], buckets: int, most_held:
 
     def packed(held: dict[bytes, Stripes]) -> pa.RecordBatch:
         rows = list(_packed(held, buckets))
-        columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)]
-        return pa.RecordBatch.from_arrays(columns, ["bucket", "lang", "stripes"])
+        kinds = {"bucket": pa.int32(), "lang": pa.binary(), "stripes": pa.binary()}
+        return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds.values())], list(kinds))
 
     held, entries = fresh(), 0
     for batch in batches:
