@@ -3,15 +3,15 @@
 Tasks count stripes: each prefix keys an associative counter of the words that
 follow it.  The empty prefix counts single words and a prefix of two words
 counts what comes third, the end of a piece included.  Stripes of the same
-prefix are merged entry by entry.  The merged stripes give all that the scores
-need: an entry is the count of a phrase of three words, the total of a stripe
-that of its prefix, and the largest entries tell which phrases are parts of a
-longer one.
+prefix meet in one bucket and are merged entry by entry.  The merged stripes
+give all that the scores need: an entry is the count of a phrase of three words,
+the total of a stripe that of its prefix, and the largest entries tell which
+phrases are parts of a longer one.
 
-A very common prefix has a stripe as long as the vocabulary.  Its entries are
-therefore dealt to tasks by the word that follows, too, and merged by Spark,
-which spills; only words that follow at least ``min_count`` times are listed
-in one row.
+A very common prefix has a stripe as long as the vocabulary.  Where a task finds
+a wide stripe, it deals the entries to all buckets and leaves a note in the
+prefix's own.  Each bucket then passes on what it has of such a prefix, and
+Spark sums it up.
 
 Defined cases: a NULL text is empty; documents without ``lang`` count under
 ``und``; repeated rows each count; no rows give an empty table.
@@ -19,8 +19,9 @@ Defined cases: a NULL text is empty; documents without ``lang`` count under
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from zlib import crc32
 
 import pyarrow as pa
@@ -38,83 +39,113 @@ SCORE_SCALE = 1_000_000
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 END = b"."
 _TO_END = bytes.maketrans(BREAKS, END * len(BREAKS))
-# Words a task counts before it passes its stripes on.
-HELD_WORDS = 400_000
-_SEGMENTS = 16
+# Words a task counts before it passes its stripes on, and entries from which a stripe is wide.
+HELD_WORDS = 300_000
+WIDE = 500
 _BUCKETS_PER_PARTITION = 16
 _RANKED_TOGETHER = 64
 BROADCAST_LANGUAGES = 100_000
 
-Stripes = dict[tuple[bytes, bytes], dict[bytes, int]]
-
-
-def count_stripes(text: bytes, stripes: Stripes, step: int) -> Iterator[int]:
-    """Adds a text to the stripes, and says after every step how many words it took."""
-    words = text.lower().translate(_TO_END).replace(END, b" . . ").split()
-    words += [END, END]
-    for start in range(0, len(words) - 2, step):
-        part = words[start : start + step + 2]
-        single = stripes[b"", b""]
-        for first, second, third in zip(part, part[1:], part[2:], strict=False):
-            if first != END:
-                single[first] += 1
-                single[b""] += 1
-                if second != END:
-                    stripes[first, second][third] += 1
-        yield len(part)
-
-
-def _packed(by_language: dict[bytes, Stripes], buckets: int) -> Iterator[tuple[int, bytes, bytes]]:
-    """``(bucket, language, stripes)``, one line to a stripe: its prefix, then the words that follow with their counts."""
-    for language, stripes in by_language.items():
-        lines = defaultdict(list)
-        for (first, second), stripe in stripes.items():
-            prefix = first + b" " + second
-            place = crc32(prefix)
-            parts = defaultdict(list)
-            for word, count in stripe.items():
-                parts[crc32(word) % _SEGMENTS].append(b"%b,%d" % (word, count))
-            for segment, entries in parts.items():
-                lines[(place + segment) % buckets].append(prefix + b":" + b";".join(entries))
-        for bucket, own in lines.items():
-            yield bucket, language, b"\n".join(own)
-
-
-def _stripe_batches(batches: Iterable[pa.RecordBatch], buckets: int, most_held: int) -> Iterator[pa.RecordBatch]:
-    def fresh() -> dict[bytes, Stripes]:
-        return defaultdict(lambda: defaultdict(lambda: defaultdict(int)))
-
-    def packed(held: dict[bytes, Stripes]) -> pa.RecordBatch:
-        rows = list(_packed(held, buckets))
+Stripes = dict[bytes, dict[bytes, int]]
+
+
+def _stripes(triples: Counter) -> Stripes:
+    """Stripes of all counted runs of three words, with ``b""`` in the empty prefix for all words."""
+    stripes: Stripes = defaultdict(dict)
+    single: Counter = Counter()
+    for (first, second, third), count in triples.items():
+        if first != END:
+            single[first] += count
+            if second != END:
+                stripes[first + b" " + second][third] = count
+    single[b""] = single.total()
+    stripes[b""] = single
+    return stripes
+
+
+def _entry(word: bytes, count: int) -> bytes:
+    return word if count == 1 else b"%b,%d" % (word, count)
+
+
+def _packed(stripes: Stripes, buckets: int, wide: int) -> dict[int, bytes]:
+    """Per bucket its stripes as lines: the prefix, its total (! if wide), and the words that follow with their counts."""
+    lines = defaultdict(list)
+    for prefix, stripe in stripes.items():
+        place = crc32(prefix)
+        if prefix and len(stripe) <= wide:
+            entries = b";".join([_entry(*item) for item in stripe.items()])
+            lines[place % buckets].append(b"%b:%d:%b" % (prefix, sum(stripe.values()), entries))
+            continue
+        dealt = defaultdict(list, {place % buckets: []})
+        for word, count in stripe.items():
+            dealt[crc32(word, place) % buckets].append(_entry(word, count))
+        for bucket, own in dealt.items():
+            lines[bucket].append(prefix + (b":!:" if own else b":!") + b";".join(own))
+    return {bucket: b"\n".join(own) for bucket, own in lines.items()}
+
+
+def _count(batches: Iterable[pa.RecordBatch], buckets: int, most_held: int, wide: int) -> Iterator[pa.RecordBatch]:
+    held: dict[bytes, Counter] = defaultdict(Counter)
+    taken = 0
+
+    def packed() -> pa.RecordBatch:
+        rows = [(bucket, language, lines) for language, triples in held.items() for bucket, lines in _packed(_stripes(triples), buckets, wide).items()]
+        held.clear()
         kinds = {"bucket": pa.int32(), "lang": pa.binary(), "stripes": pa.binary()}
         return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds.values())], list(kinds))
 
-    held, entries = fresh(), 0
     for batch in batches:
         for language, text in zip(batch["lang"].cast(pa.binary()), batch["text"].cast(pa.binary()), strict=True):
-            for added in count_stripes(text.as_py(), held[language.as_py()], most_held // 4):
-                entries += added
-                if entries >= most_held:
-                    yield packed(held)
-                    held, entries = fresh(), 0
-    if entries:
-        yield packed(held)
-
-
-def _merged_stripes(docs: DataFrame) -> DataFrame:
-    """``(lang, prefix, word, n)``: how often each word follows each prefix, dealt to tasks by both."""
-    buckets = _BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    language = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang")
-    most_held = HELD_WORDS
-    texts = docs.select(language, F.coalesce("text", F.lit("")).alias("text"))
-    counted = texts.mapInArrow(lambda batches: _stripe_batches(batches, buckets, most_held), "bucket int, lang binary, stripes binary")
-    # Rows of a bucket are together after this, and so are those to be merged.
-    dealt = counted.repartition("bucket").select("bucket", F.col("lang").cast("string").alias("lang"), F.col("stripes").cast("string").alias("stripes"))
-    lines = dealt.select("bucket", "lang", F.explode(F.split("stripes", "\n")).alias("line"))
-    prefix = F.substring_index("line", ":", 1).alias("prefix")
-    entries = lines.select("bucket", "lang", prefix, F.explode(F.split(F.substring_index("line", ":", -1), ";")).alias("entry"))
-    word, count = F.substring_index("entry", ",", 1).alias("word"), F.substring_index("entry", ",", -1).cast("long")
-    return entries.groupBy("bucket", "lang", "prefix", word).agg(F.sum(count).alias("n")).drop("bucket")
+            words = text.as_py().lower().translate(_TO_END).replace(END, b" . . ").split()
+            words += [END, END]
+            for start in range(0, len(words) - 2, most_held):
+                part = words[start : start + most_held + 2]
+                held[language.as_py()].update(zip(part, part[1:], part[2:], strict=False))
+                taken += len(part)
+                if taken >= most_held:
+                    yield packed()
+                    taken = 0
+    if taken:
+        yield packed()
+
+
+def _merge(batches: Iterable[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """``(lang, prefix, word, n, longer)`` from rows in order of bucket and language.
+
+    A row has a prefix's total and the frequent words that follow, or one entry of a wide stripe.
+    """
+    kind = pa.struct({"word": pa.binary(), "n": pa.int64()})
+    kinds = {"lang": pa.binary(), "prefix": pa.binary(), "word": pa.binary(), "n": pa.int64(), "longer": pa.list_(kind)}
+
+    def counted(stripes: list[bytes]) -> Counter:
+        total: Counter = Counter()
+        for entries in stripes:
+            for entry in entries.split(b";"):
+                word, _, count = entry.partition(b",")
+                total[word] += int(count or 1)
+        return total
+
+    def merged(language: bytes, lines: Iterable[bytes]) -> Iterator[tuple]:
+        stripes, totals, wide = defaultdict(list), defaultdict(int), set()
+        for line in lines:
+            prefix, total, *entries = line.split(b":")
+            stripes[prefix] += entries
+            if total == b"!":
+                wide.add(prefix)
+            else:
+                totals[prefix] += int(total)
+        for prefix in wide:
+            totals.pop(prefix, None)
+            yield from ((language, prefix, word, count, None) for word, count in counted(stripes[prefix]).items())
+        for prefix, total in totals.items():
+            if total >= min_count:
+                longer = [{"word": word, "n": n} for word, n in counted(stripes[prefix]).items() if n >= min_count and word != END]
+                yield language, prefix, None, total, longer
+
+    rows = ((row, stripes.as_py()) for batch in batches for row, stripes in zip(zip(batch["bucket"].to_pylist(), batch["lang"].to_pylist(), strict=True), batch["stripes"], strict=True))
+    for (_, language), own in groupby(rows, key=lambda row: row[0]):
+        found = list(merged(language, (line for _, stripes in own for line in stripes.split(b"\n"))))
+        yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in found], kind) for i, kind in enumerate(kinds.values())], list(kinds))
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -123,12 +154,24 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     ``longer`` lists the words that follow a phrase as often, with their counts.
     The empty phrase counts all words of the language.
     """
-    single = F.col("prefix") == " "
-    # Every single word is a group of its own, since all have the empty prefix.
-    phrase = F.when(single, F.col("word")).otherwise(F.col("prefix")).alias("phrase")
-    follows = ~single & (F.col("word") != END.decode()) & (F.col("n") >= min_count)
+    buckets = _BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limits = (buckets, HELD_WORDS, WIDE)
+    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    counted = texts.mapInArrow(lambda batches: _count(batches, *limits), "bucket int, lang binary, stripes binary")
+    dealt = counted.repartition("bucket").sortWithinPartitions("bucket", "lang")
+    merged = dealt.mapInArrow(
+        lambda batches: _merge(batches, min_count), "lang binary, prefix binary, word binary, n long, longer array<struct<word: binary, n: long>>"
+    )
+    as_text = F.transform("longer", lambda entry: F.struct(entry["word"].cast("string").alias("word"), entry["n"].alias("n"))).alias("longer")
+    text = [F.col(name).cast("string").alias(name) for name in ("lang", "prefix", "word")]
+    merged = materialize(merged.select(*text, "n", as_text), "phrase-stripes")
+    entries = merged.filter(F.col("word").isNotNull()).groupBy("lang", "prefix", "word").agg(F.sum("n").alias("n"))
+    # Single words all have the empty prefix, and each is a phrase of its own.
+    phrase = F.when(F.col("prefix") == "", F.col("word")).otherwise(F.col("prefix")).alias("phrase")
+    follows = (F.col("prefix") != "") & (F.col("word") != END.decode()) & (F.col("n") >= min_count)
     longer = F.collect_list(F.when(follows, F.struct("word", "n"))).alias("longer")
-    return _merged_stripes(docs).groupBy("lang", phrase).agg(F.sum("n").alias("n"), longer).filter(F.col("n") >= min_count)
+    summed = entries.groupBy("lang", phrase).agg(F.sum("n").alias("n"), longer).filter(F.col("n") >= min_count)
+    return summed.union(merged.filter(F.col("word").isNull()).select("lang", F.col("prefix").alias("phrase"), "n", "longer"))
 
 
 def _cuts(counts: DataFrame) -> DataFrame:

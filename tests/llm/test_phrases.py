@@ -37,7 +37,7 @@ def made_up_texts() -> list[tuple]:
     rng = random.Random(5)
     words = [f"w{i}" for i in range(40)] + ["É", "é", "A", "a", "x-y", "‘q’", "(z)", "𝔘"]
     fixed = ["new york city", "ad hoc", "a b a b a", "New York"]
-    docs: list[tuple] = [(None, None), ("en", ""), ("de", " . ,\n"), ("de", "Einmal")]
+    docs: list[tuple] = [("en", "new york x " * 30), (None, None), ("en", ""), ("de", " . ,\n"), ("de", "Einmal")]
     for i in range(300):
         pieces = [" ".join(rng.choices([*words, *fixed], k=rng.randrange(9))) for _ in range(rng.randrange(6))]
         docs.append((rng.choice(["en", "en", "fr", None]), "".join(p + rng.choice([". ", ",", "\n", "\r\n", "!?", " \t", "\x0b"]) for p in pieces)))
@@ -50,8 +50,9 @@ def test_equals_a_plain_count(spark, monkeypatch):
     expected = plain_phrases(docs, 15, 3)
     assert {tuple(row) for row in mine_phrases(table, 15, 3).collect()} == expected
     assert len(expected) == 42
-    # Tasks that pass their stripes on after every few words, also within a text.
-    monkeypatch.setattr(phrases, "HELD_WORDS", 20)
+    # Tasks that pass their stripes on after every few words, also within a text, and wide stripes.
+    monkeypatch.setattr(phrases, "HELD_WORDS", 50)
+    monkeypatch.setattr(phrases, "WIDE", 2)
     assert {tuple(row) for row in mine_phrases(table.repartition(2), 15, 3).collect()} == expected
 
 
