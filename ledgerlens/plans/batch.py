@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import backtest, cadence, coverage, feed, gaps, payables, quality, reports, spend, validation
+from ledgerlens.operators import backtest, cadence, coverage, feed, gaps, payables, quality, reports, services, spend, validation, vendor_history
 from ledgerlens.schema import RULE_ACCRUAL, RULE_DORMANT, RULE_SPIKE
 from ledgerlens.sources.tables import load_tables, read_table
 
@@ -230,6 +230,33 @@ def missing_invoice_accruals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payables.missing_invoice_accruals(load_tables(spark, tables_dir).invoices)
 
 
+def prepaid_expense_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor and month what was billed, expensed and is still prepaid."""
+    t = load_tables(spark, tables_dir)
+    return services.prepaid_expense_schedule(t.invoices, t.line_items)
+
+
+def overlapping_service_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days for which a vendor billed the same service on several invoices."""
+    t = load_tables(spark, tables_dir)
+    return services.overlapping_service_periods(t.invoices, t.raw_line_items)
+
+
+def vendor_id_typos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missed periods whose invoice may have come under a mistyped vendor id."""
+    return vendor_history.vendor_id_typos(load_tables(spark, tables_dir).invoices)
+
+
+def spend_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months from which a vendor's spend stays higher or lower."""
+    return vendor_history.spend_level_shifts(load_tables(spark, tables_dir).invoices)
+
+
+def irregular_billing_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors that bill every so many days, and when their next invoice is due."""
+    return vendor_history.irregular_billing_cycles(load_tables(spark, tables_dir).invoices)
+
+
 # -- alerts -------------------------------------------------------------------
 
 def rendered_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
