@@ -16,7 +16,7 @@ or Thai, every letter is a word.  All of it is built-in Spark functions.
 
 Defined cases: NULL and empty texts have no words and match nothing; benchmark
 items of fewer than ``SHORTEST_ITEM`` words stand in many texts by chance and are
-not searched for;
+searched for only on request;
 items with the same words are reported once, under the smallest ``item_id``; an
 item without ``item_id`` is searched for like any other and reported without; a
 document without ``doc_id`` is not reported and stays.
@@ -45,6 +45,8 @@ AGREEMENT = 0.8
 # Up to this size the hashes of the benchmark go to every executor; beyond it both sides are shuffled.
 BROADCAST_BYTES = 64 << 20
 _BYTES_PER_HASH = 64
+# Hits within so many words of a text are compared together.
+_WORDS_TOGETHER = 1 << 16
 # Letters of Thai, Lao, Myanmar, Khmer, kana, Bopomofo and Han.
 _UNSPACED = (
     r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{312F}\x{31A0}-\x{31FF}\x{3400}-\x{9FFF}"
@@ -112,14 +114,32 @@ def _best_agreement(words: Column, item: Column, start: Column) -> Column:
     return let(let(words, agrees), best)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``(doc_id, item_id, agreeing_words, compared_words)`` for every document and benchmark item in it."""
+def _stretches(texts: DataFrame, hits: DataFrame, items: DataFrame) -> DataFrame:
+    """``(doc_id, item_key, start, words)``: the words of each text where an item would lie.
+
+    A text is hashed once for all of its hits, however often it repeats a passage.
+    """
+    sized = hits.join(items.select("item_key", F.size("words").alias("n")), "item_key")
+    together = sized.groupBy("doc_id", F.floor(F.col("start") / _WORDS_TOGETHER)).agg(F.collect_list(F.struct("item_key", "start", "n")).alias("hits"))
+
+    def around(words: Column) -> Column:
+        stretch = lambda hit: F.slice(words, F.greatest(hit["start"], F.lit(0)) + 1, hit["n"])
+        return F.transform("hits", lambda hit: F.struct(hit["item_key"].alias("item_key"), F.least(hit["start"], F.lit(0)).alias("start"), stretch(hit).alias("words")))
+
+    return texts.join(together, "doc_id").select("doc_id", F.inline(let(word_hashes(F.col("text")), around)))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, shortest_item: int = SHORTEST_ITEM) -> DataFrame:
+    """``(doc_id, item_id, agreeing_words, compared_words)`` for every document and benchmark item in it.
+
+    Items of fewer than ``shortest_item`` words are not searched for.
+    """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
     items = items.groupBy("words").agg(F.min("item_id").alias("item_id"))
     # Names an item also where it has no id.
     items = materialize(items.withColumn("item_key", F.xxhash64("words")), "benchmark-items")
     n_words = F.least(F.size("words"), F.lit(LONG_ITEM))
-    lengths = [row.n for row in items.select(n_words.alias("n")).distinct().filter(F.col("n") >= SHORTEST_ITEM).collect()] or [LONG_ITEM]
+    lengths = [row.n for row in items.select(n_words.alias("n")).distinct().filter(F.col("n") >= shortest_item).collect()] or [LONG_ITEM]
     hashed = [_hashed_windows(items.filter(n_words == n), "item_key", masks_for(n)) for n in sorted(lengths)]
     wanted = materialize(reduce(DataFrame.union, hashed).withColumnRenamed("place", "item_place"), "benchmark-hashes")
     if wanted.count() * _BYTES_PER_HASH <= BROADCAST_BYTES:
@@ -130,9 +150,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = windows.join(wanted, "hash").select("doc_id", "item_key", (F.col("place") - F.col("item_place")).alias("start"))
     hits = materialize(hits.distinct(), "benchmark-hits")
     compared = (
-        texts.join(hits, "doc_id")
+        _stretches(texts, hits, items)
         .join(items.select("item_key", "item_id", F.col("words").alias("item")), "item_key")
-        .withColumn("words", word_hashes(F.col("text")))
         .select("doc_id", "item_key", "item_id", _best_agreement(F.col("words"), F.col("item"), F.col("start")).alias("agreeing"), F.size("item").alias("n"))
     )
     best = compared.groupBy("doc_id", "item_key", "item_id").agg(

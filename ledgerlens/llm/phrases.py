@@ -42,7 +42,9 @@ _TO_END = bytes.maketrans(BREAKS, END * len(BREAKS))
 # Words a task counts before it passes its stripes on, and entries from which a stripe is wide.
 HELD_WORDS = 300_000
 WIDE = 500
-_BUCKETS_PER_PARTITION = 16
+# Stripes of one bucket are merged in memory; a task gets several buckets.
+FEWEST_BUCKETS = 1024
+_BUCKETS_PER_PARTITION = 4
 _RANKED_TOGETHER = 64
 BROADCAST_LANGUAGES = 100_000
 
@@ -154,7 +156,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     ``longer`` lists the words that follow a phrase as often, with their counts.
     The empty phrase counts all words of the language.
     """
-    buckets = _BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(FEWEST_BUCKETS, _BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     limits = (buckets, HELD_WORDS, WIDE)
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     counted = texts.mapInArrow(lambda batches: _count(batches, *limits), "bucket int, lang binary, stripes binary")

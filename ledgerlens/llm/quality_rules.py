@@ -4,7 +4,8 @@ Every document gets its measures (length, symbols, stop words, repeated lines
 and passages) and a verdict.  All of it is column expressions over the row
 itself: there is no shuffle and no user function, so the cost is one scan.
 
-Defined cases: a NULL text counts as empty; an empty text has zero for every
+Defined cases: stop words are looked for in texts of mostly Latin letters only;
+a NULL text counts as empty; an empty text has zero for every
 measure and is not kept; repeated rows are judged one by one; other columns of
 the input pass through unless they carry the name of a result column, which
 then holds the result.
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.text import SPACE_CLASS, let, whole_text, words_of
 
-# Frequent short words of English, German, French and Spanish.
+# Frequent short words of English, German, French, Spanish, Dutch, Italian, Portuguese, Swedish, Danish, Polish and Turkish.
 STOP_WORDS = (
     "a and are as at be by for from in is it of on or that the this to was with "
     "als auch auf das dem den der des die ein eine für ist mit nicht sich und von zu "
     "au aux ce dans de du elle en est et il la le les par pas pour que qui sur un une "
-    "al con del el es esta los más no para por se su y"
+    "al con del el es esta los más no para por se su y "
+    "aan dat een het met niet op te van voor zijn che della di non per sono um uma não os em do da "
+    "att av det för inte jag och som till af ikke og til jest na nie się że w z bir bu ile için ve"
 ).split()
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
@@ -102,6 +105,8 @@ def _measures(text: Column, words: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE_CLASS}]"))
     measures = {
         "n_words": F.size(words),
+        "n_chars": F.char_length(text),
+        "n_bytes": F.octet_length(text),
         "word_chars": F.char_length(F.regexp_replace(text, f"[{SPACE_CLASS}]+", "")),
         "n_symbols": F.char_length(text) - F.char_length(F.regexp_replace(text, f"{SYMBOLS}+", "")),
         "n_lines": F.size(lines),
@@ -124,7 +129,10 @@ def _ratio(measures: Column, name: str) -> Column:
     if name not in parts:
         return measures[name]
     above, below = parts[name]
-    return F.try_divide(measures[above], measures[below])
+    ratio = F.try_divide(measures[above], measures[below])
+    # Latin letters take one byte and a few more for accents; other scripts, whose stop words are not listed, take two or more.
+    latin = 2 * measures["n_bytes"] < 3 * measures["n_chars"]
+    return F.when(latin, ratio) if name == "stop_word_ratio" else ratio
 
 
 def compile_rules(rules: tuple[Rule, ...], measures: Column) -> Column:

@@ -36,8 +36,9 @@ SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 # A Latin word with the spaces before it ends at its first punctuation mark, where a new stretch begins.
 STRETCH = re.compile(rf"\n|{SPACE}*(?:[A-Za-zÀ-ɏ]++(?=[!-/:-@\[-`{{-~])|[^{SPACE}\n]+)|{SPACE}+")
 UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
-# Stretches remembered per Python worker, in each of two generations.
-REMEMBERED = 400_000
+# Memory for stretches and their ids in each Python worker and each of two generations, and what an entry takes besides its letters and ids.
+REMEMBERED_BYTES = 100 << 20
+ENTRY_BYTES = 240
 BATCH_CHARACTERS = 1_000_000
 
 codecs.register_error("byte-by-byte", lambda error: ("\N{REPLACEMENT CHARACTER}" * (error.end - error.start), error.end))
@@ -49,12 +50,14 @@ class Memory(dict):
     def __init__(self, merge: Callable[[str], list[int]], older: dict[str, bytes]):
         super().__init__()
         self.merge, self.older, self.new = merge, dict(older), {}
+        self.held = 0
 
     def __missing__(self, stretch: str) -> bytes:
         ids = self.older.get(stretch)
         if ids is None:
             ids = self.new[stretch] = array("i", self.merge(stretch)).tobytes()
         self[stretch] = ids
+        self.held += ENTRY_BYTES + 4 * len(stretch) + len(ids)
         return ids
 
 
@@ -126,7 +129,7 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        if len(self.memory) > REMEMBERED:
+        if self.memory.held > REMEMBERED_BYTES:
             self.memory = Memory(self.merge, self.memory)
         ids_of = self.memory.__getitem__
         stretches = map(STRETCH.findall, self.library.normalize(texts))

@@ -46,7 +46,11 @@ NOT_SPACE = re.compile("[\x1c-\x1f]")
 # A Latin word ends at its first punctuation mark (but for the apostrophe), where a new stretch begins.
 # The capital I with a dot is left out: in lower case it has a mark of its own; so are × and ÷, which are marks.
 STRETCH = re.compile(r"[A-Za-zÀ-ÖØ-öø-įı-ɏ]++(?=[!-&(-/:-@\[-`{-~])|.+", re.DOTALL)
-REMEMBERED = 1_500_000
+# Memory for words and their ids in each Python worker, and what an entry takes besides its letters and ids.
+REMEMBERED_BYTES = 384 << 20
+ENTRY_BYTES = 240
+# Longer runs without white space hardly come again.
+LONGEST_REMEMBERED = 1000
 BATCH_CHARACTERS = 1_000_000
 MAX_FILE_IDS = 64 << 20
 MAGIC = b"EFTOKENS"
@@ -67,6 +71,7 @@ class WordIds:
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.marks = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.held, self.passing = 0, []
 
     def _library(self, texts: list[str]) -> list[list[int]]:
         return [code.ids for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -89,16 +94,24 @@ class WordIds:
         new = list(new)
         known.update(zip(new, (array(self.code, ids).tobytes() for ids in self._library(new)), strict=True))
         known.update((word, b"".join(map(known.__getitem__, own))) for word, own in cut.items())
+        new += cut
+        self.held += sum(ENTRY_BYTES + 4 * len(word) + len(known[word]) for word in new)
+        self.passing = [word for word in new if len(word) > LONGEST_REMEMBERED]
 
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
         """Ids of each text and the end id, as bytes."""
-        if len(self.known) > REMEMBERED:
+        if self.held > REMEMBERED_BYTES:
             self.known.clear()
+            self.held = 0
         texts = list(map(self._lower, texts))
         words = [WORD.findall(text) if NOT_SPACE.search(text) else text.split() for text in texts]
         self._learn(list(filterfalse(self.known.__contains__, set().union(*words))))
         end = array(self.code, [end_id]).tobytes()
-        return [b"".join(map(self.known.__getitem__, own)) + end for own in words]
+        codes = [b"".join(map(self.known.__getitem__, own)) + end for own in words]
+        for word in self.passing:
+            if ids := self.known.pop(word, None):
+                self.held -= ENTRY_BYTES + 4 * len(word) + len(ids)
+        return codes
 
 
 @cache

@@ -200,6 +200,8 @@ def _records(stream: pa.NativeFile) -> Iterator[tuple[dict[str, str], bytes]]:
             headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
             yield headers, rest[: int(headers["Content-Length"])]
             unpacker, text = None, b""
+    if unpacker:
+        raise ValueError("the file ends within a record")
 
 
 def _page(headers: dict[str, str], block: bytes) -> tuple:
@@ -228,26 +230,32 @@ PAGE_SCHEMA = pa.schema(
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """All page records of the files in the manifest; revisit records have no ``payload``."""
+    """All page records of the files in the manifest; revisit records have no ``payload``.
+
+    A file that was cut off or has other records than the manifest says raises an error.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = file_system(folder)
-        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+        for name, records in (pair for batch in batches for pair in zip(*(column.to_pylist() for column in batch.columns), strict=True)):
             rows: list[tuple] = []
-            size = 0
+            size = found = 0
             with system.open_input_stream(f"{path}/{name}", compression=None) as stream:
                 for headers, block in _records(stream):
                     if headers["WARC-Type"] == "warcinfo":
                         continue
                     rows.append(_page(headers, block))
                     size += len(block)
+                    found += 1
                     if size > BATCH_BYTES:
                         yield _batch(rows)
                         rows, size = [], 0
+            if found != records:
+                raise ValueError(f"{name} has {found} records and should have {records}")
             if rows:
                 yield _batch(rows)
 
-    files = spark.read.parquet(f"{folder}/manifest").select("name")
+    files = spark.read.parquet(f"{folder}/manifest").select("name", "records")
     schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
     return files.repartition(max(1, files.count()), "name").mapInArrow(read, schema)
 

@@ -94,3 +94,18 @@ def test_short_items_and_scripts_without_spaces(spark):
     docs = spark.createDataFrame(list(enumerate(texts + changed)), "doc_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()}
     assert found == {(0, 2), (3, 3), (5, 5), (7, 6)} | {(len(texts) + i, 4) for i in range(len(changed))}
+
+
+def test_items_of_one_word_on_request(spark):
+    docs = spark.createDataFrame([(1, "a rare-word here"), (2, "none")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "word"), (2, "a rare")], "item_id long, text string")
+    assert find_leaks(docs, items).count() == 0
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items, shortest_item=1).collect()} == {(1, 1), (1, 2)}
+
+
+def test_passages_repeated_very_often(spark):
+    """Comparing all of the text for each repeat would take hours."""
+    passage = " ".join(f"p{i}" for i in range(15))
+    docs = spark.createDataFrame([(1, f"{passage} and " * 20_000)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    assert [tuple(row) for row in find_leaks(docs, items).collect()] == [(1, 1, 13, 13)]

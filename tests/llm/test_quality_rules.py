@@ -56,3 +56,16 @@ def test_verdicts_and_columns(spark):
     assert kept.columns == ["doc_id", "text", "n_words"]
     assert [tuple(row) for row in kept.collect()] == [(0, plain, 0)] * 2
     assert keep_good_documents(docs.limit(0)).count() == 0
+
+
+def test_texts_in_other_languages_stay(spark):
+    """Plain sentences made up for the test."""
+    dutch = "Het station ligt niet ver van de oude haven en wie vroeg komt ziet hoe vissers hun netten drogen".split()
+    russian = "Старый вокзал стоит недалеко от гавани где рыбаки каждое утро сушат сети и рассказывают друг другу новости".split()
+    polish = "Stary dworzec stoi niedaleko portu gdzie rybacy suszą sieci i opowiadają sobie nowiny które nie zawsze są prawdziwe".split()
+    texts = [" ".join(f"{word}{i // len(words)}" if i % 7 == 3 else word for i, word in enumerate(words * 4)) for words in (dutch, russian, polish)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    judged = measure_quality(docs).collect()
+    assert all(row.n_words >= 50 and not row.failed_rules for row in judged)
+    nonsense = spark.createDataFrame([(1, " ".join(f"xq{i}" for i in range(60)))], "doc_id long, text string")
+    assert measure_quality(nonsense).first().failed_rules == ["stop_words"]

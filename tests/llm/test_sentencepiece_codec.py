@@ -21,7 +21,7 @@ def random_texts() -> list[str]:
 
 
 def test_equals_the_library(monkeypatch):
-    monkeypatch.setattr(sentencepiece_codec, "REMEMBERED", 50)
+    monkeypatch.setattr(sentencepiece_codec, "REMEMBERED_BYTES", 12_000)
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     codec = sentencepiece_codec.PieceCodec(MODEL)
     texts = ODD + random_texts()

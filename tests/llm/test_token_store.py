@@ -31,7 +31,7 @@ def test_elias_fano_returns_every_number():
 
 @pytest.mark.parametrize("max_file_ids", [40, token_store.MAX_FILE_IDS])
 def test_store_equals_the_library(spark, monkeypatch, max_file_ids):
-    monkeypatch.setattr(token_store, "REMEMBERED", 20)
+    monkeypatch.setattr(token_store, "REMEMBERED_BYTES", 5000)
     rng = random.Random(13)
     pieces = ["The", "cat's", "don't", "É", "é", "ΣΑΣ", "<|endoftext|>", "<|ENDOFTEXT|>", "x\N{NO-BREAK SPACE}y", "\x1f", "12", "...", "Word,", "x,'s", "it's!", "İ.", "A<|startoftext|>b", "e.g.,", "a_b", "H\N{COMBINING MACRON BELOW}.", "漢字", "\U0001f600", "x×(y+z)", "a÷(b)", "n×,"]
     texts = [None, "", " \n"] + ["".join(rng.choice(pieces) + rng.choice([" ", "\n", "", "\t"]) for _ in range(rng.randrange(30))) for _ in range(60)]
@@ -56,3 +56,16 @@ def test_store_equals_the_library(spark, monkeypatch, max_file_ids):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert write_token_store(docs, scratch_path(spark, "test-tokens"), FILE, 1).read(spark).count() == 0
+
+
+def test_memory_is_bounded_in_bytes(monkeypatch):
+    """Lines of Han letters are words of their own, and all differ."""
+    monkeypatch.setattr(token_store, "REMEMBERED_BYTES", 1 << 20)
+    rng = random.Random(1)
+    library, ids = tokenizers.Tokenizer.from_file(FILE), token_store.WordIds(FILE)
+    for _ in range(12):
+        texts = ["\n".join("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(150)) for _ in range(100)) + " long" * 300 + "x" * 5000]
+        (code,) = ids.encode(texts, 1)
+        assert np.frombuffer(code, f"<u{np.dtype(ids.code).itemsize}").tolist() == [*library.encode(texts[0], add_special_tokens=False).ids, 1]
+        held = sum(4 * len(word) + len(own) for word, own in ids.known.items())
+        assert held < ids.held < 2 << 20 and "x" * 5000 not in ids.known

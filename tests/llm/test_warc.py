@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import gzip
+import io
 import hashlib
 import random
+import zlib
 from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
-from ledgerlens.llm.warc import page_of_urn, read_archive, record_urn, write_archive
+from ledgerlens.llm.warc import _records, page_of_urn, read_archive, record_urn, write_archive
 
 
 def test_record_ids_hold_page_ids():
@@ -74,3 +76,22 @@ def test_many_pages_give_the_same_files_however_they_are_dealt_out(spark, tmp_pa
     assert len(contents[0]) == 200
     records = [gzip.decompress(content).count(b"WARC/1.1\r\n") - 1 for content in contents[0].values()]
     assert sum(records) == 40_000 and max(records) < 400
+
+
+def test_a_file_cut_off_anywhere_is_reported(tmp_path, spark):
+    folder = write_archive(spark.createDataFrame([(i, "u", f"page {i}") for i in range(3)], "page_id long, url string, html string").repartition(1), str(tmp_path / "cut"))
+    (path,) = (path for path in Path(folder).glob("*.warc.gz") if path.stat().st_size > 900)
+    whole = path.read_bytes()
+    ends = [0]
+    while ends[-1] < len(whole):
+        unpacker = zlib.decompressobj(wbits=31)
+        unpacker.decompress(whole[ends[-1] :])
+        ends.append(len(whole) - len(unpacker.unused_data))
+    for size in range(len(whole)):
+        if size not in ends:
+            with pytest.raises(ValueError, match="within a record"):
+                list(_records(io.BytesIO(whole[:size])))
+    # Cut between two records, the file looks whole but for their number.
+    path.write_bytes(whole[: ends[-2]])
+    with pytest.raises(Exception, match="should have"):
+        read_archive(spark, folder).collect()
