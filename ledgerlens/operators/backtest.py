@@ -62,6 +62,7 @@ def alert_threshold_backtest(inv: DataFrame, li: DataFrame, tiers: DataFrame) ->
     findings = _findings(shared_vendor_days(inv), inv, li, tiers).groupBy("rule_rank", VENDOR, "reach").agg(F.sum("rows").alias("rows"))
     # A spike finding belongs to its own tier only.
     fires = F.when(F.col("rule_rank") == RULE_SPIKE, F.col("reach") == F.col("threshold")).otherwise(F.col("reach") >= F.col("threshold"))
-    per_vendor = findings.join(thresholds, "rule_rank").filter(fires).groupBy("rule_rank", "threshold", VENDOR).agg(F.sum("rows").alias("rows"))
+    # The thresholds are a few dozen; the findings grow with the vendors.
+    per_vendor = findings.join(F.broadcast(thresholds), "rule_rank").filter(fires).groupBy("rule_rank", "threshold", VENDOR).agg(F.sum("rows").alias("rows"))
     counted = per_vendor.groupBy("rule_rank", "threshold").agg(F.sum("rows").alias("alerts"), F.count(F.lit(1)).alias("vendors"))
     return thresholds.join(counted, ["rule_rank", "threshold"], "left").na.fill(0, ["alerts", "vendors"])
