@@ -120,7 +120,9 @@ def _stretches(texts: DataFrame, hits: DataFrame, items: DataFrame) -> DataFrame
     A text is hashed once for all of its hits, however often it repeats a passage.
     """
     sized = hits.join(items.select("item_key", F.size("words").alias("n")), "item_key")
-    together = sized.groupBy("doc_id", F.floor(F.col("start") / _WORDS_TOGETHER)).agg(F.collect_list(F.struct("item_key", "start", "n")).alias("hits"))
+    together = sized.groupBy("doc_id", F.floor(F.col("start") / _WORDS_TOGETHER).alias("part")).agg(F.collect_list(F.struct("item_key", "start", "n")).alias("hits"))
+    # Written first, so that Spark sees how few they are and need not shuffle the texts.
+    together = materialize(together, "benchmark-hits")
 
     def around(words: Column) -> Column:
         stretch = lambda hit: F.slice(words, F.greatest(hit["start"], F.lit(0)) + 1, hit["n"])
@@ -148,9 +150,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shortest_item: int = SHORT
     texts = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
     windows = _hashed_windows(texts.select("doc_id", word_hashes(F.col("text")).alias("words")), "doc_id", masks)
     hits = windows.join(wanted, "hash").select("doc_id", "item_key", (F.col("place") - F.col("item_place")).alias("start"))
-    hits = materialize(hits.distinct(), "benchmark-hits")
     compared = (
-        _stretches(texts, hits, items)
+        _stretches(texts, hits.distinct(), items)
         .join(items.select("item_key", "item_id", F.col("words").alias("item")), "item_key")
         .select("doc_id", "item_key", "item_id", _best_agreement(F.col("words"), F.col("item"), F.col("start")).alias("agreeing"), F.size("item").alias("n"))
     )
