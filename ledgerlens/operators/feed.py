@@ -205,7 +205,12 @@ def rendered_vendor_alerts_over_days(
 
 
 def number_alerts(rendered: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Dense, deterministic ``alert_id`` from 0 in feed order; drops rule_rank and sort_date.
+    """The alerts with their ``alert_id``, without rule_rank and sort_date."""
+    return number_rendered(rendered, partitions).select("alert_id", *ALERT_COLUMNS)
+
+
+def number_rendered(rendered: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Dense, deterministic ``alert_id`` from 0 in feed order.
 
     Fully equal rows take consecutive ids.  Ids do not depend on input
     partitioning, row order or the session time zone.
@@ -240,10 +245,10 @@ def number_alerts(rendered: DataFrame, partitions: int | None = None) -> DataFra
         F.broadcast(offsets), "_part", "inner"
     )
     starts = firsts.select(
-        *ALERT_COLUMNS, (F.col("_offset") + F.col("_before")).alias("_first_id"), "_copies"
+        *RENDERED_COLUMNS, (F.col("_offset") + F.col("_before")).alias("_first_id"), "_copies"
     )
     copies = replicate_rows(starts, "_copies", index_col="_copy")
-    return copies.select((F.col("_first_id") + F.col("_copy")).cast("long").alias("alert_id"), *ALERT_COLUMNS)
+    return copies.select((F.col("_first_id") + F.col("_copy")).cast("long").alias("alert_id"), *RENDERED_COLUMNS)
 
 
 def alert_feed(inv: DataFrame, li: DataFrame, tiers=None, rules=ALL_RULES, **params) -> DataFrame:

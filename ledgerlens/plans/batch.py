@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import backtest, cadence, coverage, feed, gaps, payables, quality, reports, services, spend, validation, vendor_history
+from ledgerlens.operators import backtest, cadence, coverage, evidence, feed, gaps, payables, quality, reports, services, spend, validation, vendor_history
 from ledgerlens.schema import RULE_ACCRUAL, RULE_DORMANT, RULE_SPIKE
 from ledgerlens.sources.tables import load_tables, read_table
 
@@ -277,6 +277,12 @@ def alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.alert_feed(t.invoices, t.line_items, t.tiers)
 
 
+def alert_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The invoices and line items behind each alert of the feed."""
+    t = load_tables(spark, tables_dir)
+    return evidence.alert_evidence(t.invoices, t.line_items, t.tiers)
+
+
 # The rule subset the registered per-rule feed runs: the three invoice-history
 # rules that need no cadence (dormant vendor, accrual, spend spike).
 DEFAULT_RULE_SUBSET = (RULE_DORMANT, RULE_ACCRUAL, RULE_SPIKE)
