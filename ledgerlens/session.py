@@ -8,9 +8,14 @@ the SparkContext); callers that run without one must set it first.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it on the context if needed.
@@ -38,11 +43,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder path below the shared checkpoint folder."""
-    root = checkpoint_root(spark).rstrip("/")
+    """A fresh, unique folder path below the job's folder or, outside of jobs, the shared checkpoint folder."""
+    root = (_job_folder.get() or checkpoint_root(spark)).rstrip("/")
     return f"{root}/ledgerlens-{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def job_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """Put everything that is written within the block below one new folder, whose path it gives.
+
+    Results of the job read their tables from there, so the folder can go once nobody reads them any more.
+    """
+    token = _job_folder.set(scratch_path(spark, name))
+    try:
+        yield _job_folder.get()
+    finally:
+        _job_folder.reset(token)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table below the shared folder and return a reader of it.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.session import checkpoint_root, scratch_path
+from ledgerlens.session import checkpoint_root, job_folder, materialize, scratch_path
 
 
 class _Conf:
@@ -40,3 +40,22 @@ def test_checkpoint_root_refuses_to_guess():
 
 def test_live_session_has_a_checkpoint_folder(spark):
     assert checkpoint_root(spark)
+
+
+def test_tables_of_a_job_share_one_folder():
+    session = _NoContextSession("hdfs:///shared/ckpt")
+    with job_folder(session, "job") as folder:
+        assert folder.startswith("hdfs:///shared/ckpt/ledgerlens-job-")
+        assert scratch_path(session, "x").startswith(f"{folder}/ledgerlens-x-")
+        with job_folder(session, "part") as part:
+            assert part.startswith(f"{folder}/") and scratch_path(session, "x").startswith(f"{part}/")
+        assert scratch_path(session, "x").startswith(f"{folder}/ledgerlens-x-")
+    assert scratch_path(session, "x").startswith("hdfs:///shared/ckpt/ledgerlens-x-")
+
+
+def test_results_of_a_job_outlive_its_block(spark):
+    with job_folder(spark, "job") as folder:
+        numbers = materialize(spark.range(3), "numbers")
+    assert numbers.count() == 3
+    # Spark writes local addresses in several ways.
+    assert all(folder.removeprefix("file:").lstrip("/") in file for file in numbers.inputFiles())
