@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, line_dedup, quality_rules, sentencepiece_codec, simhash
-from ledgerlens.session import materialize
+from ledgerlens.session import job_folder, materialize
 from ledgerlens.sources.tables import read_table
 
 
@@ -56,8 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table of a folder."""
+    """Apply all stages to the documents table of a folder.
+
+    All tables of a run, the one returned included, lie below one ``ledgerlens-corpus-pipeline-`` folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with job_folder(spark, "corpus-pipeline"):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

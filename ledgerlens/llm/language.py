@@ -4,7 +4,8 @@ Texts are read in lower case with everything but letters as a space.  Runs of
 one to three characters are hashed into a fixed number of buckets and counted
 per language over all labelled documents.  The matrix of log probabilities,
 languages times buckets, goes to every executor; a text's score for a language
-is the sum over its n-grams.
+is the sum over its n-grams.  The matrix takes half a megabyte per language, so
+only the most frequent languages are learned, up to a number that can be set.
 
 Defined cases: a text without a letter (NULL and empty ones too) is ``und``
 with score 0, as is every text if nothing was learned; equal scores go to the
@@ -30,6 +31,7 @@ LONGEST = 3
 BUCKET_BITS = 16
 SMOOTHING = 0.5
 BATCH_CHARACTERS = 500_000
+MOST_LANGUAGES = 200
 # Odd 32-bit multipliers that spread the characters of an n-gram over the buckets.
 MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
@@ -43,18 +45,19 @@ def _letters() -> np.ndarray:
 def gram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all n-grams, one row per length, and the place where each text's begin.
 
-    Every text has a space in front and enough behind it that no n-gram
-    reaches into the next text.
+    Every text has spaces in front and the last one also behind it, as many as
+    keep n-grams from reaching into the next text.
     """
-    padding = " " * (LONGEST - 1)
-    padded = [f" {text.lower()}{padding}" for text in texts]
-    points = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32)
+    margin = " " * (LONGEST - 1)
+    padded = [margin + text.lower() for text in texts]
+    points = np.frombuffer("".join([*padded, margin]).encode("utf-32-le", "surrogatepass"), np.uint32)
     points = np.where(_letters()[points], points, np.uint32(32))
     starts = np.cumsum([0, *map(len, padded)])[:-1]
-    grams = np.zeros((LONGEST, len(points)), np.uint32)
-    rolling = np.zeros(len(points), np.uint32)
+    size = len(points) - len(margin)
+    grams = np.zeros((LONGEST, size), np.uint32)
+    rolling = np.zeros(size, np.uint32)
     for length in range(LONGEST):
-        rolling[: len(points) - length] += points[length:] * MULTIPLIERS[length]
+        rolling += points[length : length + size] * MULTIPLIERS[length]
         grams[length] = ((rolling ^ (rolling >> np.uint32(15))) * MULTIPLIERS[0]) >> np.uint32(32 - BUCKET_BITS)
     return grams, starts
 
@@ -78,9 +81,10 @@ class LanguageModel:
         return [self.languages[i] if k else UNKNOWN for i, k in zip(best, known, strict=True)], np.where(known, probability, 0)
 
 
-def learn_languages(labelled: DataFrame) -> LanguageModel:
+def learn_languages(labelled: DataFrame, most_languages: int = MOST_LANGUAGES) -> LanguageModel:
     """Count the n-grams of all rows of ``labelled`` (``text``, ``lang``) whose language is known.
 
+    If there are more than ``most_languages``, those with the fewest rows are not learned.
     What reaches the driver is one count per language and bucket.
     """
 
@@ -98,12 +102,13 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
             buckets = np.flatnonzero(own)
             yield pa.RecordBatch.from_pydict({"lang": [language] * len(buckets), "bucket": buckets, "n": own[buckets]})
 
-    rows = labelled.filter(F.col("lang").isNotNull()).select("lang", "text")
+    known = labelled.filter(F.col("lang").isNotNull()).select("lang", "text")
+    learned = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
+    rows = known.join(F.broadcast(learned), "lang", "left_semi")
     counts = rows.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(counts["lang"].unique().to_pylist())
     grams = np.zeros((len(languages), (1 << BUCKET_BITS) + 1))
-    row_of = {language: i for i, language in enumerate(languages)}
-    rows_of_counts = np.fromiter(map(row_of.__getitem__, counts["lang"].to_pylist()), int, len(counts))
+    rows_of_counts = pa.compute.index_in(counts["lang"], pa.array(languages, pa.string())).to_numpy()
     grams[rows_of_counts, counts["bucket"].to_numpy()] = counts["n"].to_numpy()
     documents, grams = grams[:, -1], grams[:, :-1] + SMOOTHING
     return LanguageModel(languages, np.log(grams / grams.sum(axis=1, keepdims=True)), np.log(documents / max(documents.sum(), 1)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 
@@ -37,6 +38,37 @@ def test_context_sums_do_not_cross_texts(monkeypatch):
     assert not context_sums(["alone"]).any()
 
 
+def random_vector(word: str) -> np.ndarray:
+    """A word's sparse vector, with numbers of Python."""
+    vector = np.zeros(quality_model.DIMENSIONS)
+    for entry in range(quality_model.ENTRIES):
+        mixed = (zlib.crc32(word.encode()) * (0x9E3779B1 + 2 * entry) % 2**32) >> 16
+        vector[mixed % quality_model.DIMENSIONS] += 1 if mixed & 0x8000 else -1
+    return vector
+
+
+def test_pooled_vectors_equal_sums_word_by_word():
+    rng = random.Random(12)
+    texts = ["".join(rng.choices(["red ", "blue ", "green ", "*** ", "é"], k=rng.randrange(0, 30))) for _ in range(20)]
+    words = [quality_model.TOKEN.findall(text) for text in texts]
+    row = lambda word: zlib.crc32(word.encode()) % quality_model.ROWS
+    sums = np.zeros((quality_model.ROWS, quality_model.DIMENSIONS))
+    for own in words:
+        for i, word in enumerate(own):
+            for j in range(max(0, i - quality_model.REACH), min(len(own), i + quality_model.REACH + 1)):
+                if i != j:
+                    sums[row(word)] += random_vector(own[j])
+    assert np.array_equal(context_sums(texts), sums)
+    found = quality_model.document_features(texts, sums)
+    for own, features in zip(words, found, strict=True):
+        for start, pool in ((0, own), (quality_model.DIMENSIONS, set(own))):
+            mean = np.mean([sums[row(word)] for word in pool], axis=0) if pool else np.zeros(quality_model.DIMENSIONS)
+            assert np.allclose(features[start : start + quality_model.DIMENSIONS], mean)
+        triples = list(zip(own, own[1:], own[2:], strict=False))
+        shares = [np.log1p(len(own)), len(set(own)) / max(len(own), 1), len(set(triples)) / max(len(triples), 1)]
+        assert np.allclose(features[-3:], shares)
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
