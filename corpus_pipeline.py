@@ -17,6 +17,9 @@ from ledgerlens.llm import decontamination, line_dedup, quality_rules, sentencep
 from ledgerlens.session import job_folder, materialize
 from ledgerlens.sources.tables import read_table
 
+# Executors still hold memory of the earlier stages when they encode, so the encoder gets a quarter of its usual share.
+ENCODER_BYTES = 25 << 20
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a quality rule."""
@@ -42,7 +45,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of every document that is left."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    coded = sentencepiece_codec.encode_and_decode(docs, model_file)
+    coded = sentencepiece_codec.encode_and_decode(docs, model_file, ENCODER_BYTES)
     return coded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 

@@ -127,9 +127,9 @@ class PieceCodec:
             if array("i", expected[prefix:]).tobytes() != ids:
                 raise ValueError(f"ids of {stretch!r} differ from the library's {expected[prefix:]}")
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str], remembered_bytes: int | None = None) -> list[np.ndarray]:
         """Ids of each text."""
-        if self.memory.held > REMEMBERED_BYTES:
+        if self.memory.held > (remembered_bytes or REMEMBERED_BYTES):
             self.memory = Memory(self.merge, self.memory)
         ids_of = self.memory.__getitem__
         stretches = map(STRETCH.findall, self.library.normalize(texts))
@@ -162,10 +162,11 @@ def load_codec(model_file: str) -> PieceCodec:
     return PieceCodec(model_file)
 
 
-def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_and_decode(docs: DataFrame, model_file: str, remembered_bytes: int | None = None) -> DataFrame:
     """Add ``ids`` (array of int) and ``decoded`` (the text that the ids stand for).
 
     ``model_file`` must be readable under the same path on every executor.
+    Less ``remembered_bytes`` than the usual ``REMEMBERED_BYTES`` save memory and take more time.
     """
 
     @F.arrow_udf("ids array<int>, decoded string")
@@ -173,7 +174,7 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
         codec = load_codec(model_file)
         arrays, decoded = [], []
         for group in text_groups(texts, BATCH_CHARACTERS):
-            ids = codec.encode(group)
+            ids = codec.encode(group, remembered_bytes)
             decoded.append(pa.array(codec.decode_checked([own.tolist() for own in ids]), pa.string()))
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             arrays.append(pa.ListArray.from_arrays(ends, np.concatenate(ids)))
