@@ -72,11 +72,13 @@ def periods_over_days(days: DataFrame, grains=GRAINS) -> DataFrame:
     invoice date in it, its number of invoices and its spend.  The vendor-days are dealt
     out by vendor once; every step after that works within a vendor.
     """
+    # With a number given, Spark doesn't merge partitions: vendor-days are few bytes, but become many rows here.
+    partitions = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     day = F.dayofmonth("invoice_date")
     on_day = F.sum("rows").over(Window.partitionBy(VENDOR, day))
     # The largest count and, of equal ones, the smallest day.
     busiest = F.max(F.struct("_on_day", -day)).over(Window.partitionBy(VENDOR))
-    by_vendor = days.select(VENDOR, "invoice_date", "rows", "spend").repartition(VENDOR).withColumn("_on_day", on_day)
+    by_vendor = days.select(VENDOR, "invoice_date", "rows", "spend").repartition(partitions, VENDOR).withColumn("_on_day", on_day)
     with_usual = by_vendor.withColumn("usual_day", -busiest["col2"])
     period = F.array(*(F.struct(F.lit(g).alias("grain"), period_index(F.col("invoice_date"), g).alias("period")) for g in grains))
     active = with_usual.select(VENDOR, "usual_day", "invoice_date", "rows", "spend", F.inline(period)).groupBy(

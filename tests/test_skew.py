@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import coverage, feed, gaps
+from ledgerlens.operators.cadence import periods_over_days
 from ledgerlens.operators.coverage import ACCRUAL_ALERTS_SQL
 from ledgerlens.operators.feed import ALERT_FEED_SQL
 from ledgerlens.operators.gaps import INVOICE_GAPS_SQL
@@ -48,3 +49,13 @@ def test_huge_group_of_copies(spark, scratch_dir):
     assert assert_same_rows(coverage.accrual_alerts(inv, li), con, ACCRUAL_ALERTS_SQL, "accrual") == COPIES
     numbered = feed.alert_feed(inv, li, spark.read.parquet(os.path.join(folder, "spike_tiers.parquet")))
     assert assert_same_rows(numbered, con, ALERT_FEED_SQL, "feed") >= COPIES
+
+
+def test_vendor_days_stay_dealt_out_when_they_are_few_bytes(spark):
+    """Overdue days are many rows made of few bytes, so the vendors may not be merged into one task."""
+    days = spark.range(400).selectExpr(
+        "concat('V', id) AS canonical_vendor_id", "date'2021-01-05' AS invoice_date", "'i' AS invoice_id", "1L AS rows",
+        "CAST(1 AS DECIMAL(38,2)) AS spend",
+    )
+    tasks = periods_over_days(days).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
