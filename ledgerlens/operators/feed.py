@@ -4,8 +4,8 @@ Numbering is dense from 0 in the order ``rule_rank, sort_date,
 canonical_vendor_id, invoice_id, alert_text``.  It never uses a global window:
 identical alerts are counted, the distinct alerts are range-partitioned and
 sorted on that key and written once as a Parquet table in the shared folder,
-and a table holding one count per partition (bounded by the partition count,
-hence safe to broadcast) supplies each partition's offset.
+and a table holding one count per block of ``BLOCK_ROWS`` alerts (small enough
+to broadcast) supplies each block's offset.
 """
 
 from __future__ import annotations
@@ -43,6 +43,8 @@ from ledgerlens.session import materialize
 
 ORDER_KEYS = ["rule_rank", "sort_date", VENDOR, "invoice_id", "alert_text"]
 VENDOR_RULES = (RULE_DORMANT, RULE_SPIKE, RULE_MISSING_MONTHLY, RULE_MISSING_QUARTERLY)
+# Distinct alerts that are numbered together in one task.
+BLOCK_ROWS = 50_000
 LOCATION_INVOICE = "invoice"
 LOCATION_VENDOR = "vendor"
 
@@ -219,30 +221,25 @@ def number_rendered(rendered: DataFrame, partitions: int | None = None) -> DataF
     of copies), so the range partitioning sees distinct keys only and every
     step is deterministic: a task re-run after a lost executor reproduces the
     same rows and ids.  Each distinct row's first id is the copies in earlier
-    partitions (a per-partition table, bounded by the partition count and
-    broadcast) plus the copies before it in its own partition; the rows are
-    then expanded to their copies with consecutive ids.
+    blocks (one row per block, broadcast) plus the copies before it in its own
+    block; the rows are then expanded to their copies with consecutive ids.
     """
     spark = rendered.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(k).asc_nulls_first() for k in ORDER_KEYS]
     counted = rendered.groupBy(*RENDERED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     ordered = counted.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = materialize(
-        ordered.select(
-            *RENDERED_COLUMNS,
-            "_copies",
-            F.spark_partition_id().alias("_part"),
-            F.monotonically_increasing_id().alias("_pos"),
-        ),
-        "alert-numbering",
-    )
-    per_part = tagged.groupBy("_part").agg(F.sum("_copies").alias("_rows"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
-    before = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = tagged.withColumn("_before", F.coalesce(F.sum("_copies").over(before), F.lit(0))).join(
-        F.broadcast(offsets), "_part", "inner"
+    # These numbers rise from row to row and from partition to partition, with gaps between partitions.
+    tagged = materialize(ordered.withColumn("_pos", F.monotonically_increasing_id()), "alert-numbering")
+    blocks = tagged.withColumn("_block", F.expr(f"_pos DIV {BLOCK_ROWS}"))
+    per_block = blocks.groupBy("_block").agg(F.sum("_copies").alias("_rows"))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select("_block", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    before = Window.partitionBy("_block").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    # Alerts take far more memory when sorted than when shuffled, so the number of tasks is given.
+    dealt = blocks.repartition(n, "_block")
+    firsts = dealt.withColumn("_before", F.coalesce(F.sum("_copies").over(before), F.lit(0))).join(
+        F.broadcast(offsets), "_block", "inner"
     )
     starts = firsts.select(
         *RENDERED_COLUMNS, (F.col("_offset") + F.col("_before")).alias("_first_id"), "_copies"
