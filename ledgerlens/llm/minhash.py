@@ -10,9 +10,10 @@ Bands of places name buckets, and sets that share a bucket are candidates.
 Links are confirmed on the full sets.  Comparing all members of a bucket would
 make all pairs of a large group, so it is done in two steps.  First each set is
 compared with one other only, the one of its buckets that shares most.  Where a
-bucket still holds several groups, its sets are compared if they have one of
-their rarest shingles in common and enough shingles follow it in both; similar
-sets always do.
+bucket still holds several groups, its sets are described by how they differ
+from the shingles usual among them.  They are compared if they have one of their
+rarest differences in common and enough differences follow it in both; similar
+sets always do, or both are similar to the set nearest to the usual shingles.
 
 Defined cases: a text with fewer words than a shingle is one shingle; a NULL
 text or one without words has the empty set, which is linked with nothing;
@@ -23,6 +24,8 @@ and a group without any id has none.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -42,6 +45,8 @@ BINS = 128
 MISSED = 1e-6
 # Up to so many document ids go to every executor when the sets are read; beyond it both sides are shuffled.
 BROADCAST_IDS = 2_000_000
+# 64 bits each, a power of two.
+PARITY_WORDS = 4
 _BLOCK = 1 << 16
 # Length of the texts whose sets a task holds at once.
 _CHARACTERS = 4_000_000
@@ -159,25 +164,62 @@ def _central_pairs(shared: DataFrame) -> DataFrame:
     return nearest.select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).filter("a != b")
 
 
-def _rare_shingle_pairs(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different ``groups`` that can be similar, by their rarest shingles.
+def _differences(sets: DataFrame, unsettled: DataFrame, percent: int) -> DataFrame:
+    """Every set of ``unsettled`` as the shingles by which it differs from its cluster's usual ones.
 
-    In an order common to all, a shingle that two sets share and before which they share none
-    leaves only the shingles from there on to agree.
+    Usual are those that more than half of the cluster's sets have.  Two sets are similar enough if
+    twice the differences they share, times ``100 + percent``, reach the sum of their ``distance``.
     """
-    owned = sets.join(groups, "set_id").select("set_id", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    known = owned.groupBy("shingle").agg(F.count("*").alias("owners")).filter("owners > 1")
+    owned = sets.join(unsettled, "set_id")
+    members = unsettled.groupBy("cluster").agg(F.count("*").alias("members"))
+    owners = owned.select("cluster", F.explode("shingles").alias("shingle")).groupBy("cluster", "shingle").agg(F.count("*").alias("owners"))
+    usual = owners.join(members, "cluster").filter("2 * owners > members").groupBy("cluster").agg(F.collect_list("shingle").alias("usual"))
+    known = F.coalesce("usual", F.array().cast("array<long>"))
+    differing = F.concat(F.array_except("shingles", known), F.array_except(known, "shingles")).alias("differing")
+    found = owned.join(usual, "cluster", "left").select("cluster", "set_id", "group", F.size("shingles").alias("n"), differing)
+    return found.withColumn("distance", (100 + percent) * F.size("differing") - (100 - percent) * F.col("n"))
+
+
+def _nearest_pairs(differences: DataFrame) -> DataFrame:
+    """Every set that is similar to its cluster's nearest to the usual shingles whatever they share, with that one.
+
+    Any two sets that are similar without sharing a difference are both similar to the nearest.
+    """
+    nearest = differences.groupBy("cluster").agg(F.min(F.struct("distance", "set_id")).alias("nearest"))
+    sure = differences.join(nearest, "cluster").filter("distance + nearest.distance <= 0 AND set_id != nearest.set_id")
+    return sure.select(F.col("set_id").alias("a"), F.col("nearest.set_id").alias("b"))
+
+
+def _rare_difference_pairs(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different groups that can be similar, by the rarest differences they share.
+
+    In an order common to all, a difference that two sets share and before which they share none
+    leaves only the differences from there on to agree.
+    """
+    # Whether each of some bits is set by an odd number of differences; bits that are not alike in
+    # two sets stand for at least as many differences between them.
+    odd = "aggregate(differing, 0L, (bits, s) -> bits ^ if((shiftright(s, 6) & {last}) = {k}, shiftleft(1L, int(s & 63)), 0L))"
+    parity = [f"parity_{k}" for k in range(PARITY_WORDS)]
+    differences = differences.withColumns({name: F.expr(odd.format(last=PARITY_WORDS - 1, k=k)) for k, name in enumerate(parity)})
+    columns = ["cluster", "set_id", "group", "n", "distance", *parity]
+    # Differences that a similar set need not share.
+    spare = F.floor((100 - percent) * F.col("n") / percent) if percent else F.size("differing")
+    listed = differences.select(*columns, F.size("differing").alias("d"), spare.alias("spare"), F.explode("differing").alias("shingle"))
+    known = listed.groupBy("cluster", "shingle").agg(F.count("*").alias("owners")).filter("owners > 1")
     order = F.sort_array(F.collect_list(F.struct("owners", "shingle"))).alias("common")
-    ordered = owned.join(known, "shingle").groupBy("set_id", "group", "n").agg(order)
-    # Shingles that no other set has come first and need not be listed.
-    placed = ordered.select("set_id", "group", "n", (F.col("n") - F.size("common")).alias("alone"), F.posexplode("common").alias("at", "entry"))
-    left = F.col("n") - F.col("alone") - F.col("at")
-    first = placed.select("set_id", "group", "n", left.alias("left"), F.col("entry.shingle").alias("shingle"))
-    first = materialize(first.filter(100 * F.col("left") >= percent * F.col("n")), "minhash-rare")
+    ordered = listed.join(known, ["cluster", "shingle"]).groupBy(*columns, "d", "spare").agg(order)
+    # Differences that no other set has come first and need not be listed.
+    placed = ordered.select(*columns, "d", "spare", (F.col("d") - F.size("common")).alias("alone"), F.posexplode("common").alias("at", "entry"))
+    before = F.col("alone") + F.col("at")
+    first = placed.filter(before <= F.col("spare")).select(*columns, (F.col("d") - before).alias("left"), F.col("entry.shingle").alias("shingle"))
+    first = materialize(first, "minhash-rare")
     other = first.select(*[F.col(name).alias(f"other_{name}") for name in first.columns])
-    can_be_similar = (100 + percent) * F.least("left", "other_left") >= percent * (F.col("n") + F.col("other_n"))
+    can_be_similar = 2 * (100 + percent) * F.least("left", "other_left") >= F.col("distance") + F.col("other_distance")
+    unlike = reduce(add, (F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in parity))
+    can_be_similar &= (100 + percent) * unlike <= (100 - percent) * (F.col("n") + F.col("other_n"))
     different = (F.col("set_id") < F.col("other_set_id")) & (F.col("group") != F.col("other_group"))
-    pairs = first.join(other, (F.col("shingle") == F.col("other_shingle")) & different & can_be_similar)
+    same = (F.col("cluster") == F.col("other_cluster")) & (F.col("shingle") == F.col("other_shingle"))
+    pairs = first.join(other, same & different & can_be_similar)
     return pairs.select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b")).distinct()
 
 
@@ -191,9 +233,14 @@ def _set_links(docs: DataFrame, classes: DataFrame, shingle_words: int, percent:
     links = materialize(_confirmed(_central_pairs(shared), sets, percent), "minhash-links")
     groups = connected_components(links)
     grouped = shared.join(groups, shared["set_id"] == groups["node"], "left").select("bucket", "set_id", F.coalesce("root", "set_id").alias("group"))
-    mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
-    unsettled = materialize(grouped.join(mixed, "bucket", "left_semi").select("set_id", "group").distinct(), "minhash-unsettled")
-    return links.union(materialize(_confirmed(_rare_shingle_pairs(sets, unsettled, percent), sets, percent), "minhash-links"))
+    of_bucket = [F.min("group").alias("low"), F.max("group").alias("high"), F.min("set_id").alias("lowest")]
+    mixed = grouped.groupBy("bucket").agg(*of_bucket).filter("low != high")
+    unsettled = materialize(grouped.join(mixed, "bucket").select("set_id", "group", "lowest"), "minhash-unsettled")
+    clusters = connected_components(unsettled.select(F.col("set_id").alias("a"), F.col("lowest").alias("b")))
+    clustered = unsettled.select("set_id", "group").distinct().join(clusters.toDF("set_id", "cluster"), "set_id")
+    differences = materialize(_differences(sets, clustered, percent), "minhash-differences")
+    compared = _confirmed(_rare_difference_pairs(differences, percent), sets, percent)
+    return links.union(_nearest_pairs(differences)).union(materialize(compared, "minhash-links"))
 
 
 def near_duplicate_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
