@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.validation import with_valid_inputs
 from ledgerlens.schema import DEFAULT_HORIZON_DAYS, VENDOR
+from ledgerlens.session import dealt_out
 
 
 def period_ends(inv: DataFrame, li: DataFrame) -> DataFrame:
@@ -37,7 +38,8 @@ def invoice_coverage(inv: DataFrame, li: DataFrame) -> DataFrame:
 
 
 def _with_coverage(inv: DataFrame, covered: DataFrame) -> DataFrame:
-    joined = inv.select(VENDOR, "invoice_id", "invoice_date").join(covered, "invoice_id", "inner")
+    rows = dealt_out(inv.select(VENDOR, "invoice_id", "invoice_date"), "invoice_id")
+    joined = rows.join(covered, "invoice_id", "inner")
     return joined.select(
         VENDOR,
         "invoice_id",

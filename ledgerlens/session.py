@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
@@ -70,3 +70,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def dealt_out(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Rows dealt out by ``keys`` to as many tasks as the session has shuffle partitions.
+
+    With a number given, Spark doesn't merge partitions that are few bytes;
+    that is for rows which take far more memory sorted or joined than shuffled.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -59,3 +59,18 @@ def test_vendor_days_stay_dealt_out_when_they_are_few_bytes(spark):
     )
     tasks = periods_over_days(days).select(F.spark_partition_id().alias("task")).distinct().count()
     assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_invoices_stay_dealt_out_when_their_coverage_is_joined(spark):
+    """Invoices are few bytes when shuffled, but not when sorted for the join, so they may not be merged into one task."""
+    inv = spark.range(400).selectExpr(
+        "concat('V', id) AS canonical_vendor_id", "concat('i', id) AS invoice_id", "date'2021-01-05' AS invoice_date",
+        "date'2021-12-31' AS period_end_date",
+    )
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        tasks = coverage.accrual_alerts(inv, inv.limit(0)).select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
